@@ -54,7 +54,7 @@ def resolve_employers(prepared: DataFrame) -> DataFrame:
         .withColumn("parsed", legal_name("company"))
         .selectExpr("company", "postings", "parsed.*")
     )
-    short_forms = (
+    short_forms = checkpoint(
         spellings.withColumn("brands", brands("name"))
         .selectExpr("explode(brands) AS short_form", "name")
         .groupBy("short_form")
@@ -84,7 +84,7 @@ def resolve_employers(prepared: DataFrame) -> DataFrame:
              WHEN is_short THEN 'short_form'
              ELSE 'spelling'
         END"""
-    return lookup_join(linked, employers, "name", ["company"]).selectExpr(
+    return lookup_join(linked, checkpoint(employers), "name", ["company"]).selectExpr(
         "company",
         "employer",
         f"{matched_by} AS matched_by",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from jobmart.functions.expressions import literal, named
 from jobmart.functions.text import missing_as_absent
-from jobmart.operators.dedup import keep_first
+from jobmart.operators.dedup import keep_first, keep_first_and_count
 
 _BY_DATE = "OVER (PARTITION BY job_id ORDER BY run_date)"
 _FINAL_PAGE_NUMBER = r"&page=[0-9]+\z"
@@ -17,7 +17,7 @@ _FINAL_PAGE_NUMBER = r"&page=[0-9]+\z"
 def first_postings(postings: DataFrame) -> DataFrame:
     """Each job's first row, unchanged, with its number of `copies`. Missing ids are one id."""
     keyed = postings.withColumn("job_id", missing_as_absent("job_id"))
-    return keep_first(keyed, ["job_id"], ["row_id"], count_as="copies")
+    return keep_first_and_count(keyed, ["job_id"], ["row_id"])
 
 
 def lifetimes(prepared: DataFrame) -> DataFrame:

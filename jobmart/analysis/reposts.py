@@ -11,7 +11,7 @@ from jobmart.workspace import checkpoint
 
 
 def _fingerprint(*columns: str) -> str:
-    """A SHA-256 of the texts, so that long ones are not shuffled. Null if any of them is unknown."""
+    """A SHA-256 of the texts, so that long ones are not shuffled. Null if one is unknown."""
     known = " AND ".join(f"{c} NOT IN ({literals([*MISSING_CELLS, UNKNOWN])})" for c in columns)
     framed = ", ".join(f"octet_length({name}), ':', {name}" for name in columns)
     return f"if({known}, sha2(concat({framed}), 256), NULL)"
@@ -34,7 +34,7 @@ def repost_groups(records: DataFrame) -> DataFrame:
     )
     hubs = jobs.where("advert IS NOT NULL").groupBy("advert").agg(*named(hub="min(post)"))
     placed = checkpoint(
-        lookup_join(jobs, hubs, "advert", ["job_id"], "left").selectExpr(
+        lookup_join(jobs, checkpoint(hubs), "advert", ["job_id"], "left").selectExpr(
             "job_id", "hub", "coalesce(post, hub, advert, concat('job:', job_id)) AS node"
         )
     )
@@ -45,4 +45,4 @@ def repost_groups(records: DataFrame) -> DataFrame:
         )
     )
     groups = grouped.groupBy("component").agg(*named(group_id="min(job_id)", group_size="count(*)"))
-    return lookup_join(grouped, groups, "component", ["job_id"]).drop("component")
+    return lookup_join(grouped, checkpoint(groups), "component", ["job_id"]).drop("component")

@@ -7,6 +7,7 @@ from jobmart.analysis.prepare import job_tool_sets
 from jobmart.functions.expressions import literals, named
 from jobmart.functions.text import UNKNOWN
 from jobmart.operators.itemsets import frequent_sets, pair_weights
+from jobmart.operators.joins import lookup_join
 from jobmart.operators.neighbours import most_similar
 from jobmart.operators.ranking import top_per_group
 from jobmart.workspace import checkpoint
@@ -28,21 +29,13 @@ def _distinct_tool_sets(records: DataFrame) -> tuple[DataFrame, int]:
 def tool_pairs(records: DataFrame) -> DataFrame:
     """Each pair of tools that share a job, with its `lift` over what chance would give."""
     sets, all_jobs = _distinct_tool_sets(records)
-    singles = sets.selectExpr("explode(items) AS tool", "weight").groupBy("tool").sum("weight")
-    return (
-        pair_weights(sets)
-        .toDF("tool_a", "tool_b", "jobs")
-        .join(singles.toDF("tool_a", "jobs_a"), "tool_a")
-        .join(singles.toDF("tool_b", "jobs_b"), "tool_b")
-        .selectExpr(
-            "tool_a",
-            "tool_b",
-            "jobs",
-            "jobs_a",
-            "jobs_b",
-            f"double(jobs) * {all_jobs} / (double(jobs_a) * jobs_b) AS lift",
-        )
-    )
+    asked = sets.selectExpr("explode(items) AS tool", "weight")
+    singles = checkpoint(asked.groupBy("tool").sum("weight"))
+    pairs = pair_weights(sets).toDF("tool_a", "tool_b", "jobs")
+    pairs = lookup_join(pairs, singles.toDF("tool_a", "jobs_a"), "tool_a", ["tool_b"])
+    pairs = lookup_join(pairs, singles.toDF("tool_b", "jobs_b"), "tool_b", ["tool_a"])
+    lift = f"double(jobs) * {all_jobs} / (double(jobs_a) * jobs_b) AS lift"
+    return pairs.selectExpr("tool_a", "tool_b", "jobs", "jobs_a", "jobs_b", lift)
 
 
 def tool_stacks(

@@ -7,7 +7,7 @@ from jobmart.extract.runs import describe_runs
 from jobmart.functions.expressions import literal, named
 from jobmart.functions.salary import is_unreadable_salary, salary_shape, with_salary_figures
 from jobmart.functions.text import ABSENT, is_present, job_id_from_link, joined_tags, stripped
-from jobmart.operators.dedup import keep_first
+from jobmart.operators.dedup import drop_copies, keep_first, keep_first_and_count
 from jobmart.operators.joins import lookup_join
 from jobmart.operators.shaping import with_costly_column
 from jobmart.schemas import FIGURE_COLUMNS
@@ -37,7 +37,7 @@ def with_clean_texts(cards: DataFrame) -> DataFrame:
 
 def list_rows(cards: DataFrame) -> DataFrame:
     """Each distinct card as a clean row without nulls."""
-    cleaned = with_clean_texts(with_job_id(cards.dropDuplicates(["card_id"])))
+    cleaned = with_clean_texts(with_job_id(drop_copies(cards, "card_id")))
     return cleaned.selectExpr("card_id", *(name for name in CARD_COLUMNS if name != "source_url"))
 
 
@@ -70,7 +70,7 @@ def first_on_each_page(cards: DataFrame) -> DataFrame:
     """The first card of each job on each page, with the number of `copies` on that page."""
     keys = ["run_id", "page_no", "job_id"]
     places = with_job_id(cards).selectExpr(*keys, "card_id", "pos").distinct()
-    return keep_first(places, keys, ["pos", "card_id"], count_as="copies")
+    return keep_first_and_count(places, keys, ["pos", "card_id"])
 
 
 def stored_ids(stored_jobs: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.extract.runs import planned_pages
-from jobmart.functions.elements import Tag, every, extract, first
+from jobmart.functions.elements import Layout, Tag, every, extract, first
 from jobmart.functions.expressions import literal, named
-from jobmart.functions.markup import count_elements, fetch_problem
+from jobmart.functions.markup import fetch_problem
 from jobmart.functions.text import ABSENT, is_present, job_id_from_link
-from jobmart.operators.dedup import keep_first
+from jobmart.operators.dedup import drop_copies, keep_first
 from jobmart.schemas import LIST_TEXT_COLUMNS
 
 EXPECTED_CARDS = 10
+USABLE = "problem IS NULL AND size(cards) > 0"
 CARD_COLUMNS = tuple(name for name in LIST_TEXT_COLUMNS if name != "salary_note")
 
 # Where the board's search page keeps each field.
@@ -36,11 +37,14 @@ _CARD_LAYOUT = {
 }
 PAGE_LAYOUT = {"cards": every(CARD, read=_CARD_LAYOUT), "dates": every(DATE)}
 
+# Enough to count cards and dates, without reading their text.
+_OUTLINE = {"cards": every(CARD, read="href"), "dates": every(DATE, read="href")}
 
-def parse_list_pages(pages: DataFrame) -> DataFrame:
+
+def parse_list_pages(pages: DataFrame, layout: Layout = PAGE_LAYOUT) -> DataFrame:
     """Add each page's `problem`, `cards` and `dates`. Only a page with a problem keeps its html."""
     parsed = pages.withColumns(
-        {"problem": fetch_problem("html"), "_page": extract("html", PAGE_LAYOUT)}
+        {"problem": fetch_problem("html"), "_page": extract("html", layout)}
     )
     return parsed.selectExpr(
         "* EXCEPT (html, _page)", "_page.*", "if(problem IS NULL, NULL, html) AS html"
@@ -74,7 +78,7 @@ def cards_of(parsed: DataFrame) -> DataFrame:
 def extract_cards(pages: DataFrame) -> DataFrame:
     """Every card of every distinct page. Copies are dropped after parsing, so no html moves."""
     parsed = parse_list_pages(pages.select("page_id", "url", "html")).drop("html")
-    return cards_of(parsed.dropDuplicates(["page_id"])).drop("url")
+    return cards_of(drop_copies(parsed, "page_id")).drop("url")
 
 
 def first_card_of_each_job(pages: DataFrame) -> DataFrame:
@@ -85,67 +89,51 @@ def first_card_of_each_job(pages: DataFrame) -> DataFrame:
 
 def first_usable_fetches(parsed: DataFrame) -> DataFrame:
     """For each page of each run, the earliest attempt that gave cards."""
-    usable = parsed.where("problem IS NULL AND size(cards) > 0")
-    return keep_first(usable, ["run_id", "page_no"], ["attempt", "page_id"])
+    return keep_first(parsed.where(USABLE), ["run_id", "page_no"], ["attempt", "page_id"])
 
 
 def blocked_pages(pages: DataFrame) -> DataFrame:
     """The failed and challenge fetches with their `reason` and html, each once."""
     reason = F.col("problem") if "problem" in pages.columns else fetch_problem("html")
-    return (
-        pages.select("page_id", "run_id", "page_no", "url", reason.alias("reason"), "html")
-        .where("reason IS NOT NULL")
-        .dropDuplicates(["page_id"])
-    )
-
-
-def _counted(pages: DataFrame) -> DataFrame:
-    return pages.withColumns(
-        {
-            "problem": fetch_problem("html"),
-            "cards": count_elements("html", CARD.name, CARD.classes),
-            "dates": count_elements("html", DATE.name, DATE.classes),
-        }
-    )
+    judged = pages.select("page_id", "run_id", "page_no", "url", reason.alias("reason"), "html")
+    return drop_copies(judged.where("reason IS NOT NULL"), "page_id")
 
 
-def _graded(counted: DataFrame) -> DataFrame:
+def _graded(parsed: DataFrame) -> DataFrame:
     status = f"""
         CASE WHEN problem IS NOT NULL THEN problem
              WHEN cards = 0 THEN 'empty'
              WHEN cards < {EXPECTED_CARDS} THEN 'low'
              ELSE 'ok'
         END"""
-    columns = ("page_id", "run_id", "cards", "dates")
+    sizes = ("size(cards) AS cards", "size(dates) AS dates")
     return (
-        counted.selectExpr(*columns, "problem")
+        parsed.selectExpr("page_id", "run_id", *sizes, "problem")
         .distinct()
-        .selectExpr(*columns, f"{status} AS status", "dates < cards AS dates_short")
+        .selectExpr("* EXCEPT (problem)", f"{status} AS status", "dates < cards AS dates_short")
     )
 
 
 def page_quality(pages: DataFrame) -> DataFrame:
-    """Count each distinct page's cards and dates and give it a status, without leaving the JVM."""
-    return _graded(_counted(pages))
+    """Count each distinct page's cards and dates, and give it a status."""
+    return _graded(parse_list_pages(pages, _OUTLINE))
 
 
 def thin_pages(parsed: DataFrame) -> DataFrame:
     """The parsed pages that came through but have no cards, few cards or too few dates."""
-    sizes = {name: F.expr(f"size({name})") for name in ("cards", "dates")}
-    counted = parsed.where("problem IS NULL").withColumns(sizes)
-    return _graded(counted).where("status <> 'ok' OR dates_short")
+    return _graded(parsed.where("problem IS NULL")).where("status <> 'ok' OR dates_short")
 
 
 def page_coverage(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Each page that an html-keeping run planned, as `ok`, `unusable` or `missing`."""
     fetched = (
-        _counted(pages)
-        .selectExpr("run_id", "page_no", "attempt", "page_id", "problem IS NULL AND cards > 0 AS ok")
+        parse_list_pages(pages, _OUTLINE)
+        .selectExpr("run_id", "page_no", "attempt", "page_id", f"{USABLE} AS ok")
         .distinct()
         .groupBy("run_id", "page_no")
         .agg(*named(fetches="count(*)", best="min(if(ok, struct(attempt, page_id), NULL))"))
     )
-    status = "CASE WHEN fetches IS NULL THEN 'missing' WHEN best IS NULL THEN 'unusable' ELSE 'ok' END"
+    status = "if(fetches IS NULL, 'missing', if(best IS NULL, 'unusable', 'ok'))"
     return (
         planned_pages(runs.where("capture = 'html'"))
         .join(fetched, ["run_id", "page_no"], "left")

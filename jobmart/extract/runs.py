@@ -21,11 +21,11 @@ def describe_runs(runs: DataFrame) -> DataFrame:
 
 def marked_page(marker_json: str) -> Column:
     """The integer `last_page` of a progress marker; 1 if the marker is absent or broken."""
-    # Read as the only item of an array, because Spark ignores any text after a lone object.
-    items = f"concat('[', {marker_json}, ']')"
+    # Spark ignores text after a lone object, so the marker is read as the first of two items.
+    items = f"concat('[', {marker_json}, ', {{}}]')"
     strict = "map('allowSingleQuotes', 'false')"
     markers = f"from_json({items}, 'array<struct<last_page: bigint>>', {strict})"
-    return F.expr(f"coalesce(if(size({markers}) = 1, {markers}[0].last_page, NULL), 1)")
+    return F.expr(f"coalesce(if(size({markers}) = 2, {markers}[0].last_page, NULL), 1)")
 
 
 def resume_runs(runs: DataFrame, progress: DataFrame | None = None) -> DataFrame:

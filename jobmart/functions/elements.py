@@ -1,36 +1,48 @@
 """Pull raw element texts out of HTML, the one step that Spark has no function for.
 
-A layout names the elements wanted, and `extract` returns them as a struct in one Arrow-batched
-pass over each page. Defaults, fall-backs and label look-ups are left to column expressions.
+A layout names the elements wanted, and `extract` returns them as a struct. A whole batch of pages
+is read at once with Arrow and NumPy kernels; Python sees only its distinct tags. Defaults,
+fall-backs and label look-ups are left to column expressions.
 """
 
 import re
 import sys
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Mapping
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-from jobmart.functions.markup import MARKUP
-from jobmart.schemas import INT, TEXT, schema
+from jobmart.functions.text import WHITE_SPACE
+from jobmart.schemas import LONG, TEXT, schema
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_PIECES = re.compile(f"({MARKUP})", re.IGNORECASE | re.ASCII)
+# A comment, a whole script or style, a tag, or a declaration. One that is cut off runs to the end.
+_MARKUP = "(?is)" + "|".join(
+    [
+        r"<!--.*?(?:-->|$)",
+        *(rf"<{name}[\s/>].*?(?:</{name}(?:[\s/][^>]*)?>|$)" for name in ("script", "style")),
+        r"""</?[a-z](?:[^>=]|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*>?""",
+        r"<[!?/][^>]*>?",
+    ]
+)
+_PIECE = f"(?s)^(?P<markup>{_MARKUP}|)(?P<text>.*)"
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REMEMBERED_TAGS = 4096
+_LINK = r""" href=(?:"[^"']*"|'[^"']*')"""
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_PAGES_AT_ONCE = 2048
+
+# A byte that UTF-8 never uses.
+_FENCE = b"\xff"
 
 
 class Tag(NamedTuple):
@@ -47,7 +59,7 @@ class Tag(NamedTuple):
         return (
             self.contains in value
             and self.equals in (None, value)
-            and set(self.classes.split()).issubset(attributes.get("class", "").split())
+            and all(word in attributes.get("class", "").split() for word in self.classes.split())
         )
 
 
@@ -82,112 +94,144 @@ def extract(html: str, layout: Layout) -> Column:
     An element's text has entities decoded, `br` as a line feed and outer white space stripped.
     An element left open ends with its parent, or with the page.
     """
-    result_type = _type_of(layout)
-    arrow_type = to_arrow_type(result_type)
 
-    def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = _PageReader(layout)
-        for pages in batches:
-            yield pa.array([reader.read(page or "") for page in pages.to_pylist()], arrow_type)
+    def read_pages(pages: pa.Array) -> pa.Array:
+        starts = range(0, len(pages), _PAGES_AT_ONCE)
+        batches = (_Pages(pages.slice(start, _PAGES_AT_ONCE)) for start in starts)
+        return pa.concat_arrays([batch.read(batch.bounds[:-1], layout) for batch in batches])
 
     # The mark stops Spark from copying the call into pushed-down filters and parsing twice.
-    return F.arrow_udf(read_pages, result_type).asNondeterministic()(F.expr(html))
+    return F.arrow_udf(read_pages, _type_of(layout)).asNondeterministic()(F.expr(html))
 
 
 def _type_of(read: str | Layout) -> DataType:
     if isinstance(read, str):
-        return schema(text=TEXT, position=INT, parent=INT) if read == "place" else TEXT
-    types = {name: _type_of(find.read) for name, find in read.items()}
-    return schema(**{n: ArrayType(types[n]) if find.every else types[n] for n, find in read.items()})
-
-
-class _PageReader:
-    """Matches all paths of a layout at once, with one bit for each step of each path.
-
-    An element is the list [start, end, parent's start, attributes], counted in pieces of markup.
+        return schema(text=TEXT, position=LONG, parent=LONG) if read == "place" else TEXT
+    kinds = ((name, _type_of(find.read), find.every) for name, find in read.items())
+    return schema(**{name: ArrayType(kind) if many else kind for name, kind, many in kinds})
+
+
+def _describe(markup: str) -> tuple[str, int, dict[str, str]]:
+    """A tag's name, how it changes the depth of nesting, and its attributes."""
+    tag = _TAG.fullmatch(markup)
+    name = tag[2].lower() if tag else ""
+    if name in ("", "script", "style"):
+        return "", 0, {}
+    if tag[1]:
+        return name, -1, {}
+    pairs = reversed(_ATTRIBUTE.findall(tag[3]))
+    empty = name in _VOID_TAGS or tag[3] == "/" or tag[3].endswith((" /", '"/', "'/"))
+    return name, int(not empty), {key.lower(): unescape("".join(value)) for key, *value in pairs}
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of a list for each range, and the numbers in all ranges one after another."""
+    sizes = np.maximum(stops - starts, 0)
+    offsets = np.concatenate([[0], sizes.cumsum()])
+    return offsets, np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def _nest(name: np.ndarray, step: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each element ends, and how many elements enclose each start tag."""
+    sizes = np.diff(bounds)
+    depth = step.cumsum(dtype=np.int32)
+    depth -= np.repeat(depth[bounds[:-1]], sizes) + (step > 0)
+    ends = np.where(step > 0, np.repeat(bounds[1:], sizes), np.arange(len(step), dtype=np.int32))
+    ends[bounds[:-1]] = bounds[1:]
+
+    # Among the tags of one depth, each end tag comes right after its start tag.
+    tags = np.flatnonzero(step)
+    level = depth[tags] - depth.min()
+    tags = tags[level.astype(np.min_scalar_type(np.ptp(depth))).argsort(kind="stable")]
+    closing = np.flatnonzero(step[tags] < 0)
+    start, end = tags[closing - 1], tags[closing]
+    paired = (depth[end] >= 0) & (name[start] == name[end])
+    ends[start[paired]] = end[paired]
+
+    # The rare page with a stray or missing end tag is gone through tag by tag.
+    for page in np.unique(bounds.searchsorted(end[~paired])):
+        opened, open_names = [], []
+        for at in range(bounds[page - 1], bounds[page]):
+            depth[at] = len(opened)
+            if step[at] > 0:
+                ends[at] = bounds[page]
+                opened.append(at)
+                open_names.append(name[at])
+            elif step[at] < 0 and name[at] in open_names:
+                keep = len(opened) - 1 - open_names[::-1].index(name[at])
+                ends[opened[keep:]] = at
+                del opened[keep:], open_names[keep:]
+    return ends, depth
+
+
+class _Pages:
+    """Pages as one sequence of pieces, each being some markup and the text that follows it.
+
+    An element is the position of its start tag, and reaches up to `ends` of that position. Each
+    page opens with a piece without markup that stands for the page; `bounds` has their positions.
     """
 
-    def __init__(self, layout: Layout):
-        self._steps: list[Tag] = []
-        self._last_steps = 0
-        self._texts: list[str] = []
-        self._found: dict[int, list[list]] = {}
-        self._read_page = self._reader(layout, ())
-        self._describe = lru_cache(_REMEMBERED_TAGS)(self._describe_piece)
-
-    def read(self, html: str) -> tuple:
-        pieces = _PIECES.split(html)
-        texts = self._texts = pieces[0::2]
-        found = self._found = defaultdict(list)
-        page = parent = [0, len(texts), 0, {}]
-        expected = self._last_steps << 1 | 1
-        names, enclosing = [], []
-        for at, (opens, closes, fitting, attributes) in enumerate(
-            map(self._describe, pieces[1::2]), start=1
-        ):
-            if opens:
-                names.append(opens)
-                enclosing.append((parent, expected))
-                parent = [at, page[1], parent[0], attributes]
-                if reached := expected & fitting:
-                    expected |= reached << 1
-                    reached &= self._last_steps
-                    while reached:
-                        found[reached & -reached].append(parent)
-                        reached &= reached - 1
-                if opens == "br":
-                    texts[at] = "\n" + texts[at]
-            if closes and names and (names[-1] == closes or closes in names):
-                closed = None
-                while closed != closes:
-                    closed, parent[1] = names.pop(), at
-                    parent, expected = enclosing.pop()
-        return self._read_page(page)
-
-    def _describe_piece(self, piece: str) -> tuple[str | None, str | None, int, dict[str, str]]:
-        """The names that a piece of markup opens and closes, the steps it fits, its attributes."""
-        tag = _TAG.fullmatch(piece)
-        name = tag[2].lower() if tag else None
-        if name in (None, "script", "style"):
-            return None, None, 0, {}
-        if tag[1]:
-            return None, name, 0, {}
-        pairs = reversed(_ATTRIBUTE.findall(tag[3]))
-        attributes = {key.lower(): unescape("".join(value)) for key, *value in pairs}
-        steps = enumerate(self._steps)
-        fitting = sum(1 << bit for bit, step in steps if step.name == name and step.fits(attributes))
-        empty = name in _VOID_TAGS or tag[3] == "/" or tag[3].endswith((" /", '"/', "'/"))
-        return name, name if empty else None, fitting, attributes
-
-    def _text(self, element: list) -> str:
-        parts = self._texts[element[0] : element[1]]
-        text = "".join(parts)
-        return ("".join(map(unescape, parts)) if "&" in text else text).strip()
-
-    def _reader(self, read: str | Layout, path: tuple[Tag, ...]) -> Callable[[list], object]:
-        if isinstance(read, str):
-            return {
-                "text": self._text,
-                "href": lambda element: element[3].get("href"),
-                "place": lambda element: (self._text(element), element[0], element[2]),
-            }[read]
-        fields = [self._finder(find, path + find.path) for find in read.values()]
-        return lambda element: tuple([field(element) for field in fields])
-
-    def _finder(self, find: Find, path: tuple[Tag, ...]) -> Callable[[list], object]:
-        self._steps += path
-        last_step = 1 << len(self._steps) - 1
-        self._last_steps |= last_step
-        read = self._reader(find.read, path)
-
-        def find_every(scope: list) -> list:
-            found = self._found[last_step]
-            inside = found[bisect_left(found, [scope[0] + 1]) : bisect_left(found, [scope[1]])]
-            return [read(element) for element in inside]
-
-        def find_first(scope: list) -> object:
-            found = self._found[last_step]
-            at = bisect_left(found, [scope[0] + 1])
-            return read(found[at]) if at < len(found) and found[at][0] < scope[1] else None
-
-        return find_every if find.every else find_first
+    def __init__(self, pages: pa.Array):
+        raw = pages.fill_null("").cast(pa.large_binary())
+        split = pc.split_pattern(pc.replace_substring_regex(raw, _MARKUP, _FENCE + rb"\0"), _FENCE)
+        self.bounds = split.offsets.to_numpy()
+        pieces = split.flatten().dictionary_encode()
+        self.piece = pieces.indices.to_numpy()
+
+        self.markup, texts = pc.extract_regex(pieces.dictionary.cast(pa.string()), _PIECE).flatten()
+        # Without their links, tags come in a few dozen kinds.
+        kinds = pc.replace_substring_regex(self.markup, _LINK, " href=_ ").dictionary_encode()
+        self.kinds = [_describe(markup) for markup in kinds.dictionary.to_pylist()]
+        kind = kinds.indices.to_numpy().astype(np.intp).take(self.piece)
+        names, steps, _ = zip(*self.kinds)
+        name = np.unique(np.array(names, object), return_inverse=True)[1].take(kind)
+        step = np.array(steps, np.int8).take(kind)
+        self.ends, self.depth = _nest(name, step, self.bounds)
+        self.starts = np.flatnonzero(step >= 0)
+        self.start_kind = kind[self.starts]
+
+        escaped = pc.match_substring(texts, "&")
+        decoded = pa.array(map(unescape, texts.filter(escaped).to_pylist()), pa.string())
+        breaks = pa.array(["\n" * (tag == ("br", 0)) for tag in zip(names, steps)])
+        self.texts = pc.binary_join_element_wise(
+            breaks.take(kinds.indices), pc.replace_with_mask(texts, escaped, decoded), ""
+        )
+
+    def read(self, elements: np.ndarray, what: str | Layout) -> pa.Array:
+        """One value for each of `elements`, which are in document order."""
+        if what == "text":
+            offsets, inside = _ranges(elements, self.ends[elements])
+            parts = pa.ListArray.from_arrays(offsets, self.texts.take(self.piece[inside]))
+            return pc.utf8_trim(pc.binary_join(parts, ""), WHITE_SPACE)
+        if what == "href":
+            tags = self.markup.take(self.piece[elements]).dictionary_encode()
+            links = [_describe(tag)[2].get("href") for tag in tags.dictionary.to_pylist()]
+            return pa.array(links, pa.string()).take(tags.indices)
+        if what == "place":
+            page = self.bounds[self.bounds.searchsorted(elements) - 1]
+            places = [self.read(elements, "text"), elements - page, self._parents(elements) - page]
+            return pa.StructArray.from_arrays(places, ["text", "position", "parent"])
+        fields = [self._find(elements, find) for find in what.values()]
+        return pa.StructArray.from_arrays(fields, list(what))
+
+    def _find(self, scopes: np.ndarray, find: Find) -> pa.Array:
+        found = scopes
+        for tag in find.path:
+            fits = [name == tag.name and tag.fits(attributes) for name, _, attributes in self.kinds]
+            candidates = self.starts[np.array(fits).take(self.start_kind)]
+            reach = np.concatenate([[0], np.maximum.accumulate(self.ends[found])])
+            found = candidates[reach[found.searchsorted(candidates)] > candidates]
+        values = self.read(found, find.read)
+        starts, stops = found.searchsorted(scopes, "right"), found.searchsorted(self.ends[scopes])
+        if not find.every:
+            return values.take(pa.array(starts, mask=starts >= stops))
+        offsets, inside = _ranges(starts, stops)
+        return pa.ListArray.from_arrays(offsets, values.take(inside))
+
+    def _parents(self, elements: np.ndarray) -> np.ndarray:
+        """An element's parent is the last start tag before it that lies one level higher."""
+        parents, depths = self.bounds[self.bounds.searchsorted(elements) - 1], self.depth[elements]
+        for depth in np.unique(depths[depths > 0]):
+            above = self.starts[self.depth[self.starts] == depth - 1]
+            parents[depths == depth] = above[above.searchsorted(elements[depths == depth]) - 1]
+        return parents

@@ -1,4 +1,4 @@
-"""Questions about a page that need no element tree, answered by regular expressions in the JVM.
+"""Tell failed and blocked fetches from real pages, by a regular expression in the JVM.
 
 All repetition is possessive, so matching takes linear time and constant stack on any page.
 """
@@ -23,37 +23,26 @@ def _with_content(name: str) -> str:
 
 
 # One piece of markup: a comment, a whole script or style, a tag, or a declaration. A piece that
-# is cut off runs to the end of the page. Java and Python read this pattern alike.
-MARKUP = "|".join(
+# is cut off runs to the end of the page.
+_MARKUP = "|".join(
     [
         r"<!--(?:[^-]++|-(?!->))*+(?:-->)?+",
         _with_content("script"),
         _with_content("style"),
         rf"</?[a-z]{_REST_OF_TAG}>?+",
-        r"<[!?][^>]*+>?+",
+        r"<[!?/][^>]*+>?+",
     ]
 )
-
-
-def _up_to(tag: str) -> str:
-    """Step over text and whole pieces of markup, then match `tag`."""
-    return rf"(?i)\G(?:[^<]++|(?!{tag})(?>{MARKUP}|<))*+{tag}"
-
-
-def count_elements(html: str, name: str, css_class: str) -> Column:
-    """How many `name` elements have `css_class` as a whole word of their class; 0 for null."""
-    word = f"(?-i:{re.escape(css_class)})"
-    others = rf"(?:[\s/]++|(?!class[\s=])[^\s/>=]++\s*+(?:{_VALUE})?+)*+"
-    value = rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
-    tag = rf"<{name}{_NAME_END}(?={others}class\s*+=\s*+{value}){_REST_OF_TAG}>"
-    return F.expr(f"regexp_count(coalesce({html}, ''), {literal(_up_to(tag))})")
+_TITLE_TAG = f"<title{_NAME_END}{_REST_OF_TAG}>"
+_FIRST_TITLE = (
+    rf"(?i)^(?:[^<]++|(?!{_TITLE_TAG})(?>{_MARKUP}|<))*+{_TITLE_TAG}((?:[^<]++|<(?!/title))*+)"
+)
 
 
 def fetch_problem(html: str) -> Column:
     """`failed` for a fetch without a page, `challenge` for a bot check, else null."""
-    opening = f"<title{_NAME_END}{_REST_OF_TAG}>"
-    title = f"regexp_extract({html}, {literal(_up_to(opening) + '((?:[^<]++|<(?!/title))*+)')})"
-    text = f"regexp_replace({title}, {literal('(?i)' + MARKUP)}, '')"
+    title = f"regexp_extract({html}, {literal(_FIRST_TITLE)})"
+    text = f"regexp_replace({title}, {literal('(?i)' + _MARKUP)}, '')"
     phrase = "".join(
         f"(?:{re.escape(letter)}|&#0*{ord(letter)};|(?i:&#x0*{ord(letter):x};))"
         for letter in CHALLENGE_TITLE

@@ -5,38 +5,45 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from jobmart.analysis.prepare import job_tool_sets
-from jobmart.functions.expressions import literals, named
+from jobmart.functions.expressions import literals
 from jobmart.functions.text import UNKNOWN
 from jobmart.models.features import holdout_split, text_terms
 from jobmart.workspace import checkpoint
 
-HASHED_TERMS = 1 << 15
+SLOTS = 1 << 15
 SMOOTHING = 0.3
 
 
-def predict_categories(records: DataFrame) -> DataFrame:
-    """Predict each job's first category from its title, description and tools, by naive Bayes.
-
-    Only `train` jobs shape the model, so `test` jobs show how good it is and `fill` jobs get a
-    category. With no training job there is no prediction.
-    """
+def _jobs_with_features(records: DataFrame) -> DataFrame:
+    """Each job's `split`, main `category` and hashed terms, which note the field they came from."""
     first = "get(job_categories, 0)"
     category = f"if({first} IN ({literals(['', UNKNOWN])}), NULL, {first}) AS category"
     terms = """concat(described, transform(titled, term -> concat('title=', term)),
-                      transform(tools, tool -> concat('tool=', tool)))"""
-    jobs = (
-        job_tool_sets(records, "job_title", "job_description", category)
-        .withColumns({"titled": text_terms("job_title"), "described": text_terms("job_description")})
-        .select("job_id", holdout_split("category").alias("split"), "category", *named(terms=terms))
+                      transform(tools, tool -> concat('tool=', tool))) AS terms"""
+    jobs = job_tool_sets(records, "job_title", "job_description", category).withColumns(
+        {
+            "split": holdout_split("category"),
+            "titled": text_terms("job_title"),
+            "described": text_terms("job_description"),
+        }
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    jobs = checkpoint(hashing.transform(jobs).drop("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=SLOTS, binary=True)
+    return hashing.transform(jobs.selectExpr("job_id", "split", "category", terms)).drop("terms")
+
 
+def predict_categories(records: DataFrame) -> DataFrame:
+    """Predict each job's first category from its title, description and tools.
+
+    Only `train` jobs shape the model, so `test` jobs show how good it is and `fill` jobs get a
+    category. With no training job there is no prediction. Complement naive Bayes needs a single
+    pass and holds up for categories with few jobs.
+    """
+    jobs = checkpoint(_jobs_with_features(records))
     train = jobs.where("split = 'train'")
-    labels = StringIndexer(inputCol="category", outputCol="label").fit(train)
-    if not labels.labels:
+    indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
+    if not indexer.labels:
         return jobs.selectExpr("job_id", "split", "category", "string(NULL) AS predicted_category")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(labels.transform(train))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    predicted = names.transform(model.transform(jobs))
+    model = NaiveBayes(modelType="complement", smoothing=SMOOTHING).fit(indexer.transform(train))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category")
+    predicted = names.setLabels(indexer.labels).transform(model.transform(jobs))
     return predicted.selectExpr("job_id", "split", "category", "predicted_category")

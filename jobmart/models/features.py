@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.expressions import literal
 
 _LATIN_WORD = r"[a-z][a-z0-9+#]*"
-_HAN_PAIR = r"(?=([㐀-鿿]{2}))"
+_HAN_PAIR = r"(?=([\u3400-\u9fff]{2}))"
 
 
 def text_terms(text: str) -> Column:
@@ -37,7 +37,7 @@ def commonest_terms(counts: DataFrame, size: int) -> list[str]:
     return [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
 
 
-def vectorized(rows: DataFrame, vocabulary: list[str], binary: bool = True) -> DataFrame:
-    """Add `features`, a vector of the row's `terms` with a place for each of `vocabulary`."""
-    model = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=binary)
+def vectorized(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add `features`, a 0/1 vector of the row's `terms` with a place for each of `vocabulary`."""
+    model = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     return model.transform(rows)

@@ -1,9 +1,7 @@
 """Ridge regressions of the logarithm of stated pay. Each job counts once, by its first posting."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobmart.analysis.prepare import each_job_once
 from jobmart.functions.categories import (
@@ -13,7 +11,7 @@ from jobmart.functions.categories import (
     company_size,
     has_tag,
 )
-from jobmart.functions.expressions import literal, named
+from jobmart.functions.expressions import literal
 from jobmart.functions.text import missing_as_null
 from jobmart.models.features import (
     commonest_terms,
@@ -22,6 +20,7 @@ from jobmart.models.features import (
     text_terms,
     vectorized,
 )
+from jobmart.models.ridge import fit_ridge
 from jobmart.workspace import checkpoint
 
 IMPUTATION_TERMS = 512
@@ -32,15 +31,21 @@ _STATED = "if(salary_avg > 0 AND salary_avg < double('inf'), salary_avg, NULL) A
 _TRAITS = ("company", "industry", "location", "experience", "education")
 
 
-def _fit_ridge(rows: DataFrame, penalty: float) -> LinearRegressionModel:
-    """Minimise the `weight`ed squared errors in `label` plus `penalty` * the squared coefficients."""
-    weight, mean = rows.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
-    (squares,) = rows.selectExpr(f"sum(weight * pow(label - {literal(mean)}, 2))").first()
-    # MLlib averages the errors and measures the penalty in standard deviations of the label.
-    strength = penalty * (squares / weight) ** 0.5 / weight
-    return LinearRegression(
-        weightCol="weight", regParam=strength, standardization=False, maxIter=1000, tol=1e-14
-    ).fit(rows)
+def _jobs_with_terms(postings: DataFrame) -> DataFrame:
+    """Each job's `split`, `stated_salary`, pay by `rule`, and the `terms` that describe it."""
+    traits = [f"concat('{name}=', trim({name}))" for name in (*_TRAITS, "company_size")]
+    city = "concat('city=', left(location, 3))"
+    tags = "transform(split(coalesce(tags, ''), ', '), tag -> concat('tag=', tag))"
+    terms = f"array_compact(concat(words, {tags}, array({', '.join(traits)}, {city})))"
+    jobs = each_job_once(postings, "row_id", "job_title", *_TRAITS, "tags", _STATED)
+    return jobs.withColumns(
+        {
+            "split": holdout_split("stated_salary"),
+            "rule": assumed_pay("experience"),
+            "words": text_terms("job_title"),
+            "company_size": company_size("company"),
+        }
+    ).selectExpr("job_id", "split", "stated_salary", "rule", f"{terms} AS terms")
 
 
 def estimate_pay(postings: DataFrame) -> DataFrame:
@@ -49,30 +54,19 @@ def estimate_pay(postings: DataFrame) -> DataFrame:
     Only `train` jobs shape the model, so `test` jobs show how good it is and `fill` jobs get pay.
     Predictions stay within the pay seen in training; with no training job the fixed rule is used.
     """
-    traits = ", ".join(f"concat('{name}=', trim({name}))" for name in (*_TRAITS, "company_size"))
-    tags = "transform(split(coalesce(tags, ''), ', '), tag -> concat('tag=', tag))"
-    jobs = checkpoint(
-        each_job_once(postings, "row_id", "job_title", *_TRAITS, "tags", _STATED)
-        .withColumns({"words": text_terms("job_title"), "company_size": company_size("company")})
-        .select(
-            "job_id",
-            holdout_split("stated_salary").alias("split"),
-            "stated_salary",
-            assumed_pay("experience").alias("rule"),
-            *named(
-                terms=f"array_compact(concat(words, {tags}, "
-                f"array({traits}, concat('city=', left(location, 3)))))"
-            ),
-        )
-    )
-    train = jobs.where("split = 'train'").selectExpr("*", "ln(stated_salary) AS label", "1D AS weight")
-    low, high = train.selectExpr("min(stated_salary)", "max(stated_salary)").first()
+    jobs = checkpoint(_jobs_with_terms(postings))
+    train = jobs.where("split = 'train'").selectExpr("*", "ln(stated_salary) AS label")
+    size, low, high, deviation = train.selectExpr(
+        "count(*)", "min(stated_salary)", "max(stated_salary)", "stddev_pop(label)"
+    ).first()
     if low == high:
         predicted = "rule" if low is None else literal(low)
     else:
         vocabulary = commonest_terms(term_counts(train), IMPUTATION_TERMS)
-        model = _fit_ridge(vectorized(train, vocabulary), IMPUTATION_PENALTY)
-        jobs = model.transform(vectorized(jobs, vocabulary))
+        # MLlib averages the errors and measures the penalty in standard deviations of the label.
+        strength = IMPUTATION_PENALTY * deviation / size
+        regression = LinearRegression(regParam=strength, standardization=False, solver="normal")
+        jobs = regression.fit(vectorized(train, vocabulary)).transform(vectorized(jobs, vocabulary))
         predicted = f"least(greatest(rint(exp(prediction)), {literal(low)}), {literal(high)})"
     return jobs.selectExpr("job_id", "split", "stated_salary", f"{predicted} AS predicted_salary")
 
@@ -81,46 +75,22 @@ def pay_premiums(postings: DataFrame) -> DataFrame:
     """The `factor` by which each trait multiplies stated pay when the others are held equal.
 
     Traits are remote work, a listed company, and each experience and industry; the `intercept`
-    is the base pay. Jobs with the same traits are fitted as one weighted row, which is exact.
+    is the base pay.
     """
-    spark = postings.sparkSession
+    traits = {
+        "is_remote": has_tag("tags", REMOTE_TAG),
+        "is_listed": has_tag("tags", LISTED_TAG),
+        "experience": missing_as_null("experience"),
+        "industry": missing_as_null("industry"),
+    }
     terms = """array_compact(array(
         if(is_remote, 'remote', NULL), if(is_listed, 'listed', NULL),
         concat('experience=', experience), concat('industry=', industry)))"""
-    cells = checkpoint(
-        each_job_once(
-            postings.withColumns(
-                {
-                    "is_remote": has_tag("tags", REMOTE_TAG),
-                    "is_listed": has_tag("tags", LISTED_TAG),
-                    "experience": missing_as_null("experience"),
-                    "industry": missing_as_null("industry"),
-                }
-            ),
-            "row_id",
-            *("is_remote", "is_listed", "experience", "industry", _STATED),
-        )
+    jobs = (
+        each_job_once(postings, "row_id", "tags", "experience", "industry", _STATED)
         .where("stated_salary IS NOT NULL")
-        .groupBy(*named(terms=terms))
-        .agg(*named(weight="count(*)", label="avg(ln(stated_salary))"))
-    )
-    cell_count, intercept, spread = cells.selectExpr(
-        "count(*)", "max(label)", "max(label) - min(label)"
-    ).first()
-    coefficients = []
-    if cell_count > 1 and spread > 0:
-        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
-        encoder = encoder.fit(cells)
-        model = _fit_ridge(encoder.transform(cells), PREMIUM_PENALTY)
-        coefficients = list(zip(encoder.vocabulary, model.coefficients.toArray().tolist()))
-        intercept = model.intercept
-    fitted = spark.createDataFrame(
-        [("intercept", intercept), *coefficients], "term string, coefficient double"
-    )
-    return (
-        cells.selectExpr("explode(concat(array('intercept'), terms)) AS term", "weight")
-        .groupBy("term")
-        .agg(*named(jobs="sum(weight)"))
-        .join(fitted, "term", "left")
-        .selectExpr("term", "jobs", "exp(coalesce(coefficient, 0)) AS factor")
+        .withColumns(traits)
+        .selectExpr(f"{terms} AS terms", "ln(stated_salary) AS label")
     )
+    fitted = fit_ridge(jobs, PREMIUM_PENALTY)
+    return fitted.selectExpr("term", "rows AS jobs", "exp(coefficient) AS factor")

@@ -1,5 +1,7 @@
 """Market segments: jobs that ask for similar tools."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
@@ -7,12 +9,13 @@ from pyspark.sql import DataFrame
 from jobmart.analysis.prepare import job_tool_sets
 from jobmart.functions.expressions import named
 from jobmart.operators.joins import lookup_join
-from jobmart.workspace import checkpoint
+from jobmart.operators.ranking import top
+from jobmart.workspace import checkpoint, run_together
 
 SEGMENTS = 8
 HASHED_TOOLS = 1 << 13
 ITERATIONS = 12
-SEEDS = (1, 2, 3, 4, 5)
+SEEDS = (1, 2, 3)
 
 
 def segment_jobs(records: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -23,24 +26,24 @@ def segment_jobs(records: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     jobs = checkpoint(job_tool_sets(records)).where("size(tools) > 0")
     sets = checkpoint(jobs.groupBy("tools").agg(*named(weight="count(*)")))
-    if sets.isEmpty():
-        return jobs.select("job_id", *named(tool_count="0", segment="0", distance="0D"))
-    placed = _with_distances(checkpoint(_cluster(sets, segments)))
+    placed = checkpoint(_with_distances(checkpoint(_cluster(sets, segments))))
     return lookup_join(jobs, placed, "tools", ["job_id"]).selectExpr(
         "job_id", "size(tools) AS tool_count", "segment", "distance"
     )
 
 
 def _cluster(sets: DataFrame, segments: int) -> DataFrame:
-    """Add `segment`, starting again from another seed if a segment ends up empty."""
+    """Add `segment` from the best of several starts; one that uses all segments is preferred."""
+    if sets.count() <= segments:
+        return top(sets, ["tools"], segments).selectExpr("tools", "weight", "rank - 1 AS segment")
     hashing = HashingTF(inputCol="tools", outputCol="features", numFeatures=HASHED_TOOLS)
     vectors = hashing.transform(sets)
-    kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=ITERATIONS)
-    for seed in SEEDS:
-        model = kmeans.setSeed(seed).fit(vectors)
-        sizes = model.summary.clusterSizes
-        if all(sizes) or sum(sizes) < segments:
-            break
+    kmeans = partial(
+        KMeans, k=segments, weightCol="weight", predictionCol="segment", maxIter=ITERATIONS
+    )
+    fits = [partial(kmeans(seed=seed).fit, vectors) for seed in SEEDS]
+    models = sorted(run_together(sets.sparkSession, fits), key=lambda m: m.summary.trainingCost)
+    model = next((m for m in models if all(m.summary.clusterSizes)), models[0])
     return model.transform(vectors).drop("features")
 
 
@@ -58,7 +61,7 @@ def _with_distances(clustered: DataFrame) -> DataFrame:
     )
     lengths = means.groupBy("segment").agg(*named(length="sum(mean * mean)"))
     return (
-        lookup_join(members, means.join(lengths, "segment"), "cell", ["tools"])
+        lookup_join(members, checkpoint(means.join(lengths, "segment")), "cell", ["tools"])
         .groupBy("tools", "segment")
         .agg(*named(distance="greatest(count(*) - 2 * sum(mean) + max(length), 0D)"))
     )

@@ -10,6 +10,7 @@ from jobmart.analysis.prepare import each_job_once
 from jobmart.functions.expressions import literals
 from jobmart.functions.text import MISSING_CELLS, UNKNOWN
 from jobmart.models.features import commonest_terms, term_counts, text_terms, vectorized
+from jobmart.operators.shaping import spread
 from jobmart.schemas import DOUBLE, INT, TEXT, schema
 from jobmart.sources.files import no_rows
 from jobmart.workspace import checkpoint
@@ -18,7 +19,7 @@ TOPICS = 10
 VOCABULARY_SIZE = 2048
 TERMS_PER_TOPIC = 10
 STEPS = 20
-JOBS_PER_STEP = 2000
+MIN_JOBS_PER_STEP = 1000
 SEED = 1
 
 # A term says nothing about themes if a single job has it, or more than this share of all jobs.
@@ -37,12 +38,13 @@ def find_topics(records: DataFrame, topics: int = TOPICS) -> Topics:
 
     A job's `topic_mix` adds up to 1, `main_topic` is its largest share and `main_topic_terms`
     describes that topic. All three are null for a job whose description has no known term.
-    Learning is online, in steps over random batches, so its cost per step does not grow.
+    Learning is online: each step takes a random batch, and together they amount to at least one
+    pass over the jobs.
     """
-    placeholders = literals([*MISSING_CELLS, UNKNOWN])
+    text = f"if(job_description IN ({literals([*MISSING_CELLS, UNKNOWN])}), '', job_description)"
     jobs = checkpoint(
         each_job_once(records, "record_id", "job_description")
-        .withColumn("terms", text_terms(f"if(job_description IN ({placeholders}), '', job_description)"))
+        .withColumn("terms", text_terms(text))
         .drop("job_description")
     )
     job_count = jobs.count()
@@ -52,11 +54,11 @@ def find_topics(records: DataFrame, topics: int = TOPICS) -> Topics:
         terms = no_rows(jobs.sparkSession, schema(topic=INT, rank=INT, term=TEXT, weight=DOUBLE))
         return Topics(_mixes(jobs.selectExpr("job_id", "array(0D) AS mix"), [[]]), terms)
 
-    vectors = checkpoint(vectorized(jobs, vocabulary).drop("terms"))
+    vectors = checkpoint(vectorized(spread(jobs), vocabulary).drop("terms"))
     model = LDA(
         k=topics,
         maxIter=STEPS,
-        subsamplingRate=min(1.0, JOBS_PER_STEP / job_count),
+        subsamplingRate=min(1.0, max(1 / STEPS, MIN_JOBS_PER_STEP / job_count)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=SEED,

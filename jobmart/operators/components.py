@@ -23,9 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     for seed in count():
         stars = checkpoint(_merge_batches(edges, seed))
-        homes = stars.groupBy("node").agg(
-            *named(component="min(centre)", shared="min(centre) <> max(centre)")
-        )
+        home = named(component="min(centre)", shared="min(centre) <> max(centre)")
+        homes = checkpoint(stars.groupBy("node").agg(*home))
         levels.append(homes.drop("shared"))
         if homes.where("shared").isEmpty():
             break

@@ -1,4 +1,4 @@
-"""Keep one row per key."""
+"""Keep one row per key. Each task sends on at most one row per key, however hot the key is."""
 
 from collections.abc import Sequence
 
@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame
 from jobmart.functions.expressions import named, struct_of
 
 
-def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is lowest in `order` for each key. Null keys are equal.
 
-    This is an aggregate, so each task sends on at most one row per key however hot the key is.
-    All columns travel, so select the ones needed first. `count_as` adds each key's row count.
+    Spark plans this as a group limit, which it applies before the shuffle as well as after it.
     """
-    others = [name for name in rows.columns if name not in keys]
-    rank = order[0] if len(order) == 1 else struct_of(order)
-    counted = {count_as: "count(*)"} if count_as else {}
-    firsts = rows.groupBy(*keys).agg(
-        *named(_first=f"min_by({struct_of(others)}, {rank})", **counted)
-    )
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of each set of rows delivered twice. Faster than `dropDuplicates` on rows of text."""
+    return keep_first(rows, [key], [key])
+
+
+def keep_first_and_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `keep_first`, adding each key's number of rows as `copies`."""
+    others = struct_of(name for name in rows.columns if name not in keys)
+    rank = struct_of(order) if len(order) > 1 else order[0]
+    firsts = rows.groupBy(*keys).agg(*named(_first=f"min_by({others}, {rank})", copies="count(*)"))
     columns = [name if name in keys else f"_first.{name}" for name in rows.columns]
-    return firsts.selectExpr(*columns, *counted)
+    return firsts.selectExpr(*columns, "copies")

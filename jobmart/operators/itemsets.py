@@ -1,10 +1,9 @@
 """Combinations within baskets. A basket is a sorted set, `items`, that occurs `weight` times."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobmart.functions.expressions import literal, named
-from jobmart.operators.joins import fits_broadcast, lookup_join
+from jobmart.operators.joins import lookup_join
 from jobmart.operators.shaping import union_all
 from jobmart.workspace import checkpoint
 
@@ -37,13 +36,7 @@ def frequent_sets(baskets: DataFrame, min_weight: float, max_size: int) -> DataF
         weights = grown.groupBy("itemset").agg(*named(weight="sum(weight)"))
         levels.append(checkpoint(weights.where(f"weight >= {literal(min_weight)}")))
         if size < max_size:
-            growing = _only(grown, levels[-1].select("itemset")).selectExpr(
-                "itemset", "slice(rest, at + 2, size(rest)) AS rest", "weight"
-            )
+            kept = lookup_join(grown, levels[-1].select("itemset"), "itemset", ["rest"])
+            rest = "slice(rest, at + 2, size(rest)) AS rest"
+            growing = kept.selectExpr("itemset", rest, "weight")
     return union_all(levels)
-
-
-def _only(grown: DataFrame, itemsets: DataFrame) -> DataFrame:
-    if fits_broadcast(itemsets):
-        return grown.join(F.broadcast(itemsets), "itemset", "left_semi")
-    return lookup_join(checkpoint(grown), itemsets, "itemset", ["rest"], "left_semi")

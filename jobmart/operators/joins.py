@@ -30,6 +30,19 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYT
 
 
 def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join to a table with one row per `key`, safe from hot keys.
+
+    The lookup is broadcast if it is measured to be small, and else joined by `salted_join`. Both
+    sides may be read twice, so pass tables or checkpoints.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
+
+
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
@@ -37,19 +50,20 @@ def lookup_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner, left or semi join to a table with one row per `key`, with hot keys split.
+    """A shuffle join that splits the keys with more than `rows_per_task` rows, null included.
 
-    A first pass over the key column finds the keys with more than `rows_per_task` rows, null
-    included, so `rows` should be a table or a checkpoint. Their rows are dealt out by a hash of
-    `spread_by` and their lookup row is repeated to match. Only the `HOT_KEYS` largest are split;
-    any other key holds under 1/`HOT_KEYS` of the rows and is joined as it is.
+    A first pass over the key column finds them. Their rows are dealt out by a hash of `spread_by`
+    and their lookup row is repeated to match. Only the `HOT_KEYS` largest are split; any other key
+    holds under 1/`HOT_KEYS` of the rows and is joined as it is.
     """
     sizes = rows.groupBy(key).count().where(f"count > {rows_per_task}")
     hot = sizes.selectExpr(f"xxhash64({key})", "count").orderBy(F.desc("count")).take(HOT_KEYS)
+    # Spark underestimates exploded rows, and without the hint might broadcast them.
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup.hint("merge"), key, how)
     branches = " ".join(f"WHEN {code}L THEN {size // rows_per_task + 1}" for code, size in hot)
     shares = f"CASE xxhash64({key}) {branches} ELSE 1 END"
     salt = F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {shares}))")
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {shares} - 1))"))
-    return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+    joined = rows.withColumn("_salt", salt).join(repeated.hint("merge"), [key, "_salt"], how)
+    return joined.drop("_salt")

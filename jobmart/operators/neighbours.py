@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.expressions import named
 from jobmart.operators.joins import lookup_join
 from jobmart.operators.ranking import top_per_group
+from jobmart.operators.shaping import spread
 from jobmart.workspace import checkpoint
 
 EXHAUSTIVE_SIZE = 8
@@ -40,11 +41,11 @@ def most_similar(rows: DataFrame, limit: int) -> DataFrame:
     shared = "size(array_intersect(items, other_items))"
     scored = (
         lookup_join(candidates, others, "other_id", ["set_id"])
-        .join(sets.select("set_id", "items"), "set_id")
+        .join(sets.select("set_id", "items").hint("merge"), "set_id")
         .selectExpr("*", f"{shared} / (size(items) + size(other_items) - {shared}) AS similarity")
         .selectExpr("set_id", "items", "similarity", "explode(members) AS neighbour")
     )
-    shortlists = (
+    shortlists = checkpoint(
         top_per_group(scored, ["set_id", "items"], [F.desc("similarity"), "neighbour"], keep)
         .groupBy("set_id", "items")
         .agg(*named(best="sort_array(collect_list(struct(rank, neighbour, similarity)))"))
@@ -67,9 +68,10 @@ def _signatures(sets: DataFrame) -> DataFrame:
     )
     columns = ("set_id", "size", "copies")
     doubled = "(subsets, h) -> concat(subsets, transform(subsets, subset -> subset ^ h))"
+    all_subsets = f"aggregate(hashes, array(0L), {doubled})"
     narrow = (
         hashed.where(f"size <= {EXHAUSTIVE_SIZE}")
-        .selectExpr("*", f"posexplode(aggregate(hashes, array(0L), {doubled})) AS (bits, signature)")
+        .selectExpr("*", f"posexplode({all_subsets}) AS (bits, signature)")
         .where("bits > 0")
         .selectExpr(*columns, "signature", "bit_count(bits) AS overlap")
     )
@@ -91,7 +93,7 @@ def _signatures(sets: DataFrame) -> DataFrame:
 
 def _candidates(sets: DataFrame, keep: int) -> DataFrame:
     """`set_id` and `other_id` for the sets worth scoring exactly, each set's own included."""
-    signatures = checkpoint(_signatures(sets))
+    signatures = checkpoint(_signatures(spread(sets)))
     # Wide sets queue apart from narrow ones, and in another order under each signature.
     queued = signatures.selectExpr(
         "signature",
@@ -100,7 +102,7 @@ def _candidates(sets: DataFrame, keep: int) -> DataFrame:
         "set_id AS other_id",
         "size AS other_size",
     )
-    index = (
+    index = checkpoint(
         top_per_group(queued, ["signature", "wide"], ["place", "other_id"], keep)
         .groupBy("signature")
         .agg(*named(holders="collect_list(struct(other_id, other_size))"))

@@ -15,7 +15,7 @@ _ROW_BITS = 33
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first `limit` rows in `order`, with their `rank` from 1. Each task keeps only its best."""
+    """The first `limit` rows in `order`, with their `rank` from 1. Tasks keep only their best."""
     best = rows.orderBy(*order).limit(limit)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

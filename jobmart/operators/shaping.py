@@ -52,4 +52,4 @@ def spread(scan: DataFrame) -> DataFrame:
     Pages compress so well that a file too small to split can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 0.8 * cores else scan

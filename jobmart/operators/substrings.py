@@ -15,7 +15,8 @@ _ANCHOR_LENGTH = 3
 def match_listed_terms(rows: DataFrame, text: str, terms: Sequence[str]) -> DataFrame:
     """Each row once for every term that its `text` contains, adding `term_no` and `term`."""
     listed = f"posexplode(CAST(array({literals(terms)}) AS array<string>)) AS (term_no, term)"
-    return rows.selectExpr("*", listed).where(f"contains({text}, term)")
+    # Without `coalesce`, Spark infers a null check that computes `text` again on every scanned row.
+    return rows.selectExpr("*", listed).where(f"contains(coalesce({text}, ''), term)")
 
 
 def match_vocabulary(

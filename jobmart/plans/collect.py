@@ -1,6 +1,7 @@
 """The list job: each run's stored search pages to its postings file."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.extract.list_pages import (
     blocked_pages,
@@ -25,7 +26,7 @@ def collect(runs: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
 
     A job keeps its first card by page and position. A new version of `output` gets:
 
-    - `postings`: each run's 15 columns as CSV, named by output base, category and date
+    - `postings`: each run's 15 columns as CSV, named by run id, output base, category and date
     - `snapshots`: the same as it stood after every fifth page and the end page
     - `quarantine`: failed and challenge fetches, with a reason
     - `thin_pages`: pages with no cards, under ten cards or too few dates
@@ -41,14 +42,13 @@ def collect(runs: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
     first_cards = keep_first(cards, ["run_id", "job_id"], ["page_no", "pos"])
     postings = checkpoint(with_salary_figures(first_cards))
 
-    folders = ["output_name", "run_id"]
-    files = postings.withColumn("output_name", output_name("output_csv"))
-    files = files.selectExpr(*LIST_COLUMNS, *folders)
+    files = postings.withColumn("run", F.concat_ws("_", "run_id", output_name("output_csv")))
+    files = files.selectExpr(*LIST_COLUMNS, "run")
     with new_version(spark, output) as path:
         run_together(
             spark,
             [
-                lambda: write_files(files, f"{path}/postings", "csv", folders),
+                lambda: write_files(files, f"{path}/postings", "csv", ["run"]),
                 lambda: write_snapshots(postings, f"{path}/snapshots"),
                 lambda: write_files(blocked_pages(parsed), f"{path}/quarantine"),
                 lambda: write_files(thin_pages(parsed), f"{path}/thin_pages"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.extract.detail_pages import with_details
 from jobmart.extract.list_pages import (
     CARD_COLUMNS,
+    USABLE,
     blocked_pages,
     cards_of,
     first_usable_fetches,
@@ -21,7 +22,7 @@ from jobmart.operators.dedup import keep_first
 from jobmart.operators.joins import narrow_to
 from jobmart.operators.shaping import union_all
 from jobmart.plans.upsert import STORE_KEYS, from_new, from_stored, job_store
-from jobmart.schemas import ENRICHED_COLUMNS, INT, LONG, TABLES, TEXT, TIMESTAMP, job_types, schema
+from jobmart.schemas import ENRICHED_COLUMNS, INT, LONG, TEXT, TIMESTAMP, job_types, schema
 from jobmart.sources.files import no_rows, read_files, write_tables
 from jobmart.sources.stores import Store
 from jobmart.sources.versions import latest_version, new_version
@@ -61,17 +62,23 @@ def crawl(
     spark = runs.sparkSession
     stores = job_store(spark, f"{output}/stores", "csv")
     new_records = Store(
-        spark, f"{output}/new_records", RECORD_SCHEMA, STORE_KEYS, ["run_id"], ["jobcat_short"], "json"
+        spark,
+        f"{output}/new_records",
+        RECORD_SCHEMA,
+        keys=STORE_KEYS,
+        order=["run_id"],
+        partition_by=["jobcat_short"],
+        file_format="json",
     )
     progress, waiting = _saved_state(spark, f"{output}/state")
-    seeds = from_stored(no_rows(spark, TABLES["stored_jobs"]) if stored_jobs is None else stored_jobs)
+    seeds = [] if stored_jobs is None else [from_stored(stored_jobs)]
 
     runs = describe_runs(resume_runs(runs, progress)).selectExpr(
         "run_id", "jobcat_short", "started_at", "start_page", "end_page"
     )
     parsed = checkpoint(parse_list_pages(within_runs(list_pages, runs, "page_id")))
     sightings = cards_of(first_usable_fetches(parsed)).selectExpr(*SIGHTING_SCHEMA.names)
-    known = union_all([seeds, stores.read()]).select(*STORE_KEYS).distinct()
+    known = union_all([*seeds, stores.read()]).select(*STORE_KEYS).distinct()
     new_jobs = checkpoint(
         keep_first(
             union_all([sightings, waiting]), STORE_KEYS, ["started_at", "run_id", "page_no", "pos"]
@@ -82,7 +89,7 @@ def crawl(
     records = with_salary_figures(detailed.where("reason IS NULL"))
     # The stores decide what counts as new, so they are written after the JSON.
     new_records.add(records)
-    stores.add(union_all([seeds, from_new(records, "run_id")]))
+    stores.add(union_all([*seeds, from_new(records, "run_id")]))
 
     still_waiting = detailed.where("reason IS NOT NULL")
     state = {
@@ -115,20 +122,20 @@ def _with_first_usable_page(jobs: DataFrame, detail_pages: DataFrame) -> DataFra
         ["job_id"],
         ["problem IS NOT NULL", "fetch_id"],
     )
-    details = with_details(chosen.join(ids, "job_id"), absent_tools=BLANK).withColumns(
+    wanted = chosen.join(ids.hint("merge"), "job_id", "left_semi")
+    details = with_details(wanted, absent_tools=BLANK).withColumns(
         {
             "skills": skills_as_words("job_description", "other_conditions"),
             "html": F.expr("if(problem IS NULL, NULL, html)"),
         }
     )
     reason = F.expr("if(fetch_id IS NULL, 'never_fetched', problem)")
-    return jobs.join(details, "job_id", "left").withColumn("reason", reason)
+    return jobs.join(details.hint("merge"), "job_id", "left").withColumn("reason", reason)
 
 
 def _progress(runs: DataFrame, parsed: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each run's last page before its first gap, so that a page that comes late is not skipped."""
-    taken = parsed.where("problem IS NULL AND size(cards) > 0").select("run_id", "page_no")
-    taken = taken.distinct()
+    taken = parsed.where(USABLE).select("run_id", "page_no").distinct()
     expected = taken.selectExpr("run_id", "page_no + 1L AS page_no").union(
         runs.select("run_id", "start_page")
     )

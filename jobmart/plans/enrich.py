@@ -8,7 +8,6 @@ from jobmart.extract.detail_pages import failed_jobs, job_outcomes, with_details
 from jobmart.functions.skills import skills_anywhere
 from jobmart.operators.joins import lookup_join, narrow_to
 from jobmart.operators.ranking import number_rows
-from jobmart.operators.shaping import flatten_lists
 from jobmart.plans.load import load_into
 from jobmart.schemas import DETAIL_COLUMNS, ENRICHED_COLUMNS
 from jobmart.sources.files import write_files, write_table
@@ -43,9 +42,8 @@ def enrich(
         details = [name for name in DETAIL_COLUMNS if name != "skills"]
         outcomes = job_outcomes(with_details(pages), details).drop("fetches")
         skills = skills_anywhere("good.job_description", "good.other_conditions")
-        matched = checkpoint(
-            lookup_join(rows, outcomes.withColumn("skills", skills), "job_id", row_id, "left")
-        )
+        jobs = checkpoint(outcomes.withColumn("skills", skills))
+        matched = checkpoint(lookup_join(rows, jobs, "job_id", row_id, "left"))
 
         enriched = matched.where("good IS NOT NULL").selectExpr("*", "good.*")
         records = enriched.selectExpr(*ENRICHED_COLUMNS)
@@ -55,7 +53,7 @@ def enrich(
         run_together(
             spark,
             [
-                lambda: write_files(flatten_lists(records), f"{name}.csv", "csv"),
+                lambda: write_files(records, f"{name}.csv", "csv"),
                 lambda: write_files(records, f"{name}.json", "json"),
                 lambda: write_files(failed, f"{path}/quarantine"),
             ],

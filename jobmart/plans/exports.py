@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.functions.expressions import literal, named
 from jobmart.functions.salary import finite
 from jobmart.functions.text import category_code, missing_as_absent, output_name
-from jobmart.operators.dedup import keep_first
+from jobmart.operators.dedup import drop_copies, keep_first
 from jobmart.operators.shaping import flatten_lists
 from jobmart.schemas import (
     DATE,
@@ -26,7 +26,7 @@ _OUTPUT = ["jobcat_short", "run_date"]
 
 
 def _distinct_records(records: DataFrame) -> DataFrame:
-    return records.selectExpr("record_id", *RECORD_COLUMNS).dropDuplicates(["record_id"])
+    return drop_copies(records.selectExpr("record_id", *RECORD_COLUMNS), "record_id")
 
 
 def export_csv(records: DataFrame, output: str) -> DataFrame:

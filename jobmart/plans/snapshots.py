@@ -53,13 +53,14 @@ def _snapshot_name() -> Column:
 def write_snapshots(postings: DataFrame, path: str) -> None:
     """Write each run's first cards into every snapshot that covers their page, as CSV.
 
-    `postings` has the list columns, `page_no` and the columns of its described run.
+    `postings` has the list columns, `page_no` and the columns of its described run. A snapshot's
+    folder is named by the run's id and the output name, as two runs may share that name.
     """
-    folders = ["jobcat_short", "run_date", "run_id", "output_name"]
+    folders = ["jobcat_short", "run_date", "run"]
     rows = (
         postings.withColumn("flush_page", flush_page("page_no"))
         .withColumn("to_page", _snapshot_pages("flush_page"))
-        .withColumn("output_name", _snapshot_name())
+        .withColumn("run", F.concat_ws("_", "run_id", _snapshot_name()))
     )
     write_files(rows.selectExpr(*LIST_COLUMNS, *folders), path, "csv", folders)
 

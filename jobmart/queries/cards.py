@@ -45,7 +45,8 @@ _SALARIES_SQL = f"""{CARDS_SQL},
 quotes AS (
     SELECT card_id, seen_at, {strip("salary")} AS text,
            translate(replace(text, ',', ''), '０１２３４５６７８９', '0123456789') AS plain,
-           regexp_extract(plain, '^(.)薪([0-9]{{1,12}})(?:~([0-9]{{1,12}}))?元', ['p', 'a', 'b']) AS m,
+           regexp_extract(plain, '^(.)薪([0-9]{{1,12}})(?:~([0-9]{{1,12}}))?元',
+                          ['p', 'a', 'b']) AS m,
            try_cast(m['a'] AS BIGINT) AS a, try_cast(m['b'] AS BIGINT) AS b,
            if(m['p'] IN ('月', '年') OR b IS NULL, m['p'], NULL) AS period
     FROM cards),

@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.analysis import counts, estimates
-from jobmart.analysis.prepare import prepare
 from jobmart.plans.report import report
+from jobmart.queries.inputs import read_prepared
 from jobmart.queries.shared_sql import LIST_TEXTS_SQL, PREPARED_SQL, each
-from jobmart.sources.tables import read_for_parsing, read_table
+from jobmart.sources.tables import read_for_parsing
 from jobmart.workspace import scratch_folder
 
 
-def read_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All postings, cleaned for analysis. Only the columns that a query uses are read."""
-    return prepare(read_table(spark, data_dir, "postings"))
-
-
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the postings files, write every report panel, and return the panels in long form."""
     files = read_for_parsing(spark, data_dir, "posting_files")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.extract import detail_pages, list_pages
 from jobmart.extract.runs import planned_pages, resume_runs
+from jobmart.operators.dedup import drop_copies
 from jobmart.plans.archive import archive, manifest
 from jobmart.plans.collect import collect
 from jobmart.plans.crawl import crawl
@@ -15,7 +16,8 @@ from jobmart.schemas import ENRICHED_COLUMNS
 from jobmart.sources.tables import read_for_parsing, read_optional_table, read_table
 from jobmart.workspace import scratch_folder
 
-_PAGE_URL_SQL = "base_url || '?' || query_params || '&' || replace(pagination, '{page}', page_no::TEXT)"
+_PAGE_URL_SQL = """
+    base_url || '?' || query_params || '&' || replace(pagination, '{page}', page_no::TEXT)"""
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +80,13 @@ def extract_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detail page's description and other conditions, and the layout rule that found it."""
     described = detail_pages.with_description(_detail_pages(spark, data_dir))
     columns = ("fetch_id", "job_id", "rule", "job_description", "other_conditions")
-    return described.selectExpr(*columns).dropDuplicates(["fetch_id"])
+    return drop_copies(described.selectExpr(*columns), "fetch_id")
 
 
 def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detail page's categories, working conditions, language, tools and work skills."""
     pages = _detail_pages(spark, data_dir).selectExpr("fetch_id", "job_id", "html")
-    return detail_pages.with_fields(pages).drop("html").dropDuplicates(["fetch_id"])
+    return drop_copies(detail_pages.with_fields(pages).drop("html"), "fetch_id")
 
 
 def quarantine_failed_details(spark: SparkSession, data_dir: str) -> DataFrame:

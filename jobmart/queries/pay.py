@@ -7,7 +7,7 @@ from jobmart.analysis.prepare import prepare
 from jobmart.extract.list_pages import first_card_of_each_job
 from jobmart.functions.salary import with_salary_figures
 from jobmart.models.pay import estimate_pay, pay_premiums
-from jobmart.queries.market import read_prepared
+from jobmart.queries.inputs import read_prepared
 from jobmart.queries.shared_sql import PREPARED_SQL
 from jobmart.sources.tables import read_for_parsing, read_table
 
@@ -99,7 +99,8 @@ points AS (
     SELECT *, low + point * width / 199 AS x
     FROM (SELECT *, unnest(range(200)) AS point FROM spread)),
 curve AS (
-    SELECT *, (SELECT avg(exp(-pow((x - pay) / h, 2) / 2)) FROM prepared) / (h * sqrt(2 * pi())) AS y
+    SELECT *, (SELECT avg(exp(-pow((x - pay) / h, 2) / 2)) FROM prepared)
+              / (h * sqrt(2 * pi())) AS y
     FROM points)
 SELECT point::INT AS point, x AS salary, if(y < 1e-30, 0, y) AS density,
        density * n * width / 20 AS scaled

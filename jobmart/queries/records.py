@@ -6,7 +6,7 @@ from jobmart.analysis import details, reposts, tools
 from jobmart.models.categories import predict_categories
 from jobmart.models.segments import segment_jobs
 from jobmart.models.topics import find_topics
-from jobmart.queries.market import read_prepared
+from jobmart.queries.inputs import read_prepared
 from jobmart.queries.shared_sql import JOBS_SQL, PREPARED_SQL, each
 from jobmart.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from jobmart.functions.skills import (
     skills_anywhere,
     skills_as_words,
 )
-from jobmart.queries.market import read_prepared
+from jobmart.queries.inputs import read_prepared
 from jobmart.queries.shared_sql import JOBS_SQL, PREPARED_SQL, SPACE, WORD
 from jobmart.sources.tables import read_table
 
@@ -131,13 +131,15 @@ def _whole_words_sql(text: str) -> str:
     skill = _ANY_SKILL.replace(".", "[.]")
     pattern = f"(?i)({skill})(?:[^{WORD[1:]}|$)|{WORD}+"
     return f"""list_filter(regexp_extract_all(coalesce({text}, ''), '{pattern}', 1),
-        lambda s: s <> '' AND NOT (lower(s) = 'r' AND regexp_matches({text}, '{WORD}[rR]{WORD}')))"""
+        lambda s: s <> ''
+            AND NOT (lower(s) = 'r' AND regexp_matches({text}, '{WORD}[rR]{WORD}')))"""
 
 
 _WHOLE_WORDS_SQL = " || ".join(map(_whole_words_sql, _TEXTS))
 
 SKILLS_BOUNDED_SQL = f"""
-SELECT DISTINCT record_id, list_sort(list_distinct({_WHOLE_WORDS_SQL})) AS skills FROM job_records"""
+SELECT DISTINCT record_id, list_sort(list_distinct({_WHOLE_WORDS_SQL})) AS skills
+FROM job_records"""
 
 
 def description_skill_pay(spark: SparkSession, data_dir: str) -> DataFrame:

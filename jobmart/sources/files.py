@@ -7,7 +7,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from jobmart.operators.shaping import conform
+from jobmart.operators.shaping import conform, flatten_lists
 from jobmart.session import preferring
 from jobmart.workspace import run_together
 
@@ -19,6 +19,7 @@ FORMAT_OPTIONS = {
         "lineSep": "\n",
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": False,
@@ -26,6 +27,13 @@ FORMAT_OPTIONS = {
     },
 }
 
+# On a local disk Hadoop puts a checksum file beside each file. That doubles the files to create,
+# and makes an export unreadable once someone has corrected it by hand.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -35,11 +43,18 @@ def write_files(
     """Write to a path that does not exist yet, in a subfolder for each `partition_by` value.
 
     Rows are rebalanced first: a small subfolder gets one file, a large one is shared by tasks.
+    CSV cannot hold lists, so there they are joined with commas.
     """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    writer.partitionBy(*partition_by).save(path)
+    if file_format == "csv":
+        rows = flatten_lists(rows)
+    options = FORMAT_OPTIONS[file_format] | _NO_LOCAL_CHECKSUMS
+    if not partition_by:
+        rows.write.save(path, file_format, **options)
+        return
+    # Creating a file costs more than filling a small one, so even few rows go to many tasks.
+    with preferring(rows.sparkSession, _SMALLEST_TASK, "16k"):
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        writer.save(path, file_format, **options)
 
 
 def read_files(

@@ -5,10 +5,13 @@ file, and hand-edited files need both. So files are held as rows of `posting_fil
 regular expressions in the JVM, without a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.expressions import literal, literals, named
+from jobmart.operators.joins import lookup_join
 from jobmart.operators.ranking import number_rows
 from jobmart.operators.shaping import with_costly_column
 from jobmart.schemas import FIGURE_COLUMNS, LIST_COLUMNS
@@ -21,12 +24,11 @@ MISSING_TOKENS = (
 )
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_TEXT = f"if(startswith(content, {literal(_BYTE_ORDER_MARK)}), substr(content, 2), content)"
 
 # A quote is special only at the start of a field. One that stays open runs to the file's end.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!^{_BYTE_ORDER_MARK}|\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)^"({_IN_QUOTES})"?(.*)'
 _OPEN_FIELD = rf'^"{_IN_QUOTES}\z'
 _DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
@@ -36,7 +38,7 @@ def read_posting_files(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files at or under `path` as a `posting_files` table, numbered in path order."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     numbers = number_rows(files.select("path"), ["path"])
-    return files.join(numbers, "path").select(
+    return lookup_join(files, numbers, "path", ["path"]).select(
         *named(file_id="row_idx", file_name="path", content="make_valid_utf8(string(content))")
     )
 
@@ -53,17 +55,20 @@ def _unquoted(fields: str) -> str:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add `header`, the column names, which is null for a file without any line."""
-    first_line = f"nullif(regexp_extract({_TEXT}, {literal(_RECORD)}, 0), '')"
+    first_line = f"nullif(regexp_extract(content, {literal(_RECORD)}, 0), '')"
     return with_costly_column(files, "header", F.expr(_unquoted(_fields(first_line))))
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(
+    files: DataFrame, columns: Sequence[str] = LIST_COLUMNS, ignore_case: bool = False
+) -> DataFrame:
     """Every record of the files that have a `job_id` column.
 
-    Gives `file_id`, `record_no` from 0 and the list columns, matched by header name and with
+    Gives `file_id`, `record_no` from 0 and `columns`, matched by header name and with
     missing-value tokens as null. A bad record has a `reason` and its raw text in `record`.
     """
-    places = f"transform(array({literals(LIST_COLUMNS)}), name -> array_position(header, name))"
+    names = "transform(header, cell -> lower(cell))" if ignore_case else "header"
+    places = f"transform(array({literals(columns)}), name -> array_position({names}, name))"
     lines = (
         _with_header(files)
         .where("array_contains(header, 'job_id')")
@@ -72,34 +77,27 @@ def split_records(files: DataFrame) -> DataFrame:
             "file_id",
             "width",
             "places",
-            f"posexplode(regexp_extract_all({_TEXT}, {literal(_RECORD)}, 0)) AS (line_no, record)",
+            f"posexplode(regexp_extract_all(content, {literal(_RECORD)}, 0)) AS (line_no, record)",
         )
         .where("line_no > 0")
     )
     lines = with_costly_column(lines, "fields", F.expr(_fields("record")))
-    lines = with_costly_column(lines, "cells", F.expr(_unquoted("fields")))
-
-    def cell(name: str) -> str:
-        text = f"get(cells, int(places[{LIST_COLUMNS.index(name)}]) - 1)"
-        return f"if({text} IN ({literals(MISSING_TOKENS)}), NULL, {text}) AS {name}"
+    ordered = _unquoted("transform(places, place -> get(fields, int(place) - 1))")
+    cells = f"transform({ordered}, cell -> if(cell IN ({literals(MISSING_TOKENS)}), NULL, cell))"
+    lines = with_costly_column(lines, "cells", F.expr(cells))
 
-    bad_figure = " OR ".join(f"{name} NOT RLIKE {literal(_DECIMAL)}" for name in FIGURE_COLUMNS)
+    cell = {name: f"get(cells, {at})" for at, name in enumerate(columns)}
+    bad_figure = " OR ".join(f"{cell[n]} NOT RLIKE {literal(_DECIMAL)}" for n in FIGURE_COLUMNS)
     reason = f"""
         CASE WHEN element_at(fields, -1) RLIKE {literal(_OPEN_FIELD)} THEN 'open_quote'
              WHEN size(fields) <> width THEN 'field_count'
              WHEN {bad_figure} THEN 'bad_figure'
         END"""
-    typed = [f"try_cast({n} AS double) AS {n}" if n in FIGURE_COLUMNS else n for n in LIST_COLUMNS]
-    return (
-        lines.selectExpr("*", *map(cell, LIST_COLUMNS))
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(
-            "file_id",
-            "line_no - 1 AS record_no",
-            *typed,
-            "reason",
-            "if(reason IS NULL, NULL, record) AS record",
-        )
+    typed = cell | {name: f"try_cast({cell[name]} AS double)" for name in FIGURE_COLUMNS}
+    return with_costly_column(lines, "reason", F.expr(reason)).select(
+        "file_id",
+        *named(record_no="line_no - 1", **typed),
+        *named(reason="reason", record="if(reason IS NULL, NULL, record)"),
     )
 
 

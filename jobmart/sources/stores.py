@@ -41,14 +41,22 @@ class Store:
         """Store the rows of `batch` that are new. Columns that it lacks are null."""
         firsts = keep_first(conform(batch, self.schema), self.keys, self.order)
         if not complete_versions(self.spark, self.folder):
-            self._write(firsts)
+            if not batch.isEmpty():
+                self._write(firsts)
             return
         with cached(firsts):
-            stored = narrow_to(self._written_rows(), firsts.select(*self.keys))
-            self._write(self._not_yet_stored(firsts, stored))
+            # For a small batch the store's keys are scanned once and not shuffled.
+            rivals = narrow_to(self._rivals(), firsts.select(*self.keys))
+            with cached(rivals):
+                new = self._unbeaten(firsts, rivals)
+                if not new.isEmpty():
+                    self._write(new)
 
-    def _not_yet_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return rows.join(stored, list(self.keys), "left_anti")
+    def _rivals(self) -> DataFrame:
+        return self._written_rows().select(*self.keys)
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        return rows.join(rivals, list(self.keys), "left_anti")
 
     def _written_rows(self) -> DataFrame:
         rows = read_versions(self.spark, self.folder, self.schema, self.file_format).drop("version")
@@ -74,8 +82,11 @@ class EarliestStore(Store):
         single_batch = len(complete_versions(self.spark, self.folder)) < 2
         return rows if single_batch else keep_first(rows, self.keys, self.order)
 
-    def _not_yet_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        rank = struct_of(self.order)
-        rivals = stored.selectExpr(*(f"{key} AS _{key}" for key in self.keys), f"{rank} AS _rank")
-        beaten = " AND ".join([*(f"{key} = _{key}" for key in self.keys), f"_rank <= {rank}"])
-        return rows.join(rivals, F.expr(beaten), "left_anti")
+    def _rivals(self) -> DataFrame:
+        return self._written_rows().selectExpr(*self.keys, f"{struct_of(self.order)} AS rank")
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        renamed = rivals.toDF(*(f"_{name}" for name in rivals.columns))
+        same_key = " AND ".join(f"{key} = _{key}" for key in self.keys)
+        beaten = F.expr(f"{same_key} AND _rank <= {struct_of(self.order)}")
+        return rows.join(renamed, beaten, "left_anti")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from jobmart.extract.list_pages import CARD_COLUMNS, blocked_pages, cards_of, parse_list_pages
 from jobmart.functions.salary import with_salary_figures
 from jobmart.functions.text import category_code
+from jobmart.operators.shaping import spread
 from jobmart.plans.upsert import STORE_KEYS, from_new, from_stored, job_store
 from jobmart.schemas import INT, LIST_COLUMNS, LONG, TEXT, job_types, schema
 from jobmart.sources.stores import EarliestStore, Store
@@ -42,13 +43,13 @@ def ingest_pages(list_pages: DataFrame, output: str) -> StreamJob:
         partition_by=["reason"],
     )
 
-    def store_batch(parsed: DataFrame) -> None:
-        quarantine.add(blocked_pages(parsed))
+    def store_batch(pages: DataFrame) -> None:
+        quarantine.add(blocked_pages(pages))
+        parsed = parse_list_pages(spread(pages)).withColumn("jobcat_short", category_code("url"))
         cards = cards_of(parsed).selectExpr("jobcat_short", "page_id", "pos", *CARD_COLUMNS)
         stores.add(with_salary_figures(cards))
 
-    parsed = parse_list_pages(list_pages).withColumn("jobcat_short", category_code("url"))
-    return StreamJob(parsed, output, store_batch, stores.read)
+    return StreamJob(list_pages, output, store_batch, stores.read)
 
 
 def upsert_records(

@@ -33,16 +33,11 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take in new rows every `interval`, such as "5 minutes"; without one, stop when done."""
-
-        def handle(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
-                if batch.count():
-                    self.store_batch(batch)
-
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = writer.foreachBatch(lambda batch, _: self.store_batch(batch))
         with preferring(self.rows.sparkSession, _STATE_PROVIDER, _ROCKSDB):
-            return writer.foreachBatch(handle).start(checkpointLocation=f"{self.output}/progress")
+            return writer.start(checkpointLocation=f"{self.output}/progress")
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived since the saved progress, and return the current table."""
@@ -55,8 +50,9 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], output: str) -> Stre
     spark, folder = aggregate.sparkSession, f"{output}/table"
 
     def store_batch(changed: DataFrame) -> None:
-        with new_version(spark, folder) as path:
-            write_files(changed.hint("rebalance"), path)
+        with cached(changed), new_version(spark, folder) as path:
+            if changed.count():
+                write_files(changed.hint("rebalance"), path)
 
     def read() -> DataFrame:
         changes = read_versions(spark, folder, aggregate.schema)

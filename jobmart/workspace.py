@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.session import preferring
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -49,7 +51,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block. Leaves no files behind, which suits micro-batches."""
-    rows.persist()
+    with preferring(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        rows.persist()
     try:
         yield rows
     finally:
