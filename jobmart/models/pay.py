@@ -29,12 +29,13 @@ PREMIUM_PENALTY = 1.0
 
 _STATED = "if(salary_avg > 0 AND salary_avg < double('inf'), salary_avg, NULL) AS stated_salary"
 _TRAITS = ("company", "industry", "location", "experience", "education")
+_CITY_OR_COUNTY = "^[^市縣]+[市縣]"
 
 
 def _jobs_with_terms(postings: DataFrame) -> DataFrame:
     """Each job's `split`, `stated_salary`, pay by `rule`, and the `terms` that describe it."""
     traits = [f"concat('{name}=', trim({name}))" for name in (*_TRAITS, "company_size")]
-    city = "concat('city=', left(location, 3))"
+    city = f"concat('city=', regexp_extract(location, {literal(_CITY_OR_COUNTY)}, 0))"
     tags = "transform(split(coalesce(tags, ''), ', '), tag -> concat('tag=', tag))"
     terms = f"array_compact(concat(words, {tags}, array({', '.join(traits)}, {city})))"
     jobs = each_job_once(postings, "row_id", "job_title", *_TRAITS, "tags", _STATED)

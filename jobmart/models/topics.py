@@ -2,9 +2,12 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobmart.analysis.prepare import each_job_once
 from jobmart.functions.expressions import literals
@@ -12,12 +15,12 @@ from jobmart.functions.text import MISSING_CELLS, UNKNOWN
 from jobmart.models.features import commonest_terms, term_counts, text_terms, vectorized
 from jobmart.operators.shaping import spread
 from jobmart.schemas import DOUBLE, INT, TEXT, schema
-from jobmart.sources.files import no_rows
 from jobmart.workspace import checkpoint
 
 TOPICS = 10
 VOCABULARY_SIZE = 2048
 TERMS_PER_TOPIC = 10
+LIKE_WEIGHT = 0.8
 STEPS = 20
 MIN_JOBS_PER_STEP = 1000
 SEED = 1
@@ -25,6 +28,10 @@ SEED = 1
 # A term says nothing about themes if a single job has it, or more than this share of all jobs.
 MAX_TERM_SHARE = 0.25
 
+TERMS_SCHEMA = schema(topic=INT, rank=INT, term=TEXT, weight=DOUBLE)
+
+WeightedTerm = tuple[str, float]
+
 
 class Topics(NamedTuple):
     """`mixes` has a row per job, `terms` a row per topic and leading term."""
@@ -51,8 +58,7 @@ def find_topics(records: DataFrame, topics: int = TOPICS) -> Topics:
     telling = term_counts(jobs).where(f"count BETWEEN 2 AND {MAX_TERM_SHARE * job_count}")
     vocabulary = commonest_terms(telling, VOCABULARY_SIZE)
     if not vocabulary:
-        terms = no_rows(jobs.sparkSession, schema(topic=INT, rank=INT, term=TEXT, weight=DOUBLE))
-        return Topics(_mixes(jobs.selectExpr("job_id", "array(0D) AS mix"), [[]]), terms)
+        return _described(jobs.selectExpr("job_id", "array(0D) AS mix"), [[]])
 
     vectors = checkpoint(vectorized(spread(jobs), vocabulary).drop("terms"))
     model = LDA(
@@ -63,25 +69,44 @@ def find_topics(records: DataFrame, topics: int = TOPICS) -> Topics:
         optimizeDocConcentration=False,
         seed=SEED,
     ).fit(vectors)
-
-    described = model.describeTopics(TERMS_PER_TOPIC)
-    leading = [[vocabulary[i] for i in row.termIndices] for row in sorted(described.take(topics))]
-    terms = described.selectExpr("topic", "posexplode(termWeights) AS (at, weight)").selectExpr(
-        "topic", "at + 1 AS rank", f"{_nested(leading)}[topic][at] AS term", "weight"
-    )
+    leading = [_leading_terms(vocabulary, weights) for weights in model.topicsMatrix().toArray().T]
     mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    return Topics(_mixes(mixes, leading), terms)
-
+    return _described(mixes, leading)
 
-def _nested(lists: list[list[str]]) -> str:
-    arrays = ", ".join(f"array({literals(items)})" for items in lists)
-    return f"CAST(array({arrays}) AS array<array<string>>)"
 
+def _leading_terms(vocabulary: list[str], weights: np.ndarray) -> list[WeightedTerm]:
+    """A topic's heaviest terms, with overlapping character pairs of like weight joined up again.
 
-def _mixes(jobs: DataFrame, leading: list[list[str]]) -> DataFrame:
-    return jobs.selectExpr(
+    The pairs of one word occur together and so weigh alike: 欄位, 位血 and 血緣 read as 欄位血緣.
+    """
+    shares = weights / weights.sum()
+    unused = {vocabulary[at]: float(shares[at]) for at in np.argsort(-shares, kind="stable")}
+    leading = []
+    while unused and len(leading) < TERMS_PER_TOPIC:
+        word = next(iter(unused))
+        weight = unused.pop(word)
+        alike = [t for t, w in unused.items() if w > LIKE_WEIGHT * weight and not t.isascii()]
+        while pair := next((t for t in alike if t[0] == word[-1] or t[1] == word[0]), None):
+            word = word + pair[1] if pair[0] == word[-1] else pair[0] + word
+            alike.remove(pair)
+            del unused[pair]
+        leading.append((word, weight))
+    return leading
+
+
+def _described(jobs: DataFrame, leading: list[list[WeightedTerm]]) -> Topics:
+    """Both result tables, from each job's `mix` and each topic's leading terms."""
+    lists = ", ".join(f"array({literals(term for term, _ in terms)})" for terms in leading)
+    mixes = jobs.selectExpr(
         "job_id",
         "if(array_max(mix) > 0, mix, NULL) AS topic_mix",
         "int(array_position(topic_mix, array_max(topic_mix)) - 1) AS main_topic",
-        f"get({_nested(leading)}, main_topic) AS main_topic_terms",
+        f"get(CAST(array({lists}) AS array<array<string>>), main_topic) AS main_topic_terms",
     )
+    rows = [
+        {"topic": topic, "rank": rank, "term": term, "weight": weight}
+        for topic, terms in enumerate(leading)
+        for rank, (term, weight) in enumerate(terms, 1)
+    ]
+    terms = pa.Table.from_pylist(rows, to_arrow_schema(TERMS_SCHEMA))
+    return Topics(mixes, jobs.sparkSession.createDataFrame(terms))

@@ -19,8 +19,24 @@ from jobmart.schemas import FIGURE_COLUMNS, LIST_COLUMNS
 # Cells that spreadsheets and data-frame libraries write for a missing value.
 MISSING_TOKENS = (
     "",
-    *"N/A,n/a,NA,<NA>,#N/A,#N/A N/A,#NA,NULL,null,None,NaN,nan,-NaN,-nan".split(","),
-    *"1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(","),
+    "N/A",
+    "n/a",
+    "NA",
+    "<NA>",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -1,7 +1,6 @@
 """Room for intermediate results that outlives any one executor."""
 
 import atexit
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -30,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
     folder = tempfile.TemporaryDirectory(prefix="jobmart-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

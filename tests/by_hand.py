@@ -5,6 +5,7 @@ import io
 import json
 import re
 from datetime import UTC
+from functools import cache
 from html.parser import HTMLParser
 
 from jobmart.functions.skills import DESCRIPTION_SKILLS
@@ -32,6 +33,8 @@ class Element:
         return self.raw_text().strip()
 
     def fits(self, step):
+        if not step.startswith(self.name):
+            return False
         name, classes, key, operator, value = re.fullmatch(
             r"(\w+)([.\w-]*)(?:\[([\w-]+)(\*?=)(.*)\])?", step
         ).groups()
@@ -75,6 +78,7 @@ class TreeBuilder(HTMLParser):
             self.current.children.append(data)
 
 
+@cache
 def tree(html):
     builder = TreeBuilder()
     builder.feed(re.sub(r"<[/a-z][^<>]*\Z", "", html or ""))

@@ -87,15 +87,16 @@ def _same(left, right):
 
 
 def assert_same_rows(actual, expected):
-    """The same rows in any order, compared on the columns of `actual`, a DataFrame."""
-    columns = actual.columns
-    exact = [name for name, kind in actual.dtypes if kind != "double"]
+    """The same rows in any order, on the columns of `actual`, a DataFrame or an Arrow table."""
+    actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
+    columns = actual.column_names
+    exact = [field.name for field in actual.schema if field.type != pa.float64()]
 
     def ordered(rows):
         rows = [{name: _comparable(row[name]) for name in columns} for row in rows]
         return sorted(rows, key=lambda row: (repr([row[name] for name in exact]), repr(row)))
 
-    got, wanted = ordered(rows_of(actual)), ordered(expected)
+    got, wanted = ordered(actual.to_pylist()), ordered(expected)
     for left, right in zip(got, wanted):
         if not all(_same(left[name], right[name]) for name in columns):
             assert left == right

@@ -210,7 +210,7 @@ def test_models_on_a_single_job(spark):
 def test_topics_recover_planted_themes(spark):
     # Descriptions made up for the test, each drawn from one of four word lists.
     themes = [
-        "倉儲 排程 批次 spark kafka",
+        "資料倉儲 排程 批次 spark kafka",
         "網頁 介面 版型 css html",
         "稽核 弱點 通報 siem gdpr",
         "模型 特徵 推論 pytorch numpy",
@@ -218,7 +218,9 @@ def test_topics_recover_planted_themes(spark):
     rng = random.Random(10)
     texts = ["、".join(["歡迎", *rng.sample(themes[n % 4].split(), 4)]) for n in range(400)]
     jobs = numbered(spark, "job_records", [{"job_description": t} for t in [*texts, None, "未知"]])
-    mixes = {row.job_id: row for row in find_topics(jobs).mixes.collect()}
+    topics = find_topics(jobs)
+    assert "資料倉儲" in {row.term for row in topics.terms.collect()}
+    mixes = {row.job_id: row for row in topics.mixes.collect()}
     assert mixes["400x"].topic_mix is None and mixes["401x"].main_topic is None
     votes = defaultdict(Counter)
     for n in range(400):

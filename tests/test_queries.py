@@ -1,29 +1,47 @@
 """Every ready-made query against its SQL statement, and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_same_rows
 from tests.statements import QUERIES, STATEMENTS, run_sql
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The results that the selected tests need. Tiny jobs mostly wait, so several run at once."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
-    assert result.columns == expected.column_names
-    assert expected.num_rows > 0
+def test_query_equals_its_sql(results, folders, name, tables):
+    result, expected = results[name, tables].result(), run_sql(folders[tables], STATEMENTS[name])
+    assert result.column_names == expected.column_names
+    assert expected.num_rows > 0 or tables == "empty"
     assert_same_rows(result, expected.to_pylist())
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"market_report"}))
-def test_query_takes_empty_tables(spark, empty_dir, name):
-    expected = run_sql(empty_dir, STATEMENTS[name]).to_pylist() if name in STATEMENTS else []
-    assert_same_rows(QUERIES[name](spark, empty_dir), expected)
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATEMENTS, "market_report"}))
+def test_no_input_gives_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
 
 
-def test_report_of_no_files_has_only_the_fixed_panels(spark, empty_dir):
-    panels = QUERIES["market_report"](spark, empty_dir).select("panel").distinct().collect()
-    assert {row.panel for row in panels} == {
-        "null_profile",
-        "experience_counts",
-        "salary_box_by_experience",
-    }
+@pytest.mark.parametrize(("name", "tables"), [("market_report", "empty")])
+def test_report_of_no_files_has_only_the_fixed_panels(results, name, tables):
+    panels = set(results[name, tables].result()["panel"].to_pylist())
+    assert panels == {"null_profile", "experience_counts", "salary_box_by_experience"}

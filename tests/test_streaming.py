@@ -12,7 +12,7 @@ from jobmart.queries import files, streams
 from jobmart.sources.tables import read_table, stream_table
 from jobmart.streaming import ingest, monitors
 from tests import by_hand
-from tests.helpers import arrow_table, assert_same_rows, data_files, load
+from tests.helpers import arrow_table, assert_same_rows, data_files, load, settings
 from tests.statements import run_sql
 
 
@@ -69,6 +69,12 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def two_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
