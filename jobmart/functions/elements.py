@@ -96,9 +96,11 @@ def extract(html: str, layout: Layout) -> Column:
     """
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        starts = range(0, len(pages), _PAGES_AT_ONCE)
-        batches = (_Pages(pages.slice(start, _PAGES_AT_ONCE)) for start in starts)
-        return pa.concat_arrays([batch.read(batch.bounds[:-1], layout) for batch in batches])
+        copies = pages.fill_null("").dictionary_encode()
+        starts = range(0, len(copies.dictionary), _PAGES_AT_ONCE)
+        batches = (_Pages(copies.dictionary.slice(start, _PAGES_AT_ONCE)) for start in starts)
+        found = pa.concat_arrays([batch.read(batch.bounds[:-1], layout) for batch in batches])
+        return found.take(copies.indices)
 
     # The mark stops Spark from copying the call into pushed-down filters and parsing twice.
     return F.arrow_udf(read_pages, _type_of(layout)).asNondeterministic()(F.expr(html))
@@ -172,7 +174,7 @@ class _Pages:
     """
 
     def __init__(self, pages: pa.Array):
-        raw = pages.fill_null("").cast(pa.large_binary())
+        raw = pages.cast(pa.large_binary())
         split = pc.split_pattern(pc.replace_substring_regex(raw, _MARKUP, _FENCE + rb"\0"), _FENCE)
         self.bounds = split.offsets.to_numpy()
         pieces = split.flatten().dictionary_encode()
@@ -198,7 +200,7 @@ class _Pages:
         )
 
     def read(self, elements: np.ndarray, what: str | Layout) -> pa.Array:
-        """One value for each of `elements`, which are in document order."""
+        """One value for each of `elements`."""
         if what == "text":
             offsets, inside = _ranges(elements, self.ends[elements])
             parts = pa.ListArray.from_arrays(offsets, self.texts.take(self.piece[inside]))
@@ -215,18 +217,20 @@ class _Pages:
         return pa.StructArray.from_arrays(fields, list(what))
 
     def _find(self, scopes: np.ndarray, find: Find) -> pa.Array:
-        found = scopes
+        scope, found = np.arange(len(scopes)), scopes
         for tag in find.path:
             fits = [name == tag.name and tag.fits(attributes) for name, _, attributes in self.kinds]
-            candidates = self.starts[np.array(fits).take(self.start_kind)]
-            reach = np.concatenate([[0], np.maximum.accumulate(self.ends[found])])
-            found = candidates[reach[found.searchsorted(candidates)] > candidates]
-        values = self.read(found, find.read)
-        starts, stops = found.searchsorted(scopes, "right"), found.searchsorted(self.ends[scopes])
-        if not find.every:
-            return values.take(pa.array(starts, mask=starts >= stops))
-        offsets, inside = _ranges(starts, stops)
-        return pa.ListArray.from_arrays(offsets, values.take(inside))
+            fitting = self.starts[np.array(fits).take(self.start_kind)]
+            offsets, inside = _ranges(*fitting.searchsorted([found + 1, self.ends[found]]))
+            pairs = np.repeat(scope, np.diff(offsets)) * len(self.ends) + fitting[inside]
+            pairs.sort(kind="stable")
+            scope, found = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.ends))
+        offsets = scope.searchsorted(np.arange(len(scopes) + 1))
+        if find.every:
+            return pa.ListArray.from_arrays(offsets, self.read(found, find.read))
+        present = np.diff(offsets) > 0
+        firsts = self.read(found[offsets[:-1][present]], find.read)
+        return firsts.take(pa.array(present.cumsum() - 1, mask=~present))
 
     def _parents(self, elements: np.ndarray) -> np.ndarray:
         """An element's parent is the last start tag before it that lies one level higher."""

@@ -34,21 +34,28 @@ def most_similar(rows: DataFrame, limit: int) -> DataFrame:
     sets = checkpoint(
         top_per_group(rows, ["items"], ["id"], keep)
         .groupBy("items")
-        .agg(*named(set_id="xxhash64(items)", members="collect_list(id)"))
+        .agg(*named(first_id="min(id)", members="collect_list(id)"))
+        .select("*", *named(set_id="xxhash64(items)", hashes="transform(items, i -> xxhash64(i))"))
     )
-    candidates = checkpoint(_candidates(sets, keep))
-    others = sets.selectExpr("set_id AS other_id", "items AS other_items", "members")
-    shared = "size(array_intersect(items, other_items))"
+    others = sets.selectExpr("set_id AS other_id", "hashes AS other_hashes", "members")
+    shared = "size(array_intersect(hashes, other_hashes))"
     scored = (
-        lookup_join(candidates, others, "other_id", ["set_id"])
-        .join(sets.select("set_id", "items").hint("merge"), "set_id")
-        .selectExpr("*", f"{shared} / (size(items) + size(other_items) - {shared}) AS similarity")
-        .selectExpr("set_id", "items", "similarity", "explode(members) AS neighbour")
+        lookup_join(checkpoint(_candidates(sets, keep)), others, "other_id", ["set_id"])
+        .join(sets.drop("members").hint("merge"), "set_id")
+        .selectExpr("*", f"{shared} / (size(hashes) + size(other_hashes) - {shared}) AS similarity")
+        .selectExpr(
+            "set_id",
+            "first_id",
+            "if(other_id = set_id, items, NULL) AS own_items",
+            "similarity",
+            "explode(members) AS neighbour",
+        )
     )
+    best = "sort_array(collect_list(struct(rank, neighbour, similarity)))"
     shortlists = checkpoint(
-        top_per_group(scored, ["set_id", "items"], [F.desc("similarity"), "neighbour"], keep)
-        .groupBy("set_id", "items")
-        .agg(*named(best="sort_array(collect_list(struct(rank, neighbour, similarity)))"))
+        top_per_group(scored, ["set_id", "first_id"], [F.desc("similarity"), "neighbour"], keep)
+        .groupBy("set_id", "first_id")
+        .agg(*named(items="max(own_items)", best=best))
     )
     without_self = f"slice(filter(best, other -> other.neighbour <> id), 1, {limit})"
     return (
@@ -60,12 +67,7 @@ def most_similar(rows: DataFrame, limit: int) -> DataFrame:
 
 def _signatures(sets: DataFrame) -> DataFrame:
     """The subsets through which each set is found, each as the XOR of its items' hashes."""
-    hashed = sets.selectExpr(
-        "set_id",
-        "size(items) AS size",
-        "size(members) AS copies",
-        "transform(items, item -> xxhash64(item)) AS hashes",
-    )
+    hashed = sets.selectExpr("set_id", "hashes", "size(hashes) AS size", "size(members) AS copies")
     columns = ("set_id", "size", "copies")
     doubled = "(subsets, h) -> concat(subsets, transform(subsets, subset -> subset ^ h))"
     all_subsets = f"aggregate(hashes, array(0L), {doubled})"

@@ -52,7 +52,7 @@ def write_files(
         rows.write.save(path, file_format, **options)
         return
     # Creating a file costs more than filling a small one, so even few rows go to many tasks.
-    with preferring(rows.sparkSession, _SMALLEST_TASK, "16k"):
+    with preferring(rows.sparkSession, {_SMALLEST_TASK: "16k"}):
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         writer.save(path, file_format, **options)
 
@@ -70,7 +70,7 @@ def read_files(
         return no_rows(spark, schema)
     reader = spark.read.format(file_format).schema(schema).options(**FORMAT_OPTIONS[file_format])
     # Left alone, Spark starts a task to list each subfolder.
-    with preferring(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with preferring(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         return reader.load(paths, basePath=path).selectExpr(*schema.names)
 
 

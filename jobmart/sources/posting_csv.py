@@ -2,7 +2,7 @@
 
 Spark's CSV reader cannot number a file's records or follow a different column order in each
 file, and hand-edited files need both. So files are held as rows of `posting_files` and split with
-regular expressions in the JVM, without a shuffle.
+regular expressions in the JVM. Only the records of a large file are shuffled, to share the work.
 """
 
 from collections.abc import Sequence
@@ -39,6 +39,8 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+LARGE_FILE_BYTES = 2 << 20
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote is special only at the start of a field. One that stays open runs to the file's end.
@@ -75,6 +77,18 @@ def _with_header(files: DataFrame) -> DataFrame:
     return with_costly_column(files, "header", F.expr(_unquoted(_fields(first_line))))
 
 
+def _lines(files: DataFrame, places: str) -> DataFrame:
+    """Each `record` below a header with `job_id`, with the header's `width` and `places`."""
+    records = f"regexp_extract_all(content, {literal(_RECORD)}, 0)"
+    return (
+        _with_header(files)
+        .where("array_contains(header, 'job_id')")
+        .selectExpr("file_id", "content", "size(header) AS width", f"{places} AS places")
+        .selectExpr("file_id", "width", "places", f"posexplode({records}) AS (line_no, record)")
+        .where("line_no > 0")
+    )
+
+
 def split_records(
     files: DataFrame, columns: Sequence[str] = LIST_COLUMNS, ignore_case: bool = False
 ) -> DataFrame:
@@ -85,17 +99,9 @@ def split_records(
     """
     names = "transform(header, cell -> lower(cell))" if ignore_case else "header"
     places = f"transform(array({literals(columns)}), name -> array_position({names}, name))"
-    lines = (
-        _with_header(files)
-        .where("array_contains(header, 'job_id')")
-        .selectExpr("file_id", "content", "size(header) AS width", f"{places} AS places")
-        .selectExpr(
-            "file_id",
-            "width",
-            "places",
-            f"posexplode(regexp_extract_all(content, {literal(_RECORD)}, 0)) AS (line_no, record)",
-        )
-        .where("line_no > 0")
+    is_large = f"octet_length(content) > {LARGE_FILE_BYTES}"
+    lines = _lines(files.where(f"NOT {is_large}"), places).union(
+        _lines(files.where(is_large), places).repartition("file_id", "line_no")
     )
     lines = with_costly_column(lines, "fields", F.expr(_fields("record")))
     ordered = _unquoted("transform(places, place -> get(fields, int(place) - 1))")

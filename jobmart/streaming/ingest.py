@@ -10,6 +10,7 @@ from jobmart.plans.upsert import STORE_KEYS, from_new, from_stored, job_store
 from jobmart.schemas import INT, LIST_COLUMNS, LONG, TEXT, job_types, schema
 from jobmart.sources.stores import EarliestStore, Store
 from jobmart.streaming.runner import StreamJob
+from jobmart.workspace import cached
 
 CARD_STORE_SCHEMA = schema(
     jobcat_short=TEXT,
@@ -44,10 +45,11 @@ def ingest_pages(list_pages: DataFrame, output: str) -> StreamJob:
     )
 
     def store_batch(pages: DataFrame) -> None:
-        quarantine.add(blocked_pages(pages))
         parsed = parse_list_pages(spread(pages)).withColumn("jobcat_short", category_code("url"))
         cards = cards_of(parsed).selectExpr("jobcat_short", "page_id", "pos", *CARD_COLUMNS)
-        stores.add(with_salary_figures(cards))
+        with cached(parsed):
+            quarantine.add(blocked_pages(parsed))
+            stores.add(with_salary_figures(cards))
 
     return StreamJob(list_pages, output, store_batch, stores.read)
 

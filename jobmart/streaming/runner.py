@@ -12,9 +12,13 @@ from jobmart.sources.files import write_files
 from jobmart.sources.versions import new_version, read_versions
 from jobmart.workspace import cached
 
-# State without a watermark outgrows the heap, so it is kept in RocksDB.
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows the heap, so it is kept in RocksDB and saved as changes only.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, _: self.store_batch(batch))
-        with preferring(self.rows.sparkSession, _STATE_PROVIDER, _ROCKSDB):
+        with preferring(self.rows.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.output}/progress")
 
     def catch_up(self) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.session import preferring
+from jobmart.session import is_single_machine, preferring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -24,12 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        context.setCheckpointDir(configured or _single_machine_folder(context.master))
+        context.setCheckpointDir(configured or _single_machine_folder(spark))
     return context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
     folder = tempfile.TemporaryDirectory(prefix="jobmart-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
@@ -50,7 +50,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block. Leaves no files behind, which suits micro-batches."""
-    with preferring(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+    with preferring(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
         rows.persist()
     try:
         yield rows

@@ -1,10 +1,12 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tests.helpers import settings
+from jobmart.operators import joins
+from tests.helpers import assert_same_rows, rows_of, settings
 from tests.statements import QUERIES
 
 
@@ -51,3 +53,21 @@ def test_hot_keys_are_cut_down_before_the_shuffle(spark, sample_dir, name):
 def test_titles_are_cleaned_once_and_matched_without_a_join(spark, sample_dir, name):
     plan = QUERIES[name](spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_flushes",
+        "enrich_postings",
+        "tool_cooccurrence",
+        "repost_groups",
+        "similar_jobs_by_tools",
+        "employer_name_resolution",
+    ],
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
+    expected = rows_of(QUERIES[name](spark, awkward_dir))
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    monkeypatch.setattr(joins, "salted_join", partial(joins.salted_join, rows_per_task=3))
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
