@@ -10,7 +10,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart import queries
-from jobmart.plans import archive, collect, crawl, enrich, exports, load, report, snapshots, upsert
+from jobmart.plans import (
+    archive,
+    collect,
+    crawl,
+    enrich,
+    exports,
+    history,
+    load,
+    report,
+    snapshots,
+    upsert,
+)
 from jobmart.session import build_session
 from jobmart.sources.files import FORMAT_OPTIONS, write_files
 from jobmart.sources.posting_csv import read_posting_files
@@ -28,7 +39,7 @@ BATCH_JOBS = {
     "snapshots": snapshots.snapshot_cards,
     "quarantine": enrich.quarantine_details,
     "upsert": upsert.upsert,
-    "history": report.record_history,
+    "history": history.record_history,
     "export-csv": exports.export_csv,
     "export-json": exports.export_json,
     "export-categories": exports.export_by_category,

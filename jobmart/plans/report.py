@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.analysis import counts, history, pay, title_skills
+from jobmart.analysis import counts, pay, title_skills
 from jobmart.analysis.prepare import prepare
 from jobmart.functions.expressions import literal
 from jobmart.operators.shaping import union_all
@@ -77,9 +77,3 @@ def _long_form(name: str, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         f"concat_ws('|', {item}) AS item",
         f"stack({len(measures)}, {', '.join(measures)}) AS (measure, value)",
     )
-
-
-def record_history(postings: DataFrame, output: str) -> DataFrame:
-    """Write each job's title and salary versions as the new version of `output`; return them."""
-    with new_version(postings.sparkSession, output) as path:
-        return write_table(history.change_history(prepare(postings)), path)

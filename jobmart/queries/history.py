@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.analysis import employers, estimates, history
-from jobmart.plans.report import record_history
+from jobmart.plans.history import record_history
 from jobmart.queries.inputs import read_prepared
 from jobmart.queries.shared_sql import PREPARED_SQL, present
 from jobmart.sources.tables import read_table
