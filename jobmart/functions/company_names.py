@@ -31,11 +31,16 @@ _CHINESE_FORM = "|".join(CHINESE_LEGAL_FORMS)
 _ENGLISH_FORM = f"(?<![a-z0-9])(?:{'|'.join(ENGLISH_LEGAL_FORMS)})(?![a-z0-9])"
 _LEGAL_FORM = f"(?:{_CHINESE_FORM}| ?{_ENGLISH_FORM}){{1,3}}$"
 _TRADE = f"(?: ?(?:{'|'.join(TRADE_WORDS)})){{1,3}}"
-_BRANCH_START = f"(?:(?<=.)[_(-]|(?<={_CHINESE_FORM}|{_ENGLISH_FORM})(?!{_CHINESE_FORM}))"
-_BRANCH = rf"{_BRANCH_START}(?!.*{_ENGLISH_FORM})[^_(-]*(?:{'|'.join(BRANCH_WORDS)})[) ]*$"
 _PUNCTUATION = r"[^\p{L}\p{N}+#]+"
 _SPACE_OUTSIDE_ENGLISH = "(?<![a-z0-9]) | (?![a-z0-9])"
 
+# A branch suffix starts after a separator or a legal form, and holds no legal form of its own
+# (the 公司 that ends 分公司 aside). A hyphen inside an English word is no separator.
+_SEPARATOR = "(?<=.)(?:[_(]|(?<![a-z])-|-(?![a-z]))"
+_AFTER_FORM = f"(?<={_CHINESE_FORM}|{_ENGLISH_FORM})"
+_NO_FORM_AHEAD = f"(?!.*(?<!分)(?:{_CHINESE_FORM}|{_ENGLISH_FORM}))"
+_BRANCH = f"(?:{_SEPARATOR}|{_AFTER_FORM}){_NO_FORM_AHEAD}[^_(]*(?:{'|'.join(BRANCH_WORDS)})[) ]*$"
+
 
 def _replaced(text: str, pattern: str, replacement: str = "") -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"

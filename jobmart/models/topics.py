@@ -13,6 +13,7 @@ from jobmart.analysis.prepare import each_job_once
 from jobmart.functions.expressions import literals
 from jobmart.functions.text import MISSING_CELLS, UNKNOWN
 from jobmart.models.features import commonest_terms, term_counts, text_terms, vectorized
+from jobmart.operators.dedup import drop_copies
 from jobmart.operators.shaping import spread
 from jobmart.schemas import DOUBLE, INT, TEXT, schema
 from jobmart.workspace import checkpoint
@@ -22,10 +23,10 @@ VOCABULARY_SIZE = 2048
 TERMS_PER_TOPIC = 10
 LIKE_WEIGHT = 0.8
 STEPS = 20
-MIN_JOBS_PER_STEP = 1000
+MIN_BATCH = 1000
 SEED = 1
 
-# A term says nothing about themes if a single job has it, or more than this share of all jobs.
+# A term says nothing about themes if one description has it, or more than this share of them.
 MAX_TERM_SHARE = 0.25
 
 TERMS_SCHEMA = schema(topic=INT, rank=INT, term=TEXT, weight=DOUBLE)
@@ -45,33 +46,34 @@ def find_topics(records: DataFrame, topics: int = TOPICS) -> Topics:
 
     A job's `topic_mix` adds up to 1, `main_topic` is its largest share and `main_topic_terms`
     describes that topic. All three are null for a job whose description has no known term.
-    Learning is online: each step takes a random batch, and together they amount to at least one
-    pass over the jobs.
+    A reposted description counts once, so that a flood of copies is not taken for a theme.
+    Learning is online, in random batches that together amount to at least one pass.
     """
     text = f"if(job_description IN ({literals([*MISSING_CELLS, UNKNOWN])}), '', job_description)"
     jobs = checkpoint(
         each_job_once(records, "record_id", "job_description")
         .withColumn("terms", text_terms(text))
-        .drop("job_description")
+        .selectExpr("job_id", "terms", "xxhash64(job_description) AS advert")
     )
-    job_count = jobs.count()
-    telling = term_counts(jobs).where(f"count BETWEEN 2 AND {MAX_TERM_SHARE * job_count}")
+    adverts = checkpoint(drop_copies(jobs, "advert"))
+    size = adverts.count()
+    telling = term_counts(adverts).where(f"count BETWEEN 2 AND {MAX_TERM_SHARE * size}")
     vocabulary = commonest_terms(telling, VOCABULARY_SIZE)
     if not vocabulary:
         return _described(jobs.selectExpr("job_id", "array(0D) AS mix"), [[]])
 
-    vectors = checkpoint(vectorized(spread(jobs), vocabulary).drop("terms"))
+    vectors = checkpoint(vectorized(spread(adverts), vocabulary).select("features"))
     model = LDA(
         k=topics,
         maxIter=STEPS,
-        subsamplingRate=min(1.0, max(1 / STEPS, MIN_JOBS_PER_STEP / job_count)),
+        subsamplingRate=min(1.0, max(1 / STEPS, MIN_BATCH / size)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=SEED,
     ).fit(vectors)
     leading = [_leading_terms(vocabulary, weights) for weights in model.topicsMatrix().toArray().T]
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    return _described(mixes, leading)
+    mixes = model.transform(vectorized(spread(jobs), vocabulary))
+    return _described(mixes.withColumn("mix", vector_to_array("topicDistribution")), leading)
 
 
 def _leading_terms(vocabulary: list[str], weights: np.ndarray) -> list[WeightedTerm]:

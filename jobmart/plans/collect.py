@@ -14,6 +14,7 @@ from jobmart.extract.runs import describe_runs, within_runs
 from jobmart.functions.salary import with_salary_figures
 from jobmart.functions.text import output_name
 from jobmart.operators.dedup import keep_first
+from jobmart.operators.joins import narrow_to
 from jobmart.plans.snapshots import write_snapshots
 from jobmart.schemas import LIST_COLUMNS
 from jobmart.sources.files import write_files
@@ -37,7 +38,9 @@ def collect(runs: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
     runs = describe_runs(runs).selectExpr(
         "run_id", "jobcat_short", "run_date", "start_page", "end_page", "output_csv"
     )
-    parsed = checkpoint(parse_list_pages(within_runs(list_pages, runs, "page_id")))
+    # Nearly every page of a run is wanted, so pages are parsed where they lie and joined after.
+    pages = narrow_to(list_pages, runs.select("run_id"))
+    parsed = within_runs(checkpoint(parse_list_pages(pages)), runs, "page_id")
     cards = cards_of(first_usable_fetches(parsed)).drop("page_id", "attempt", "fetched_at", "url")
     first_cards = keep_first(cards, ["run_id", "job_id"], ["page_no", "pos"])
     postings = checkpoint(with_salary_figures(first_cards))

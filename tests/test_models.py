@@ -207,6 +207,12 @@ def test_models_on_a_single_job(spark):
     assert estimate_pay(unpaid).collect() == [("0x", "fill", None, 60000.0)]
 
 
+def test_learned_pay_when_jobs_differ_only_in_pay(spark):
+    rows = [{"job_title": "工程師", "salary_avg": figure} for figure in (40000.0, 90000.0, None)]
+    found = estimate_pay(numbered(spark, "postings", rows)).collect()
+    assert [row.predicted_salary for row in found] == [60000.0] * 3
+
+
 def test_topics_recover_planted_themes(spark):
     # Descriptions made up for the test, each drawn from one of four word lists.
     themes = [
@@ -217,11 +223,13 @@ def test_topics_recover_planted_themes(spark):
     ]
     rng = random.Random(10)
     texts = ["、".join(["歡迎", *rng.sample(themes[n % 4].split(), 4)]) for n in range(400)]
-    jobs = numbered(spark, "job_records", [{"job_description": t} for t in [*texts, None, "未知"]])
+    texts += [None, "未知", *[texts[0]] * 300]
+    jobs = numbered(spark, "job_records", [{"job_description": text} for text in texts])
     topics = find_topics(jobs)
     assert "資料倉儲" in {row.term for row in topics.terms.collect()}
     mixes = {row.job_id: row for row in topics.mixes.collect()}
     assert mixes["400x"].topic_mix is None and mixes["401x"].main_topic is None
+    assert mixes["701x"].main_topic == mixes["0x"].main_topic
     votes = defaultdict(Counter)
     for n in range(400):
         assert sum(mixes[f"{n}x"].topic_mix) == pytest.approx(1)
@@ -244,6 +252,9 @@ def test_employer_names(spark):
         ],
         "白石 & Co. 有限公司": ["白石", "白石\u3000 & Co. 有限公司", "白石 & Co. 有限公司(北市分公司)"],
         "臺山工作室": ["台山工作室"],
+        "A-One科技有限公司": ["A-One科技有限公司北市分公司"],
+        "A-Two科技有限公司": ["A-Two科技有限公司-北市分公司"],
+        "晨星(亞洲)有限公司": ["晨星(亞洲)有限公司北市辦事處"],
         "赤松電子有限公司": [],
         "赤松國際有限公司": [],
         "赤松": [],
