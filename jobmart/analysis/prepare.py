@@ -1,9 +1,12 @@
 """The cleaned tables that reports and models start from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.categories import (
+    ASSUMED_PAY,
     LISTED_TAG,
     REMOTE_TAG,
     assumed_pay,
@@ -21,11 +24,11 @@ from jobmart.schemas import LIST_TEXT_COLUMNS
 REPORT_LENGTH = 10
 
 
-def prepare(postings: DataFrame) -> DataFrame:
+def prepare(postings: DataFrame, assumed: Mapping[str, float] = ASSUMED_PAY) -> DataFrame:
     """Clean the list columns for analysis. No row is dropped.
 
-    Missing cells and unknown experience levels become null. `salary_avg` is filled in by
-    experience where no finite figure is stated, so every pay statistic includes assumed pay;
+    Missing cells and unknown experience levels become null. Where no finite figure is stated,
+    `salary_avg` is the level's `assumed` pay, so every pay statistic includes assumed pay;
     `stated_salary` and `imputed` tell the two apart. Also adds `level_rank`, `is_remote`,
     `is_listed` and `company_size`.
     """
@@ -38,7 +41,7 @@ def prepare(postings: DataFrame) -> DataFrame:
             "salary_max": F.expr("nanvl(salary_max, NULL)"),
             "stated_salary": finite("salary_avg"),
             "imputed": finite("salary_avg").isNull(),
-            "salary_avg": F.coalesce(finite("salary_avg"), assumed_pay("experience")),
+            "salary_avg": F.coalesce(finite("salary_avg"), assumed_pay("experience", assumed)),
             "is_remote": has_tag("tags", REMOTE_TAG),
             "is_listed": has_tag("tags", LISTED_TAG),
             "company_size": company_size("company"),

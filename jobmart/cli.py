@@ -90,6 +90,8 @@ def _add_job_options(command: argparse.ArgumentParser, parameters: list[str]) ->
         command.add_argument("--csv", help="postings CSV files to read instead of posting_files")
     if "stored_jobs" in parameters:
         command.add_argument("--stored-csv", help="store CSV files to read instead of stored_jobs")
+    if "byte_order_mark" in parameters:
+        command.add_argument("--byte-order-mark", action="store_true", help="for opening in Excel")
     if "run_date" in parameters:
         today = datetime.now(UTC).date()
         command.add_argument("--run-date", type=date.fromisoformat, default=today)

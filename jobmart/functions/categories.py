@@ -1,5 +1,7 @@
 """Experience levels, tag flags and company classes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ ASSUMED_PAY = {
     "8年以上": 65000,
     "10年以上": 65000,
 }
-ASSUMED_PAY_WITHOUT_LEVEL = 50000
 LEVELS = tuple(ASSUMED_PAY)
 
 # The tags for remote work and for a company listed on a stock exchange.
@@ -42,10 +43,11 @@ def level_rank(experience: str) -> Column:
     return F.expr(f"int(nullif(array_position(array({literals(LEVELS)}), {experience}), 0))")
 
 
-def assumed_pay(experience: str) -> Column:
-    """The monthly pay that the fixed rule gives for this experience."""
-    branches = " ".join(f"WHEN {literal(level)} THEN {pay}" for level, pay in ASSUMED_PAY.items())
-    return F.expr(f"double(CASE {experience} {branches} ELSE {ASSUMED_PAY_WITHOUT_LEVEL} END)")
+def assumed_pay(experience: str, by_level: Mapping[str, float] = ASSUMED_PAY) -> Column:
+    """The monthly pay assumed for this experience. An unknown one counts as the lowest level."""
+    pay = {**ASSUMED_PAY, **by_level}
+    branches = " ".join(f"WHEN {literal(level)} THEN {literal(pay[level])}" for level in pay)
+    return F.expr(f"double(CASE {experience} {branches} ELSE {literal(pay[LEVELS[0]])} END)")
 
 
 def has_tag(tags: str, tag: str) -> Column:

@@ -16,7 +16,7 @@ from jobmart.schemas import (
     job_types,
     schema,
 )
-from jobmart.sources.files import read_files, write_files, write_table
+from jobmart.sources.files import for_spreadsheets, read_files, write_files, write_table
 from jobmart.sources.versions import new_version, read_versions
 
 BASE_NAME = "job_data"
@@ -29,10 +29,12 @@ def _distinct_records(records: DataFrame) -> DataFrame:
     return drop_copies(records.selectExpr("record_id", *RECORD_COLUMNS), "record_id")
 
 
-def export_csv(records: DataFrame, output: str) -> DataFrame:
+def export_csv(records: DataFrame, output: str, byte_order_mark: bool = False) -> DataFrame:
     """Write each distinct record as CSV with its lists joined, and return the files' rows."""
+    rows = flatten_lists(_distinct_records(records))
     with new_version(records.sparkSession, output) as path:
-        return write_table(flatten_lists(_distinct_records(records)), path, "csv")
+        write_files(for_spreadsheets(rows) if byte_order_mark else rows, path, "csv")
+    return read_files(records.sparkSession, path, rows.schema, "csv")
 
 
 def export_json(records: DataFrame, output: str) -> DataFrame:
@@ -47,7 +49,9 @@ def export_json(records: DataFrame, output: str) -> DataFrame:
     return written.selectExpr("record_id", f"{fields} AS field_count", *RECORD_COLUMNS)
 
 
-def export_by_category(postings: DataFrame, output: str, base_name: str = BASE_NAME) -> DataFrame:
+def export_by_category(
+    postings: DataFrame, output: str, base_name: str = BASE_NAME, byte_order_mark: bool = False
+) -> DataFrame:
     """Write a CSV output per category and run date, each job once, and return their manifest.
 
     The new version of `output` holds only the categories and dates in `postings`; all others stay
@@ -58,8 +62,9 @@ def export_by_category(postings: DataFrame, output: str, base_name: str = BASE_N
         {"jobcat_short": category_code("source_url"), "job_key": missing_as_absent("job_id")}
     )
     firsts = keep_first(rows, ["job_key", *_OUTPUT], ["row_id"])
+    firsts = firsts.selectExpr(*CATEGORY_EXPORT_SCHEMA.names)
     with new_version(spark, output) as path:
-        write_files(firsts.selectExpr(*CATEGORY_EXPORT_SCHEMA.names), path, "csv", _OUTPUT)
+        write_files(for_spreadsheets(firsts) if byte_order_mark else firsts, path, "csv", _OUTPUT)
     written = read_files(spark, path, CATEGORY_EXPORT_SCHEMA, "csv")
     return (
         written.groupBy(*_OUTPUT)

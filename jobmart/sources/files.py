@@ -57,6 +57,12 @@ def write_files(
         writer.save(path, file_format, **options)
 
 
+def for_spreadsheets(rows: DataFrame) -> DataFrame:
+    """Make each CSV file of `rows` open with a byte order mark, which Excel needs to see UTF-8."""
+    first = rows.columns[0]
+    return rows.withColumnRenamed(first, f"\N{BYTE ORDER MARK}{first}")
+
+
 def read_files(
     spark: SparkSession,
     path: str,

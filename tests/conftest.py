@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Any plan that amounts to a cross join fails.
+            "spark.sql.crossJoin.enabled": "false",
             # Half an hour off UTC, to expose any day or hour taken from the session's zone.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },

@@ -52,6 +52,25 @@ def test_json_keeps_lists_and_chinese_and_omits_nulls(spark, tmp_path):
     assert any("工程師".encode() in content for content in data_files(tmp_path).values())
 
 
+def test_csv_for_spreadsheets_opens_with_a_byte_order_mark(spark, tmp_path):
+    jobs = exports.export_csv(records(spark, (1, "1", "a", "工程師")), f"{tmp_path}/jobs", True)
+    assert jobs.select("record_id", "job_title").collect() == [(1, "工程師")]
+    postings = table(spark, "postings", [{"row_id": 1, "run_date": date(2026, 1, 1)}])
+    manifest = exports.export_by_category(postings, f"{tmp_path}/postings", byte_order_mark=True)
+    assert manifest.first().rows_written == 1
+    openings = sorted(content.split(b",")[0] for content in data_files(tmp_path).values())
+    assert openings == ["job_title".encode("utf-8-sig"), "record_id".encode("utf-8-sig")]
+
+
+def test_a_store_is_compacted_by_adding_it_to_a_new_one(spark, tmp_path):
+    for n, job in enumerate("aba"):
+        old = upsert(records(spark, (n, "1", job, str(n))), f"{tmp_path}/old")
+    new = job_store(spark, f"{tmp_path}/new")
+    new.add(old)
+    assert titles(new.read()) == [("1", "a", "0"), ("1", "b", "1")]
+    assert len(data_files(tmp_path / "new")) == 1
+
+
 def test_a_stored_row_always_wins(spark, tmp_path):
     stored = table(spark, "stored_jobs", [{"stored_id": 9, "jobcat_short": "077", "job_id": "a"}])
     upsert(records(spark, (5, "077", "a", "new"), (6, "077", "b", "first")), str(tmp_path), stored)

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobmart.analysis.prepare import prepare
 from jobmart.extract.runs import marked_page
 from jobmart.functions import categories, text
 from jobmart.functions.dates import utc_date, utc_hour
@@ -19,7 +20,7 @@ from jobmart.functions.skills import (
     tool_set,
 )
 from tests import by_hand
-from tests.helpers import column_of, rows_of
+from tests.helpers import column_of, rows_of, table
 
 generated = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -132,6 +133,12 @@ def test_examples(spark, function):
     assert dict(zip(examples, column_of(spark, examples, function))) == examples
 
 
+def test_assumed_pay_can_be_replaced_level_by_level(spark):
+    rows = [{"experience": level} for level in ("1年以上", "2年以上", None)]
+    prepared = prepare(table(spark, "postings", rows), {"經歷不拘": 41000, "1年以上": 45000.5})
+    assert [row.salary_avg for row in prepared.collect()] == [45000.5, 57000, 41000]
+
+
 def test_lists(spark):
     lists = [None, [], [None], ["SQL", None, " sql\u3000", "", "--", " Git "]]
 

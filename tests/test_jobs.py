@@ -7,6 +7,8 @@ from urllib.parse import unquote
 
 import pytest
 
+from jobmart.analysis.pay import industry_salary
+from jobmart.analysis.prepare import prepare
 from jobmart.plans import crawl as crawl_job
 from jobmart.plans.archive import archive
 from jobmart.plans.collect import collect
@@ -63,6 +65,7 @@ def test_list_job(spark, data_dir, tmp_path):
         run_id = int(folder.name.removeprefix("run=").split("_")[0])
         written.update((run_id, row["job_id"]) for row in csv_rows(folder))
     assert written == dict.fromkeys(firsts, 1)
+    assert result.transform(prepare).transform(industry_salary).count() > 0
 
 
 def test_list_job_outputs(spark, one_run, tmp_path):

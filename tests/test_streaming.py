@@ -87,6 +87,22 @@ def test_whole_tables_in_one_go(spark, sample_dir, query, expected):
     assert_same_rows(query(spark, sample_dir), expected(sample_dir))
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    rows, folder = load(awkward_dir, "postings"), tmp_path / "postings.parquet"
+    folder.mkdir()
+    arriving = stream_table(spark, str(tmp_path), "postings")
+    job = monitors.track_industry_pay(arriving, f"{tmp_path}/output")
+    query = job.start("100 milliseconds")
+    try:
+        for half in (0, 1):
+            pq.write_table(arrow_table("postings", rows[half::2]), tmp_path / "incoming")
+            (tmp_path / "incoming").rename(folder / f"{half}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), from_sql(streams.STREAM_INDUSTRY_PAY_SQL)(awkward_dir))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_a_crash_and_restarts(spark, awkward_dir, tmp_path, name):
     build, inputs, expected = JOBS[name]
