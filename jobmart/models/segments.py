@@ -38,10 +38,9 @@ def _cluster(sets: DataFrame, segments: int) -> DataFrame:
         return top(sets, ["tools"], segments).selectExpr("tools", "weight", "rank - 1 AS segment")
     hashing = HashingTF(inputCol="tools", outputCol="features", numFeatures=HASHED_TOOLS)
     vectors = hashing.transform(sets)
-    kmeans = partial(
-        KMeans, k=segments, weightCol="weight", predictionCol="segment", maxIter=ITERATIONS
-    )
-    fits = [partial(kmeans(seed=seed).fit, vectors) for seed in SEEDS]
+    # The default start favours far-off points, and would spend segments on single long tool lists.
+    kmeans = partial(KMeans, k=segments, initMode="random", maxIter=ITERATIONS, weightCol="weight")
+    fits = [partial(kmeans(seed=seed, predictionCol="segment").fit, vectors) for seed in SEEDS]
     models = sorted(run_together(sets.sparkSession, fits), key=lambda m: m.summary.trainingCost)
     model = next((m for m in models if all(m.summary.clusterSizes)), models[0])
     return model.transform(vectors).drop("features")
