@@ -13,7 +13,7 @@ def literal(value: Constant) -> str:
     if isinstance(value, str):
         escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
         return f"'{escaped}'"
-    return f"{value!r}D" if isinstance(value, float) else str(value)
+    return f"double('{value!r}')" if isinstance(value, float) else str(value)
 
 
 def literals(values: Iterable[Constant]) -> str:

@@ -1,7 +1,6 @@
 """The list job: each run's stored search pages to its postings file."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobmart.extract.list_pages import (
     blocked_pages,
@@ -17,7 +16,7 @@ from jobmart.operators.dedup import keep_first
 from jobmart.operators.joins import narrow_to
 from jobmart.plans.snapshots import write_snapshots
 from jobmart.schemas import LIST_COLUMNS
-from jobmart.sources.files import write_files
+from jobmart.sources.files import folder_name, write_files
 from jobmart.sources.versions import new_version
 from jobmart.workspace import checkpoint, run_together
 
@@ -45,8 +44,11 @@ def collect(runs: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
     first_cards = keep_first(cards, ["run_id", "job_id"], ["page_no", "pos"])
     postings = checkpoint(with_salary_figures(first_cards))
 
-    files = postings.withColumn("run", F.concat_ws("_", "run_id", output_name("output_csv")))
-    files = files.selectExpr(*LIST_COLUMNS, "run")
+    files = (
+        postings.withColumn("output_name", output_name("output_csv"))
+        .withColumn("run", folder_name(spark, "run_id", "output_name"))
+        .selectExpr(*LIST_COLUMNS, "run")
+    )
     with new_version(spark, output) as path:
         run_together(
             spark,

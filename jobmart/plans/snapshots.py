@@ -16,7 +16,7 @@ from jobmart.functions.salary import with_salary_figures
 from jobmart.functions.text import output_name
 from jobmart.operators.dedup import keep_first
 from jobmart.schemas import LIST_COLUMNS
-from jobmart.sources.files import write_files
+from jobmart.sources.files import folder_name, write_files
 from jobmart.sources.versions import new_version
 
 
@@ -60,7 +60,8 @@ def write_snapshots(postings: DataFrame, path: str) -> None:
     rows = (
         postings.withColumn("flush_page", flush_page("page_no"))
         .withColumn("to_page", _snapshot_pages("flush_page"))
-        .withColumn("run", F.concat_ws("_", "run_id", _snapshot_name()))
+        .withColumn("output_name", _snapshot_name())
+        .withColumn("run", folder_name(postings.sparkSession, "run_id", "output_name"))
     )
     write_files(rows.selectExpr(*LIST_COLUMNS, *folders), path, "csv", folders)
 

@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmart.operators.shaping import conform, flatten_lists
@@ -57,6 +58,18 @@ def write_files(
         writer.save(path, file_format, **options)
 
 
+def folder_name(spark: SparkSession, key: str, label: str) -> Column:
+    """`KEY_LABEL` as a folder name. The key keeps it unique if the label has to be changed.
+
+    A label too long for a file system keeps its end. A JVM started in a locale other than UTF-8
+    cannot create local files with Chinese names, so there the label is reduced to ASCII.
+    """
+    if spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        label = f"regexp_replace({label}, '[^ -~]', '_')"
+    fitting = f"if(octet_length({label}) > 200, right({label}, 64), {label})"
+    return F.expr(f"concat({key}, '_', {fitting})")
+
+
 def for_spreadsheets(rows: DataFrame) -> DataFrame:
     """Make each CSV file of `rows` open with a byte order mark, which Excel needs to see UTF-8."""
     first = rows.columns[0]

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmart.analysis.pay import industry_salary
 from jobmart.analysis.prepare import prepare
@@ -87,6 +88,13 @@ def test_list_job_outputs(spark, one_run, tmp_path):
     assert sorted(thin.collect()) == [(0, "empty", False), (1, "low", True), (2, "low", True)]
 
 
+def test_an_output_name_cannot_break_or_leave_the_output_folder(spark, one_run, tmp_path):
+    run = one_run.withColumn("output_csv", F.lit("職缺" * 200 + "/../../x"))
+    collect(run, fetches(spark, "list_pages", {1: page(card("a"))}), str(tmp_path))
+    (folder,) = (tmp_path / "version=1/postings").glob("run=1_*x_jobcat_077_20251230.csv")
+    assert len(csv_rows(folder)) == 1
+
+
 def test_snapshot_files_match_their_manifest(spark, awkward_dir, tmp_path):
     manifest = snapshot_cards(*tables(spark, awkward_dir, "job_cards", "crawl_runs"), str(tmp_path))
     written = {unquote(folder.name): len(csv_rows(folder)) for folder in tmp_path.rglob("run=*")}
