@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -58,7 +59,8 @@ def find_topics(records: DataFrame, topics: int = TOPICS) -> Topics:
     adverts = checkpoint(drop_copies(jobs, "advert"))
     size = adverts.count()
     telling = term_counts(adverts).where(f"count BETWEEN 2 AND {MAX_TERM_SHARE * size}")
-    vocabulary = commonest_terms(telling, VOCABULARY_SIZE)
+    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
+    vocabulary = commonest_terms(telling.where(f"term NOT IN ({stop_words})"), VOCABULARY_SIZE)
     if not vocabulary:
         return _described(jobs.selectExpr("job_id", "array(0D) AS mix"), [[]])
 

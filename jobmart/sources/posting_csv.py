@@ -77,12 +77,14 @@ def _with_header(files: DataFrame) -> DataFrame:
     return with_costly_column(files, "header", F.expr(_unquoted(_fields(first_line))))
 
 
-def _lines(files: DataFrame, places: str) -> DataFrame:
-    """Each `record` below a header with `job_id`, with the header's `width` and `places`."""
+def _lines(files: DataFrame, columns: Sequence[str], ignore_case: bool) -> DataFrame:
+    """Each `record` below a header with `job_id`, its `width` and the `places` of `columns`."""
+    names = "transform(header, cell -> lower(cell))" if ignore_case else "header"
+    places = f"transform(array({literals(columns)}), name -> array_position({names}, name))"
     records = f"regexp_extract_all(content, {literal(_RECORD)}, 0)"
     return (
         _with_header(files)
-        .where("array_contains(header, 'job_id')")
+        .where(f"array_contains({names}, 'job_id')")
         .selectExpr("file_id", "content", "size(header) AS width", f"{places} AS places")
         .selectExpr("file_id", "width", "places", f"posexplode({records}) AS (line_no, record)")
         .where("line_no > 0")
@@ -97,12 +99,10 @@ def split_records(
     Gives `file_id`, `record_no` from 0 and `columns`, matched by header name and with
     missing-value tokens as null. A bad record has a `reason` and its raw text in `record`.
     """
-    names = "transform(header, cell -> lower(cell))" if ignore_case else "header"
-    places = f"transform(array({literals(columns)}), name -> array_position({names}, name))"
     is_large = f"octet_length(content) > {LARGE_FILE_BYTES}"
-    lines = _lines(files.where(f"NOT {is_large}"), places).union(
-        _lines(files.where(is_large), places).repartition("file_id", "line_no")
-    )
+    small = _lines(files.where(f"NOT {is_large}"), columns, ignore_case)
+    large = _lines(files.where(is_large), columns, ignore_case)
+    lines = small.union(large.repartition("file_id", "line_no"))
     lines = with_costly_column(lines, "fields", F.expr(_fields("record")))
     ordered = _unquoted("transform(places, place -> get(fields, int(place) - 1))")
     cells = f"transform({ordered}, cell -> if(cell IN ({literals(MISSING_TOKENS)}), NULL, cell))"

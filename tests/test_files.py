@@ -142,7 +142,7 @@ def test_postings_files_on_disk(spark, tmp_path):
 
 
 def test_store_files_on_disk(spark, tmp_path):
-    (tmp_path / "job_data_jobcat_077.csv").write_text('job_id,skills,BT_EXP\na,"R,SQL",no\na,,\n')
+    (tmp_path / "job_data_jobcat_077.csv").write_text('Job_ID,skills,BT_EXP\na,"R,SQL",no\na,,\n')
     (tmp_path / "other.csv").write_text("job_id\nignored\n")
     stores = upsert(records(spark), f"{tmp_path}/out", read_store_files(spark, str(tmp_path)))
     kept = stores.select("jobcat_short", "job_id", "skills", "bt_exp").collect()
