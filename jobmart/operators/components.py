@@ -1,78 +1,47 @@
-"""Connected components by repeated contraction."""
+"""Connected components by alternating large-star and small-star joins."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jobmart.functions.expressions import named
-from jobmart.operators.joins import lookup_join
+from jobmart.operators.joins import salted_join
 from jobmart.workspace import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` that has a neighbour with a `component`, given two text columns of edges.
+    """Label each `node` that has a neighbour with the smallest node it reaches, as `component`.
 
-    In each pass, tasks merge the batches of edges they hold into stars. A node that lies in
-    several stars links their centres, and these links are the next pass's graph. Centres are
-    chosen by a fresh hash each time, so the graph shrinks geometrically whatever its shape and a
-    chain of n nodes takes O(log n) passes. Labels are consistent but otherwise arbitrary.
+    Takes two columns of any ordered type. Each pass re-hangs edges on smaller nodes without ever
+    adding to their number, until every component is a star; a chain of n nodes takes about log n
+    passes. Minima are aggregated before the shuffle, and the joins split a hub's edges.
     """
-    levels = []
-    edges = edges.toDF("a", "b")
-    for seed in count():
-        stars = checkpoint(_merge_batches(edges, seed))
-        home = named(component="min(centre)", shared="min(centre) <> max(centre)")
-        homes = checkpoint(stars.groupBy("node").agg(*home))
-        levels.append(homes.drop("shared"))
-        if homes.where("shared").isEmpty():
-            break
-        edges = lookup_join(stars, homes.where("shared"), "node", ["centre"])
-        edges = edges.selectExpr("centre AS a", "component AS b")
+    ends = edges.toDF("a", "b").where("a <> b")
+    edges = checkpoint(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    while not _all_stars(edges):
+        edges = _small_star(_large_star(edges))
+    centres = edges.select("low").distinct().selectExpr("low AS high", "low")
+    return edges.union(centres).toDF("node", "component")
 
-    labels = levels.pop()
-    for homes in reversed(levels):
-        merged = labels.toDF("component", "merged")
-        labels = checkpoint(
-            lookup_join(homes, merged, "component", ["node"], "left").selectExpr(
-                "node", "coalesce(merged, component) AS component"
-            )
-        )
-    return labels
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node either has one edge, to a smaller node, or only edges from larger ones."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, hangs)")
+    nodes = ends.groupBy("node").agg(*named(hangs="any(hangs)", degree="count(*)"))
+    return nodes.where("hangs AND degree > 1").isEmpty()
 
-def _merge_batches(edges: DataFrame, seed: int) -> DataFrame:
-    """`node` and `centre` for the components of each Arrow batch of edges.
 
-    A node's edges to lower-ranked nodes are brought together; a hub's are split by rebalancing.
-    """
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(*named(smallest="min(low)"))
 
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
 
-        def centre(node: tuple[int, str]) -> tuple[int, str]:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on its smallest one."""
+    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+    joined = salted_join(edges, smallest, "low", ["high"], "left")
+    return checkpoint(joined.selectExpr("high", "coalesce(smallest, low) AS low").distinct())
 
-        for batch in batches:
-            parents.clear()
-            for edge in zip(*(column.to_pylist() for column in batch.columns)):
-                lower, higher = sorted((centre(edge[:2]), centre(edge[2:])))
-                parents[higher] = lower
-            columns = [[name for _, name in parents], [centre(node)[1] for node in parents]]
-            yield pa.record_batch([pa.array(c, pa.string()) for c in columns], ["node", "centre"])
 
-    ends = ", ".join(f"named_struct('rank', xxhash64({seed}, {e}), 'name', {e})" for e in "ab")
-    return (
-        edges.where("a <> b")
-        .distinct()
-        .selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-        .selectExpr("high.*", "low.*")
-        .toDF("high_rank", "high", "low_rank", "low")
-        .hint("rebalance", "high_rank")
-        .sortWithinPartitions("high_rank")
-        .mapInArrow(stars, "node string, centre string")
-    )
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them."""
+    joined = salted_join(edges, _smallest_neighbours(edges), "high", ["low"])
+    moved = joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+    return checkpoint(moved.distinct())

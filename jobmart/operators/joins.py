@@ -1,32 +1,65 @@
 """Joins that measure their inputs before they broadcast or salt."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.expressions import named
+from jobmart.workspace import checkpoint
+
 BROADCAST_BYTES = 32 << 20
+BLOOM_FILTER_BYTES = 256 << 20
 ROWS_PER_TASK = 500_000
-HOT_KEYS = 256
 
 _BYTES_PER_ROW = 32
+_FIRST_ROWS_MEASURED = 1 << 16
+
+# Spark's bitmap aggregate makes blocks of 2^15 bits. A key sets a few bits in one block.
+_BLOCK_BITS = 1 << 15
+_BLOOM_BITS_PER_KEY = 16
+_BLOOM_PROBES = 4
+
 
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether `rows`, measured and not estimated, are small enough to send to every executor.
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether `rows`, measured and not estimated, are small enough to send to every executor."""
-    size = f"sum({_BYTES_PER_ROW} + bigint(octet_length(string(struct(*)))))"
-    return (rows.selectExpr(size).first()[0] or 0) <= max_bytes
+    Only as many rows are read as it takes to exceed the limit, however large the table is.
+    """
+    max_bytes = BROADCAST_BYTES if max_bytes is None else max_bytes
+    size = f"coalesce(sum({_BYTES_PER_ROW} + bigint(octet_length(string(struct(*))))), 0)"
+    limit = _FIRST_ROWS_MEASURED
+    while True:
+        count, total = rows.coalesce(1).limit(limit).selectExpr("count(*)", size).first()
+        if count < limit or total > max_bytes:
+            return total <= max_bytes
+        limit = 2 * limit * max_bytes // total
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Drop rows whose key is not in `wanted`, if that can be done without a shuffle.
+def narrow_to(rows: DataFrame, wanted: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Drop rows whose key is not in `wanted`, where they lie and without a shuffle.
 
-    This saves work ahead of a costly step and is no substitute for the join that follows it: when
-    `wanted` is too large to broadcast, all rows are returned.
+    This saves work ahead of a costly step and is no substitute for the join that follows it. Keys
+    too many to broadcast become a Bloom filter of at most `BLOOM_FILTER_BYTES`, which lets under
+    1% of the other rows through up to 200 million keys, and gradually more beyond.
     """
-    if not fits_broadcast(wanted, max_bytes):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    if fits_broadcast(wanted, max_bytes):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    bits = min(wanted.count() * _BLOOM_BITS_PER_KEY, 8 * BLOOM_FILTER_BYTES)
+    key = ", ".join(f"CAST({name} AS {kind})" for name, kind in wanted.dtypes)
+    block = f"pmod(xxhash64({key}), {max(1, math.ceil(bits / _BLOCK_BITS))}) AS _block"
+    places = [f"pmod(xxhash64({key}, {probe}), {_BLOCK_BITS})" for probe in range(_BLOOM_PROBES)]
+    bloom = (
+        wanted.selectExpr(block, f"explode(array({', '.join(places)})) AS place")
+        .groupBy("_block")
+        .agg(*named(_bits="bitmap_construct_agg(place)"))
+        .withColumnRenamed("_block", "_own_block")
+    )
+    octets = (f"int(conv(hex(substring(_bits, int({at} div 8) + 1, 1)), 16, 10))" for at in places)
+    tests = [f"bit_get({octet}, int({at} % 8)) = 1" for octet, at in zip(octets, places)]
+    passes = F.expr(" AND ".join(["_block = _own_block", *tests]))
+    return rows.selectExpr("*", block).join(F.broadcast(bloom), passes, "left_semi").drop("_block")
 
 
 def lookup_join(
@@ -52,18 +85,21 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits the keys with more than `rows_per_task` rows, null included.
 
-    A first pass over the key column finds them. Their rows are dealt out by a hash of `spread_by`
-    and their lookup row is repeated to match. Only the `HOT_KEYS` largest are split; any other key
-    holds under 1/`HOT_KEYS` of the rows and is joined as it is.
+    A first pass over the key column finds all of them. Their rows are dealt out by a hash of
+    `spread_by` and their lookup row is repeated to match. The table of hot keys is broadcast: it
+    has at most two numbers for every `rows_per_task` rows.
     """
-    sizes = rows.groupBy(key).count().where(f"count > {rows_per_task}")
-    hot = sizes.selectExpr(f"xxhash64({key})", "count").orderBy(F.desc("count")).take(HOT_KEYS)
+    sizes = rows.groupBy(F.xxhash64(key).alias("_hot_key")).count()
+    shares = f"int(count div {rows_per_task}) + 1 AS _shares"
+    hot = checkpoint(sizes.where(f"count > {rows_per_task}").selectExpr("_hot_key", shares))
     # Spark underestimates exploded rows, and without the hint might broadcast them.
-    if not hot:
+    if hot.isEmpty():
         return rows.join(lookup.hint("merge"), key, how)
-    branches = " ".join(f"WHEN {code}L THEN {size // rows_per_task + 1}" for code, size in hot)
-    shares = f"CASE xxhash64({key}) {branches} ELSE 1 END"
-    salt = F.expr(f"int(pmod(xxhash64({', '.join(spread_by)}), {shares}))")
-    repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {shares} - 1))"))
-    joined = rows.withColumn("_salt", salt).join(repeated.hint("merge"), [key, "_salt"], how)
-    return joined.drop("_salt")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.expr(f"xxhash64({key}) = _hot_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_shares")
+
+    dealt = salted(rows, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_shares, 1)))")
+    repeated = salted(lookup, "explode(sequence(0, coalesce(_shares, 1) - 1))")
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -1,5 +1,7 @@
 """A Spark session tuned for these jobs. Results do not depend on any of these settings."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +21,9 @@ SETTINGS = {
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_preferences_in_use = Counter()
+_preferences_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,14 +41,37 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for writing and reading many small folders."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # Creating a file costs more than filling a small one, so even few rows go to many tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Left alone, Spark starts a task to list each subfolder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session sets itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply settings for the length of a block, except those that the session sets itself.
+
+    Blocks may nest or overlap in threads: the first to begin sets a value, the last to end unsets.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _preferences_lock:
+        held = [key for key in settings if _preferences_in_use[session, key]]
+        for key in settings.keys() - held:
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, settings[key])
+                held.append(key)
+        _preferences_in_use.update((session, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _preferences_lock:
+            for key in held:
+                _preferences_in_use[session, key] -= 1
+                if not _preferences_in_use[session, key]:
+                    del _preferences_in_use[session, key]
+                    spark.conf.unset(key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmart.operators.shaping import conform, flatten_lists
-from jobmart.session import preferring
+from jobmart.session import file_settings, preferring
 from jobmart.workspace import run_together
 
 FORMAT_OPTIONS = {
@@ -34,8 +34,6 @@ _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_files(
@@ -52,8 +50,7 @@ def write_files(
     if not partition_by:
         rows.write.save(path, file_format, **options)
         return
-    # Creating a file costs more than filling a small one, so even few rows go to many tasks.
-    with preferring(rows.sparkSession, {_SMALLEST_TASK: "16k"}):
+    with preferring(rows.sparkSession, file_settings(rows.sparkSession)):
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         writer.save(path, file_format, **options)
 
@@ -88,8 +85,7 @@ def read_files(
     if not paths:
         return no_rows(spark, schema)
     reader = spark.read.format(file_format).schema(schema).options(**FORMAT_OPTIONS[file_format])
-    # Left alone, Spark starts a task to list each subfolder.
-    with preferring(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with preferring(spark, file_settings(spark)):
         return reader.load(paths, basePath=path).selectExpr(*schema.names)
 
 

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.session import is_single_machine, preferring
+from jobmart.session import file_settings, is_single_machine, preferring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -59,7 +59,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions at once, so that small ones don't leave executors idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    """Submit independent Spark actions at once, so that small ones don't leave executors idle.
+
+    The settings for files are applied once around them all, so no thread changes the session.
+    """
+    with preferring(spark, file_settings(spark)), ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

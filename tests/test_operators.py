@@ -12,12 +12,13 @@ from jobmart.operators.components import connected_components
 from jobmart.operators.dedup import keep_first
 from jobmart.operators.distribution import density_curve, histogram
 from jobmart.operators.itemsets import frequent_sets
-from jobmart.operators.joins import narrow_to, salted_join
+from jobmart.operators.joins import fits_broadcast, narrow_to, salted_join
 from jobmart.operators.neighbours import most_similar
 from jobmart.operators.quantiles import box_statistics, exact_quantiles, value_counts
 from jobmart.operators.ranking import number_rows
 from jobmart.operators.shaping import union_all
 from jobmart.operators.substrings import match_vocabulary
+from jobmart.session import preferring
 from tests.helpers import assert_same_rows, rows_of, settings
 from tests.similarity import neighbour_recall
 
@@ -59,10 +60,35 @@ def test_hot_keys_are_split_without_changing_the_join(spark, how):
     assert max(tasks.values()) < 1000
 
 
-def test_keys_too_large_to_broadcast_leave_rows_alone(spark):
-    rows, wanted = spark.range(100), spark.range(10)
-    assert narrow_to(rows, wanted).count() == 10
-    assert narrow_to(rows, wanted, max_bytes=100).count() == 100
+def test_keys_too_many_to_broadcast_still_filter_rows_where_they_lie(spark):
+    rows, wanted = spark.range(300_000), spark.range(0, 300_000, 3)
+    assert narrow_to(rows, wanted).count() == 100_000
+    narrowed = narrow_to(rows, wanted, max_bytes=100)
+    assert narrowed.where("id % 3 = 0").count() == 100_000
+    assert narrowed.where("id % 3 > 0").count() < 2000
+
+
+def test_measuring_a_table_stops_once_it_is_too_large(spark):
+    assert fits_broadcast(spark.range(100_000))
+    assert not fits_broadcast(spark.range(10**15))
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    rows = spark.range(60_000).selectExpr("id", "id % 600 AS key")
+    with settings(spark, MANY_TASKS):
+        joined = salted_join(rows, spark.range(600).toDF("key"), "key", ["id"], rows_per_task=5)
+        tasks = Counter(joined.select("key", F.spark_partition_id()).collect())
+    assert tasks.total() == 60_000 and max(tasks.values()) < 100
+
+
+def test_a_preference_lasts_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.openCostInBytes"
+    first, second = (preferring(spark, {key: "1m"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key, None) == "1m"
+    assert spark.conf.get(key, None) is None
 
 
 def test_quantiles_are_exact(spark):
