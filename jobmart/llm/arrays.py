@@ -22,8 +22,8 @@ def text_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each holds about `BATCH_BYTES` in `column`."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
-        for start, stop in pairwise([*run_starts(ends // BATCH_BYTES), len(batch)]):
+        begins = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        for start, stop in pairwise([*run_starts(begins // BATCH_BYTES), len(batch)]):
             yield batch.slice(start, stop - start)
 
 

@@ -14,7 +14,7 @@ from jobmart.llm.mixing import plan_mix
 from jobmart.llm.pieces import decode_pieces, encode_pieces
 from jobmart.llm.secret_scan import scan_secrets
 from jobmart.llm.substring_dedup import remove_repeats
-from jobmart.llm.token_files import ids_checksum, read_token_files, write_token_files
+from jobmart.llm.token_files import read_token_files, write_token_files
 from jobmart.llm.toxicity import score_toxicity
 from jobmart.workspace import scratch_folder
 
@@ -91,11 +91,11 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "token-shards")
     tokenizer = settings.tokenizer_file(settings.WORD_TOKENIZER)
     write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer, settings.END_ID)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_checksum(F.col("ids")).alias("ids_crc32"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -16,23 +16,23 @@ a retried task leaves nothing behind. That is also why the files end in `.txt` a
 
 import math
 import struct
-import zlib
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobmart.llm.arrays import Vocabulary, lists_of, offsets_of, text_batches
+from jobmart.llm.arrays import BATCH_BYTES, Vocabulary, lists_of, offsets_of, text_batches
 from jobmart.llm.corpus import materialize, text_bytes, texts_of
 from jobmart.llm.elias_fano import EliasFano, encode_ascending
 from jobmart.operators.joins import lookup_join
+from jobmart.session import preferring
 
 SHARD_TOKENS = 4 << 20
 RANGE_BYTES = 96 << 20
@@ -43,6 +43,7 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_AT_ONCE = 512
 _DOCUMENTS_AT_ONCE = 512
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 
 
 class TokenShard:
@@ -110,11 +111,21 @@ def write_token_files(
     ordered = hashed.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(pack, "shard string, content binary")
     as_text = shards.withColumn("content", F.col("content").cast("string"))
-    as_text.write.partitionBy("shard").text(folder, compression="none", lineSep="\n")
+    with preferring(docs.sparkSession, _SMALL_BATCHES):
+        as_text.write.partitionBy("shard").text(folder, compression="none", lineSep="\n")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document in the shards: `doc_id`, its `start` in the whole id array, and its `ids`."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each document in the shards: `doc_id`, its `start` in the whole id array, and its `ids`.
+
+    `ids` is a list or, if `packed`, bytes of little-endian uint32 whatever width the file has.
+    """
+
+    def column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        if not packed:
+            return lists_of(lengths, ids)
+        offsets = pa.py_buffer(offsets_of(4 * lengths).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids)])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,12 +134,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for start in range(0, len(shard), _DOCUMENTS_AT_ONCE):
                     stop = min(start + _DOCUMENTS_AT_ONCE, len(shard))
                     bounds = shard.boundaries.values(start, stop + 1).astype(np.int64)
-                    ids = shard.ids[bounds[0] : bounds[-1]].astype(np.int32)
+                    ids = shard.ids[bounds[0] : bounds[-1]].astype("<i4")
                     yield pa.record_batch(
                         {
                             "doc_id": pa.array(shard.doc_ids(start, stop), pa.int64()),
                             "start": base + bounds[:-1],
-                            "ids": lists_of(np.diff(bounds), ids),
+                            "ids": column(ids, np.diff(bounds)),
                         }
                     )
 
@@ -139,17 +150,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     base = F.sum(tokens).over(Window.orderBy("shard")) - tokens
     bases = materialize(files.select("shard", base.alias("base")), "shard-offsets")
     placed = lookup_join(files, bases, "shard", ["path"]).select("content", "base")
-    return placed.mapInArrow(unpack, "doc_id long, start long, ids array<int>")
-
-
-def ids_checksum(ids: Column) -> Column:
-    """The unsigned CRC-32 of `ids` as little-endian uint32, whatever width a file gives them."""
-
-    def checksum(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(bounds)], pa.int64())
-
-    return F.arrow_udf(checksum, "long")(ids)
+    kind = "binary" if packed else "array<int>"
+    return placed.mapInArrow(unpack, f"doc_id long, start long, ids {kind}")
 
 
 class _Encoder:
