@@ -1,126 +1,112 @@
-"""Nearest neighbours among sets by Jaccard similarity, without pairing up the sets of a bucket.
+"""Exact nearest neighbours among sets by Jaccard similarity, by prefix filtering.
 
-Among the sets that contain a subset S of A, a smaller one is at least as similar to A as a larger
-one that shares just S with it. So it is enough to keep, for every subset, the few smallest sets
-that contain it: looking up all subsets of A then finds its true best neighbours, and the work is
-linear in the number of distinct sets however popular an item is.
-
-That search is exact among sets of up to `EXHAUSTIVE_SIZE` items. A wider set has too many subsets,
-so it takes part through its single items and its leading items under several hash orders (an LSH
-forest), and pairs with a wide set can be missed. Reported similarities are always exact.
+A set looks for neighbours through its items, rarest first. One that shares none of its first p
+items is at most (size - p) / size alike, so the search ends where that cannot beat the neighbours
+found through the rarest item. The common items, whose buckets are large, are reached last or never.
+A large bucket is split into tiles, and a tile returns only the best few matches of each set.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.expressions import named
 from jobmart.operators.joins import lookup_join
 from jobmart.operators.ranking import top_per_group
-from jobmart.operators.shaping import spread
 from jobmart.workspace import checkpoint
 
-EXHAUSTIVE_SIZE = 8
-HASH_ORDERS = 24
-PREFIX_LENGTHS = (1, 2, 3, 4, 6, 8)
+TILE_SETS = 1024
 
 
-def most_similar(rows: DataFrame, limit: int) -> DataFrame:
-    """Up to `limit` neighbours for each `id`, whose `items` are a sorted set.
+def most_similar(rows: DataFrame, limit: int, tile_sets: int = TILE_SETS) -> DataFrame:
+    """The `limit` most similar neighbours of each `id`, whose `items` are a sorted set.
 
     Gives `id`, `neighbour`, `rank` and a `similarity` above 0. Equal sets are searched for once.
     """
     keep = limit + 1
-    rows = checkpoint(rows).where("size(items) > 0")
+    rows = checkpoint(rows).where("size(items) > 0").withColumn("set_id", F.xxhash64("items"))
     sets = checkpoint(
-        top_per_group(rows, ["items"], ["id"], keep)
-        .groupBy("items")
-        .agg(*named(first_id="min(id)", members="collect_list(id)"))
-        .select("*", *named(set_id="xxhash64(items)", hashes="transform(items, i -> xxhash64(i))"))
-    )
-    others = sets.selectExpr("set_id AS other_id", "hashes AS other_hashes", "members")
-    shared = "size(array_intersect(hashes, other_hashes))"
-    scored = (
-        lookup_join(checkpoint(_candidates(sets, keep)), others, "other_id", ["set_id"])
-        .join(sets.drop("members").hint("merge"), "set_id")
-        .selectExpr("*", f"{shared} / (size(hashes) + size(other_hashes) - {shared}) AS similarity")
-        .selectExpr(
-            "set_id",
-            "first_id",
-            "if(other_id = set_id, items, NULL) AS own_items",
-            "similarity",
-            "explode(members) AS neighbour",
-        )
-    )
-    best = "sort_array(collect_list(struct(rank, neighbour, similarity)))"
-    shortlists = checkpoint(
-        top_per_group(scored, ["set_id", "first_id"], [F.desc("similarity"), "neighbour"], keep)
-        .groupBy("set_id", "first_id")
-        .agg(*named(items="max(own_items)", best=best))
+        top_per_group(rows, ["set_id"], ["id"], keep)
+        .groupBy("set_id")
+        .agg(*named(members="collect_list(id)", hashes="first(transform(items, i -> xxhash64(i)))"))
     )
+    holders = checkpoint(_holders(sets))
+    members = sets.selectExpr("set_id AS other_id", "members")
+
+    def best_with(known: DataFrame, probes: DataFrame) -> DataFrame:
+        matches = _search(checkpoint(probes), holders, limit, tile_sets).distinct()
+        closest = top_per_group(matches, ["set_id"], [F.desc("similarity"), "other_id"], limit)
+        found = lookup_join(checkpoint(closest), members, "other_id", ["set_id"])
+        found = found.selectExpr("set_id", "similarity", "explode(members) AS neighbour")
+        both = known.drop("rank").union(found).distinct()
+        order = [F.desc("similarity"), "neighbour"]
+        return checkpoint(top_per_group(both, ["set_id"], order, keep))
+
+    copies = sets.selectExpr("set_id", "1D AS similarity", "explode(members) AS neighbour")
+    best = best_with(copies, holders.where(f"turn = 1 AND copies < {keep}"))
+    to_beat = best.where(f"rank = {keep}").select("set_id", "similarity")
+    later = holders.where("turn > 1").join(to_beat, "set_id", "left")
+    best = best_with(best, later.where("at_most > coalesce(similarity, 0)"))
+
+    ranked = "sort_array(collect_list(struct(rank, neighbour, similarity)))"
+    shortlists = checkpoint(best.groupBy("set_id").agg(*named(best=ranked)))
     without_self = f"slice(filter(best, other -> other.neighbour <> id), 1, {limit})"
     return (
-        lookup_join(rows, shortlists, "items", ["id"])
+        lookup_join(rows, shortlists, "set_id", ["id"])
         .selectExpr("id", f"posexplode({without_self}) AS (at, other)")
         .selectExpr("id", "other.neighbour", "at + 1 AS rank", "other.similarity")
     )
 
 
-def _signatures(sets: DataFrame) -> DataFrame:
-    """The subsets through which each set is found, each as the XOR of its items' hashes."""
-    hashed = sets.selectExpr("set_id", "hashes", "size(hashes) AS size", "size(members) AS copies")
-    columns = ("set_id", "size", "copies")
-    doubled = "(subsets, h) -> concat(subsets, transform(subsets, subset -> subset ^ h))"
-    all_subsets = f"aggregate(hashes, array(0L), {doubled})"
-    narrow = (
-        hashed.where(f"size <= {EXHAUSTIVE_SIZE}")
-        .selectExpr("*", f"posexplode({all_subsets}) AS (bits, signature)")
-        .where("bits > 0")
-        .selectExpr(*columns, "signature", "bit_count(bits) AS overlap")
-    )
+def _holders(sets: DataFrame) -> DataFrame:
+    """Each set under every `item` that another set has too, with that item's `turn` by rarity.
 
-    def subset(hashes: str) -> str:
-        signature = f"aggregate({hashes}, 0L, (subset, h) -> subset ^ h)"
-        return f"named_struct('signature', {signature}, 'overlap', size({hashes}))"
-
-    shuffled = "sort_array(transform(hashes, h -> named_struct('at', xxhash64(seed, h), 'h', h))).h"
-    orders = f"transform(sequence(1, {HASH_ORDERS}), seed -> {shuffled})"
-    prefixes = ", ".join(subset(f"slice(ordered, 1, {length})") for length in PREFIX_LENGTHS)
-    sampled = f"""array_distinct(concat(
-        array({subset("hashes")}),
-        transform(hashes, single -> {subset("array(single)")}),
-        flatten(transform({orders}, ordered -> array({prefixes})))))"""
-    wide = hashed.where(f"size > {EXHAUSTIVE_SIZE}").selectExpr(*columns, f"inline({sampled})")
-    return narrow.unionByName(wide)
-
-
-def _candidates(sets: DataFrame, keep: int) -> DataFrame:
-    """`set_id` and `other_id` for the sets worth scoring exactly, each set's own included."""
-    signatures = checkpoint(_signatures(spread(sets)))
-    # Wide sets queue apart from narrow ones, and in another order under each signature.
-    queued = signatures.selectExpr(
-        "signature",
-        f"size > {EXHAUSTIVE_SIZE} AS wide",
-        "if(wide, xxhash64(signature, set_id), size) AS place",
-        "set_id AS other_id",
-        "size AS other_size",
+    `at_most` bounds the similarity to any set with which this is the rarest item in common.
+    """
+    held = sets.selectExpr("set_id", "hashes", "size(members) AS copies", "explode(hashes) AS item")
+    shared = checkpoint(held.groupBy("item").agg(*named(holders="count(*)")).where("holders > 1"))
+    return lookup_join(held, shared, "item", ["set_id"]).selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY set_id ORDER BY holders, item) AS turn",
+        "(count(*) OVER (PARTITION BY set_id) - turn + 1) / size(hashes) AS at_most",
     )
-    index = checkpoint(
-        top_per_group(queued, ["signature", "wide"], ["place", "other_id"], keep)
-        .groupBy("signature")
-        .agg(*named(holders="collect_list(struct(other_id, other_size))"))
-        .where("size(holders) > 1")
+
+
+def _search(probes: DataFrame, holders: DataFrame, limit: int, tile_sets: int) -> DataFrame:
+    """`set_id`, `other_id` and `similarity` for a probe's best matches in each tile of its item."""
+
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        probing, ids = tile["probing"].to_numpy(), tile["set_id"].to_numpy()
+        sizes = pc.list_value_length(tile["hashes"]).to_numpy()
+        rows = np.repeat(np.arange(len(tile)), sizes)
+        items, columns = np.unique(pc.list_flatten(tile["hashes"]).to_numpy(), return_inverse=True)
+        shared = np.zeros((probing.sum(), (~probing).sum()), np.float32)
+        for first in range(0, len(items), tile_sets):
+            inside = (columns >= first) & (columns < first + tile_sets)
+            holds = np.zeros((len(tile), min(tile_sets, len(items) - first)), np.float32)
+            holds[rows[inside], columns[inside] - first] = 1
+            shared += holds[probing] @ holds[~probing].T
+        similarity = shared / (sizes[probing, None] + sizes[~probing] - shared)
+        similarity[ids[probing, None] == ids[~probing]] = 0
+        best = np.argsort(-similarity, axis=1)[:, :limit]
+        probe, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+        found = [ids[probing][probe], ids[~probing][other], similarity[probe, other]]
+        return pa.table(found, ["set_id", "other_id", "similarity"])
+
+    sides = named(down=f"ceil(count(*) / {tile_sets})", across=f"ceil(max(holders) / {tile_sets})")
+    grids = checkpoint(probes.groupBy("item").agg(*sides))
+    columns = ("item", "set_id", "hashes")
+    in_rows = lookup_join(probes, grids, "item", ["set_id"]).selectExpr(
+        *columns, "true AS probing", "pmod(set_id, down) AS y", "explode(sequence(1, across)) AS x"
     )
-    # A set with enough copies of its own needs no others.
-    found = (
-        lookup_join(signatures.where(f"copies < {keep}"), index, "signature", ["set_id"])
-        .repartition("set_id")
-        .selectExpr("set_id", "size", "overlap", "inline(holders)")
-        .where("other_id <> set_id")
-        .groupBy("set_id", "size", "other_id")
-        .agg(*named(at_least="max(overlap / (size + other_size - overlap))"))
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY set_id ORDER BY at_least DESC, other_id) AS rank"
-        )
-        .where(f"rank < {keep} OR size > {EXHAUSTIVE_SIZE}")
+    in_columns = lookup_join(holders, grids, "item", ["set_id"]).selectExpr(
+        *columns, "false", "explode(sequence(0, down - 1))", "pmod(set_id, across) + 1"
     )
-    return found.select("set_id", "other_id").union(sets.select("set_id", "set_id"))
+    # A tile is few bytes but much work, so Spark must not merge these tasks by their size.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = in_rows.union(in_columns).repartition(tasks, "item", "y", "x").groupBy("item", "y", "x")
+    schema = "set_id long, other_id long, similarity double"
+    matches = tiles.applyInArrow(lambda tile: best_in_tile(tile.sort_by("set_id")), schema)
+    return matches.where("similarity > 0")

@@ -8,7 +8,7 @@ def jaccard(left, right):
     return len(left & right) / len(left | right) if left else 0
 
 
-def neighbour_recall(sets, suggestions, limit=5):
+def neighbour_recall(sets, suggestions, limit=5, among=None):
     """Check each suggestion, and return their share of the best possible total similarity."""
     by_job = defaultdict(list)
     for name, other, rank, similarity in suggestions:
@@ -22,5 +22,6 @@ def neighbour_recall(sets, suggestions, limit=5):
     best = sum(
         sum(heapq.nlargest(limit, (jaccard(own, sets[other]) for other in sets if other != name)))
         for name, own in sets.items()
+        if name in (among or sets)
     )
-    return sum(row[-1] for row in suggestions) / best
+    return sum(row[-1] for row in suggestions if row[0] in (among or sets)) / best

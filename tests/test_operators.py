@@ -152,9 +152,7 @@ def test_components_of_chains_hubs_and_cycles(spark):
         *zip(pairs[::2], pairs[1::2]),
         *[("alone", "alone"), ("alone", None), (chain[1], chain[0])],
     ]
-    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}
-    with settings(spark, small_batches):
-        labels = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
     found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)
@@ -178,14 +176,17 @@ def test_frequent_sets_stop_at_their_size_limit(spark, monkeypatch, broadcast):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "least_recall"), [((0, 8), 1 - 1e-12), ((1, 20), 0.97), ((30, 60), 0.9)]
+    ("sizes", "count", "tile_sets"),
+    [((0, 8), 900, 1024), ((1, 20), 900, 64), ((30, 60), 900, 1024), ((30, 60), 20_000, 1024)],
 )
-def test_neighbours(spark, sizes, least_recall):
+def test_neighbours_are_exact_at_any_width(spark, sizes, count, tile_sets):
     rng = random.Random(5)
     items = [f"t{n}" for n in range(400)]
     weights = [1 / (n + 3) for n in range(400)]
-    sets = {f"j{n}": set(rng.choices(items, weights, k=rng.randint(*sizes))) for n in range(900)}
+    sets = {f"j{n}": set(rng.choices(items, weights, k=rng.randint(*sizes))) for n in range(count)}
     sets |= {f"copy{n}": set(items[: sizes[1]]) for n in range(20)}
     rows = [(name, sorted(own)) for name, own in sets.items()]
-    found = most_similar(spark.createDataFrame(rows, "id string, items array<string>"), 5)
-    assert neighbour_recall(sets, found.collect()) >= least_recall
+    frame = spark.createDataFrame(rows, "id string, items array<string>")
+    checked = set(rng.sample(sorted(sets), min(len(sets), 1_000_000 // count)))
+    found = most_similar(frame, 5, tile_sets).collect()
+    assert neighbour_recall(sets, found, among=checked) == pytest.approx(1)
