@@ -14,7 +14,7 @@ SLOTS = 1 << 15
 SMOOTHING = 0.3
 
 
-def _jobs_with_features(records: DataFrame) -> DataFrame:
+def _jobs_with_features(records: DataFrame, slots: int) -> DataFrame:
     """Each job's `split`, main `category` and hashed terms, which note the field they came from."""
     first = "get(job_categories, 0)"
     category = f"if({first} IN ({literals(['', UNKNOWN])}), NULL, {first}) AS category"
@@ -27,18 +27,18 @@ def _jobs_with_features(records: DataFrame) -> DataFrame:
             "described": text_terms("job_description"),
         }
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=SLOTS, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
     return hashing.transform(jobs.selectExpr("job_id", "split", "category", terms)).drop("terms")
 
 
-def predict_categories(records: DataFrame) -> DataFrame:
+def predict_categories(records: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Predict each job's first category from its title, description and tools.
 
     Only `train` jobs shape the model, so `test` jobs show how good it is and `fill` jobs get a
     category. With no training job there is no prediction. Complement naive Bayes needs a single
-    pass and holds up for categories with few jobs.
+    pass and holds up for categories with few jobs. All terms are hashed into `slots` features.
     """
-    jobs = checkpoint(_jobs_with_features(records))
+    jobs = checkpoint(_jobs_with_features(records, slots))
     train = jobs.where("split = 'train'")
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
     if not indexer.labels:

@@ -1,21 +1,35 @@
 """Terms, vectors and the hold-out split that the models share."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.expressions import literal
 
-_LATIN_WORD = r"[a-z][a-z0-9+#]*"
-_HAN_PAIR = r"(?=([\u3400-\u9fff]{2}))"
+SLOTS_PER_TERM = 16
+
+_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー"
+_LETTER = rf"[\p{{L}}&&[^{_UNSPACED}]]"
+_WORD = rf"(?<![0-9])[0-9]*+{_LETTER}[{_LETTER}0-9+#]*+"
+
+
+def _matches(text: str, *patterns: str) -> Column:
+    """The first group of every match of each pattern, in lower case and at normal width."""
+    whole = f"lower(translate(coalesce({text}, ''), {literal(_FULL_WIDTH)}, {literal(_ASCII)}))"
+    found = (f"regexp_extract_all({whole}, {literal(pattern)}, 1)" for pattern in patterns)
+    return F.expr(f"concat({', '.join(found)})")
 
 
 def text_terms(text: str) -> Column:
-    """Lower-cased Latin words and, as Chinese has no spaces, every pair of adjacent characters."""
-    whole = f"lower(coalesce({text}, ''))"
-    words = f"regexp_extract_all({whole}, {literal(_LATIN_WORD)}, 0)"
-    pairs = f"regexp_extract_all({whole}, {literal(_HAN_PAIR)}, 1)"
-    return F.expr(f"concat({words}, {pairs})")
+    """Words and, as Chinese and Japanese have no spaces, every pair of their characters."""
+    return _matches(text, f"({_WORD})", f"(?=([{_UNSPACED}]{{2}}))")
+
+
+def text_phrases(text: str) -> Column:
+    """Words, and whole runs of Chinese or Japanese from one punctuation mark to the next."""
+    return _matches(text, f"({_WORD}|[{_UNSPACED}]{{2,}})")
 
 
 def holdout_split(label: str) -> Column:
@@ -32,12 +46,10 @@ def term_counts(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("explode(array_distinct(terms)) AS term").groupBy("term").count()
 
 
-def commonest_terms(counts: DataFrame, size: int) -> list[str]:
-    """The `size` commonest terms. Ties go by term, so a model is the same on every fit."""
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
-
+def term_hashing(terms: int, max_slots: int) -> HashingTF:
+    """Turns `terms` into 0/1 `features`, wide enough that few of that many terms share a slot.
 
-def vectorized(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add `features`, a 0/1 vector of the row's `terms` with a place for each of `vocabulary`."""
-    model = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    return model.transform(rows)
+    `max_slots` bounds the size of a model. More terms then share slots, but none is dropped.
+    """
+    slots = min(1 << (SLOTS_PER_TERM * terms).bit_length(), max_slots)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)

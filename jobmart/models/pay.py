@@ -13,17 +13,11 @@ from jobmart.functions.categories import (
 )
 from jobmart.functions.expressions import literal
 from jobmart.functions.text import missing_as_null
-from jobmart.models.features import (
-    commonest_terms,
-    holdout_split,
-    term_counts,
-    text_terms,
-    vectorized,
-)
+from jobmart.models.features import holdout_split, term_counts, term_hashing, text_terms
 from jobmart.models.ridge import fit_ridge
 from jobmart.workspace import checkpoint
 
-IMPUTATION_TERMS = 512
+IMPUTATION_SLOTS = 1 << 22
 IMPUTATION_PENALTY = 3.0
 PREMIUM_PENALTY = 1.0
 
@@ -49,7 +43,7 @@ def _jobs_with_terms(postings: DataFrame) -> DataFrame:
     ).selectExpr("job_id", "split", "stated_salary", "rule", f"{terms} AS terms")
 
 
-def estimate_pay(postings: DataFrame) -> DataFrame:
+def estimate_pay(postings: DataFrame, max_slots: int = IMPUTATION_SLOTS) -> DataFrame:
     """Predict every job's monthly pay from its title, company, traits and tags.
 
     Only `train` jobs shape the model, so `test` jobs show how good it is and `fill` jobs get pay.
@@ -63,11 +57,11 @@ def estimate_pay(postings: DataFrame) -> DataFrame:
     if low == high:
         predicted = "rule" if low is None else literal(low)
     else:
-        vocabulary = commonest_terms(term_counts(train), IMPUTATION_TERMS)
+        hashed = term_hashing(term_counts(train).count(), max_slots).transform
         # MLlib averages the errors and measures the penalty in standard deviations of the label.
         strength = IMPUTATION_PENALTY * deviation / size
-        regression = LinearRegression(regParam=strength, standardization=False, solver="normal")
-        jobs = regression.fit(vectorized(train, vocabulary)).transform(vectorized(jobs, vocabulary))
+        regression = LinearRegression(regParam=strength, standardization=False, solver="l-bfgs")
+        jobs = regression.fit(hashed(train)).transform(hashed(jobs))
         predicted = f"least(greatest(rint(exp(prediction)), {literal(low)}), {literal(high)})"
     return jobs.selectExpr("job_id", "split", "stated_salary", f"{predicted} AS predicted_salary")
 

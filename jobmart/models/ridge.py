@@ -1,4 +1,4 @@
-"""Ridge regression on a few 0/1 terms per row, solved to full precision for any number of terms.
+"""Ridge regression on a few 0/1 terms per row, solved to full precision for many terms.
 
 MLlib solves exactly only up to 4096 terms, because it holds the normal equations as a dense matrix.
 Here Spark sums just their non-zero entries, and conjugate gradients solve them.
@@ -16,6 +16,8 @@ from jobmart.operators.joins import fits_broadcast, lookup_join
 from jobmart.workspace import checkpoint
 
 INTERCEPT = "intercept"
+MODEL_BYTES = 256 << 20
+MAX_STEPS = 1000
 
 _PRECISION = 1e-14
 
@@ -26,7 +28,8 @@ def fit_ridge(rows: DataFrame, penalty: float) -> DataFrame:
     """Each `term`, its `rows` and its `coefficient`, for predicting `label` from a list of `terms`.
 
     The coefficients minimise the squared errors plus `penalty` times their own squares. Every row
-    also has the term "intercept", which is not penalised.
+    also has the term "intercept", which is not penalised. The model is a row per term and is
+    solved in memory, so one that is measured to exceed `MODEL_BYTES` is refused.
     """
     entries = checkpoint(
         rows.groupBy(*named(terms=f"array_prepend(terms, {literal(INTERCEPT)})"))
@@ -36,7 +39,10 @@ def fit_ridge(rows: DataFrame, penalty: float) -> DataFrame:
         .groupBy("term", "other")
         .agg(*named(rows="sum(rows)", labels="sum(labels)"))
     )
-    model = entries.where("term = other").select("term", "rows", "labels").toArrow()
+    diagonal = entries.where("term = other").select("term", "rows", "labels")
+    if not fits_broadcast(diagonal, MODEL_BYTES):
+        raise ValueError(f"the distinct terms take more than {MODEL_BYTES} bytes")
+    model = diagonal.toArrow()
     ridge = penalty * pc.not_equal(model["term"], INTERCEPT).to_numpy()
     product = _product_with(entries, model["term"].combine_chunks())
     coefficients = _solve(
@@ -73,10 +79,12 @@ def _solve(product: Product, target: np.ndarray, diagonal: np.ndarray) -> np.nda
     solution, residual = np.zeros(len(target)), target
     direction = residual / diagonal
     error = first_error = residual @ direction
-    while error > first_error * _PRECISION**2:
+    for _ in range(MAX_STEPS):
+        if error <= first_error * _PRECISION**2:
+            return solution
         change = product(direction)
         step = error / (direction @ change)
         solution, residual = solution + step * direction, residual - step * change
         previous, error = error, residual @ (residual / diagonal)
         direction = residual / diagonal + error / previous * direction
-    return solution
+    raise ArithmeticError(f"the ridge equations did not converge in {MAX_STEPS} steps")

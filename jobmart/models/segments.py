@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.analysis.prepare import job_tool_sets
-from jobmart.functions.expressions import named
+from jobmart.functions.expressions import literals, named
 from jobmart.operators.joins import lookup_join
-from jobmart.operators.ranking import top
+from jobmart.operators.ranking import top, top_per_group
 from jobmart.workspace import checkpoint, run_together
 
 SEGMENTS = 8
@@ -18,25 +19,29 @@ ITERATIONS = 12
 SEEDS = (1, 2, 3)
 
 
-def segment_jobs(records: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def segment_jobs(
+    records: DataFrame, segments: int = SEGMENTS, slots: int = HASHED_TOOLS
+) -> DataFrame:
     """Put each job that names tools into a `segment`, by k-means on 0/1 vectors of tools.
 
     `distance` is the exact squared distance from the job to the mean of its segment. Each distinct
-    tool set is clustered once, weighted by its jobs.
+    tool set is clustered once, weighted by its jobs, with its tools hashed into `slots`. Every
+    segment is used if there are that many distinct sets.
     """
     jobs = checkpoint(job_tool_sets(records)).where("size(tools) > 0")
     sets = checkpoint(jobs.groupBy("tools").agg(*named(weight="count(*)")))
-    placed = checkpoint(_with_distances(checkpoint(_cluster(sets, segments))))
+    clustered = _without_empty_segments(checkpoint(_cluster(sets, segments, slots)), segments)
+    placed = checkpoint(_with_distances(clustered))
     return lookup_join(jobs, placed, "tools", ["job_id"]).selectExpr(
         "job_id", "size(tools) AS tool_count", "segment", "distance"
     )
 
 
-def _cluster(sets: DataFrame, segments: int) -> DataFrame:
+def _cluster(sets: DataFrame, segments: int, slots: int) -> DataFrame:
     """Add `segment` from the best of several starts; one that uses all segments is preferred."""
     if sets.count() <= segments:
         return top(sets, ["tools"], segments).selectExpr("tools", "weight", "rank - 1 AS segment")
-    hashing = HashingTF(inputCol="tools", outputCol="features", numFeatures=HASHED_TOOLS)
+    hashing = HashingTF(inputCol="tools", outputCol="features", numFeatures=slots)
     vectors = hashing.transform(sets)
     # The default start favours far-off points, and would spend segments on single long tool lists.
     kmeans = partial(KMeans, k=segments, initMode="random", maxIter=ITERATIONS, weightCol="weight")
@@ -46,6 +51,22 @@ def _cluster(sets: DataFrame, segments: int) -> DataFrame:
     return model.transform(vectors).drop("features")
 
 
+def _without_empty_segments(clustered: DataFrame, segments: int) -> DataFrame:
+    """Start each empty segment anew from one of the sets that lie farthest from their mean."""
+    used = {row.segment for row in clustered.select("segment").distinct().collect()}
+    empty = sorted(set(range(segments)) - used)
+    if not empty or clustered.count() == len(used):
+        return clustered
+    farthest = [F.desc("distance"), "tools"]
+    outliers = top_per_group(_with_distances(clustered), ["segment"], farthest, segments)
+    spare = outliers.selectExpr("*", "rank < max(rank) OVER (PARTITION BY segment) AS spare")
+    moves = top(spare.where("spare"), farthest, len(empty)).selectExpr(
+        "tools", f"element_at(array({literals(empty)}), rank) AS moved"
+    )
+    moved = clustered.join(F.broadcast(moves), "tools", "left")
+    return checkpoint(moved.selectExpr("tools", "weight", "coalesce(moved, segment) AS segment"))
+
+
 def _with_distances(clustered: DataFrame) -> DataFrame:
     """For a 0/1 vector x and a mean m, the squared distance is |x| - 2 * x.m + m.m."""
     members = clustered.selectExpr("*", "explode(tools) AS tool").selectExpr(

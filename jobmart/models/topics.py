@@ -2,38 +2,31 @@
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.analysis.prepare import each_job_once
-from jobmart.functions.expressions import literals
+from jobmart.functions.expressions import literals, named
 from jobmart.functions.text import MISSING_CELLS, UNKNOWN
-from jobmart.models.features import commonest_terms, term_counts, text_terms, vectorized
+from jobmart.models.features import term_counts, term_hashing, text_phrases, text_terms
 from jobmart.operators.dedup import drop_copies
+from jobmart.operators.joins import lookup_join
+from jobmart.operators.ranking import top_per_group
 from jobmart.operators.shaping import spread
-from jobmart.schemas import DOUBLE, INT, TEXT, schema
 from jobmart.workspace import checkpoint
 
 TOPICS = 10
-VOCABULARY_SIZE = 2048
+SLOTS = 1 << 20
 TERMS_PER_TOPIC = 10
-LIKE_WEIGHT = 0.8
-STEPS = 20
-MIN_BATCH = 1000
+PASSES = 12
 SEED = 1
 
 # A term says nothing about themes if one description has it, or more than this share of them.
 MAX_TERM_SHARE = 0.25
 
-TERMS_SCHEMA = schema(topic=INT, rank=INT, term=TEXT, weight=DOUBLE)
-
-WeightedTerm = tuple[str, float]
-
 
 class Topics(NamedTuple):
     """`mixes` has a row per job, `terms` a row per topic and leading term."""
@@ -42,75 +35,82 @@ class Topics(NamedTuple):
     terms: DataFrame
 
 
-def find_topics(records: DataFrame, topics: int = TOPICS) -> Topics:
+def find_topics(records: DataFrame, topics: int = TOPICS, max_slots: int = SLOTS) -> Topics:
     """Learn themes from whole descriptions, and give each job its mix of them.
 
     A job's `topic_mix` adds up to 1, `main_topic` is its largest share and `main_topic_terms`
-    describes that topic. All three are null for a job whose description has no known term.
-    A reposted description counts once, so that a flood of copies is not taken for a theme.
-    Learning is online, in random batches that together amount to at least one pass.
+    describes that topic. All three are null for a job without a description. A description that
+    shares no telling term with another has an even mix and no main topic. A reposted description
+    counts once, so that a flood of copies is not taken for a theme. Every telling term is hashed
+    into the model, and every pass of the fit covers every description.
     """
-    text = f"if(job_description IN ({literals([*MISSING_CELLS, UNKNOWN])}), '', job_description)"
+    blank = literals([*MISSING_CELLS, UNKNOWN])
     jobs = checkpoint(
-        each_job_once(records, "record_id", "job_description")
-        .withColumn("terms", text_terms(text))
-        .selectExpr("job_id", "terms", "xxhash64(job_description) AS advert")
+        each_job_once(records, "record_id", "job_description").selectExpr(
+            "job_id",
+            f"if(job_description IN ({blank}), NULL, job_description) AS text",
+            "xxhash64(text) AS advert",
+        )
     )
-    adverts = checkpoint(drop_copies(jobs, "advert"))
-    size = adverts.count()
-    telling = term_counts(adverts).where(f"count BETWEEN 2 AND {MAX_TERM_SHARE * size}")
-    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
-    vocabulary = commonest_terms(telling.where(f"term NOT IN ({stop_words})"), VOCABULARY_SIZE)
-    if not vocabulary:
-        return _described(jobs.selectExpr("job_id", "array(0D) AS mix"), [[]])
+    adverts = checkpoint(drop_copies(jobs.where("text IS NOT NULL"), "advert"))
+    size, adverts = adverts.count(), spread(adverts)
+    mixes = checkpoint(_fit(_telling(adverts, text_terms("text"), size, 2), topics, max_slots))
+    terms = checkpoint(_leading_terms(_telling(adverts, text_phrases("text"), size, 1), mixes))
+
+    leading = [[] for _ in range(topics)]
+    for row in sorted(terms.collect()):
+        leading[row.topic].append(row.term)
+    lists = ", ".join(f"array({literals(phrases)})" for phrases in leading)
+    described = jobs.selectExpr("job_id", "advert", "text IS NOT NULL AS described")
+    mixed = lookup_join(described, mixes, "advert", ["job_id"], "left").selectExpr(
+        "job_id",
+        f"coalesce(mix, if(described, array_repeat(1 / {topics}, {topics}), NULL)) AS topic_mix",
+        "int(array_position(mix, array_max(mix)) - 1) AS main_topic",
+        f"get(CAST(array({lists}) AS array<array<string>>), main_topic) AS main_topic_terms",
+    )
+    return Topics(mixed, terms)
+
 
-    vectors = checkpoint(vectorized(spread(adverts), vocabulary).select("features"))
+def _telling(adverts: DataFrame, terms: Column, size: int, least: int) -> DataFrame:
+    """`advert` and `term`, for the terms that `least` of `size` adverts have but not too many."""
+    listed = checkpoint(adverts.select("advert", F.array_distinct(terms).alias("terms")))
+    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
+    eligible = f"count BETWEEN {least} AND {MAX_TERM_SHARE * size} AND term NOT IN ({stop_words})"
+    telling = checkpoint(term_counts(listed).where(eligible).select("term"))
+    pairs = listed.selectExpr("advert", "explode(terms) AS term")
+    return lookup_join(pairs, telling, "term", ["advert"], "left_semi")
+
+
+def _fit(terms: DataFrame, topics: int, max_slots: int) -> DataFrame:
+    """The `mix` of each `advert` that has a term."""
+    distinct = terms.select("term").distinct().count()
+    if not distinct:
+        return terms.selectExpr("advert", "array(0D) AS mix")
+    lists = terms.groupBy("advert").agg(*named(terms="collect_list(term)"))
+    vectors = checkpoint(term_hashing(distinct, max_slots).transform(lists).drop("terms"))
+    vectors = spread(vectors)
     model = LDA(
         k=topics,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, max(1 / STEPS, MIN_BATCH / size)),
-        learningOffset=1.0,
+        maxIter=PASSES,
+        subsamplingRate=1.0,
+        learningOffset=0.01,
         optimizeDocConcentration=False,
         seed=SEED,
     ).fit(vectors)
-    leading = [_leading_terms(vocabulary, weights) for weights in model.topicsMatrix().toArray().T]
-    mixes = model.transform(vectorized(spread(jobs), vocabulary))
-    return _described(mixes.withColumn("mix", vector_to_array("topicDistribution")), leading)
+    mix = vector_to_array("topicDistribution").alias("mix")
+    return model.transform(vectors).select("advert", mix)
 
 
-def _leading_terms(vocabulary: list[str], weights: np.ndarray) -> list[WeightedTerm]:
-    """A topic's heaviest terms, with overlapping character pairs of like weight joined up again.
+def _leading_terms(phrases: DataFrame, mixes: DataFrame) -> DataFrame:
+    """Each topic's best phrases, as descriptions have them, by how common and exclusive they are.
 
-    The pairs of one word occur together and so weigh alike: 欄位, 位血 and 血緣 read as 欄位血緣.
+    `weight` is the adverts with the phrase, each by its share of the topic, times the mean share.
     """
-    shares = weights / weights.sum()
-    unused = {vocabulary[at]: float(shares[at]) for at in np.argsort(-shares, kind="stable")}
-    leading = []
-    while unused and len(leading) < TERMS_PER_TOPIC:
-        word = next(iter(unused))
-        weight = unused.pop(word)
-        alike = [t for t, w in unused.items() if w > LIKE_WEIGHT * weight and not t.isascii()]
-        while pair := next((t for t in alike if t[0] == word[-1] or t[1] == word[0]), None):
-            word = word + pair[1] if pair[0] == word[-1] else pair[0] + word
-            alike.remove(pair)
-            del unused[pair]
-        leading.append((word, weight))
-    return leading
-
-
-def _described(jobs: DataFrame, leading: list[list[WeightedTerm]]) -> Topics:
-    """Both result tables, from each job's `mix` and each topic's leading terms."""
-    lists = ", ".join(f"array({literals(term for term, _ in terms)})" for terms in leading)
-    mixes = jobs.selectExpr(
-        "job_id",
-        "if(array_max(mix) > 0, mix, NULL) AS topic_mix",
-        "int(array_position(topic_mix, array_max(topic_mix)) - 1) AS main_topic",
-        f"get(CAST(array({lists}) AS array<array<string>>), main_topic) AS main_topic_terms",
+    weights = (
+        lookup_join(phrases, mixes, "advert", ["term"])
+        .selectExpr("term", "posexplode(mix) AS (topic, share)")
+        .groupBy("topic", "term")
+        .agg(*named(weight="sum(share) * avg(share)"))
     )
-    rows = [
-        {"topic": topic, "rank": rank, "term": term, "weight": weight}
-        for topic, terms in enumerate(leading)
-        for rank, (term, weight) in enumerate(terms, 1)
-    ]
-    terms = pa.Table.from_pylist(rows, to_arrow_schema(TERMS_SCHEMA))
-    return Topics(mixes, jobs.sparkSession.createDataFrame(terms))
+    ranked = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], TERMS_PER_TOPIC)
+    return ranked.select("topic", "rank", "term", "weight")

@@ -13,6 +13,7 @@ from jobmart.analysis import employers, estimates
 from jobmart.analysis.prepare import prepare
 from jobmart.functions.categories import ASSUMED_PAY
 from jobmart.models.categories import predict_categories
+from jobmart.models.features import text_terms
 from jobmart.models.pay import estimate_pay, pay_premiums
 from jobmart.models.segments import segment_jobs
 from jobmart.models.topics import find_topics
@@ -20,7 +21,7 @@ from jobmart.operators.shaping import conform
 from jobmart.queries import market, pay, records
 from jobmart.schemas import TABLES
 from tests import by_hand
-from tests.helpers import assert_same_rows, load, rows_of, table
+from tests.helpers import assert_same_rows, column_of, load, rows_of, table
 from tests.similarity import neighbour_recall
 
 MISSING = (None, "", "N/A")
@@ -96,7 +97,7 @@ def test_large_distinct_counts_ignore_repeats_and_order(spark):
 
 def test_similar_jobs(spark, data_dir):
     found = records.similar_jobs_by_tools(spark, data_dir).collect()
-    assert neighbour_recall(tool_sets(data_dir), found) >= 0.99
+    assert neighbour_recall(tool_sets(data_dir), found) == pytest.approx(1)
 
 
 def test_segments(spark, data_dir):
@@ -176,7 +177,7 @@ def test_premiums_for_few_jobs_and_for_very_many_industries(spark, industries, j
 
 
 def test_premiums_when_the_equations_are_too_large_for_memory(spark, monkeypatch):
-    monkeypatch.setattr("jobmart.models.ridge.fits_broadcast", lambda _: False)
+    monkeypatch.setattr("jobmart.models.ridge.fits_broadcast", lambda _, limit=0: limit > 0)
     rows = [{"industry": "AB"[n % 2], "salary_avg": 30000.0 + 7000 * n} for n in range(5)]
     postings = numbered(spark, "postings", rows)
     assert_same_rows(pay_premiums(postings), ridge_factors(rows_of(postings)))
@@ -238,6 +239,60 @@ def test_topics_recover_planted_themes(spark):
     assert sum(max(themes_in_topic.values()) for themes_in_topic in votes.values()) >= 360
 
 
+def test_small_themes_are_found_beside_a_large_vocabulary(spark):
+    # Descriptions made up for the test: eight large themes and two small ones, of 450 words each.
+    rng, sizes = random.Random(11), [300] * 8 + [200] * 2
+    themes = [theme for theme, size in enumerate(sizes) for _ in range(size)]
+    texts = [" ".join(f"t{theme}w{n}" for n in rng.sample(range(450), 40)) for theme in themes]
+    jobs = numbered(spark, "job_records", [{"job_description": t} for t in [*texts, "unheard"]])
+    mixes = {row.job_id: row for row in find_topics(jobs).mixes.collect()}
+    assert all(sum(row.topic_mix) == pytest.approx(1) for row in mixes.values())
+    for small in (8, 9):
+        main = Counter(mixes[f"{n}x"].main_topic for n, own in enumerate(themes) if own == small)
+        ((topic, agreeing),) = main.most_common(1)
+        assert topic is not None and agreeing >= 180
+
+
+def test_theme_terms_occur_whole_in_descriptions(spark, sample_dir):
+    rows = load(sample_dir, "job_records")
+    texts = "\n".join(row["job_description"] or "" for row in rows).lower()
+    terms = [row.term for row in records.description_topic_terms(spark, sample_dir).collect()]
+    assert len(terms) == 100 and all(term in texts for term in terms)
+
+
+def test_terms_of_full_width_and_japanese_text(spark):
+    expected = ["python", "3d", "c++", "café", "デー", "ータ"]
+    assert column_of(spark, ["ＰＹＴＨＯＮ 3D データ C++ Café 2026"], text_terms) == [expected]
+
+
+def test_pay_is_learned_when_thousands_of_employers_set_it(spark):
+    rng = random.Random(12)
+    rates = [rng.uniform(30000, 120000) for _ in range(5000)]
+    rows = [
+        {"job_id": f"{n}-{end}", "company": f"c{n}", "salary_avg": rate * rng.uniform(0.97, 1.03)}
+        for n, rate in enumerate(rates)
+        for end in "0abcde"
+    ]
+    tested = estimate_pay(numbered(spark, "postings", rows)).where("split = 'test'").collect()
+    error = sum(abs(row.predicted_salary - row.stated_salary) for row in tested)
+    assert error <= 0.5 * sum(abs(50000 - row.stated_salary) for row in tested)
+
+
+def test_empty_segments_are_started_anew(spark):
+    jobs = numbered(spark, "job_records", [{"tools": [f"tool{n % 20}"]} for n in range(60)])
+    assert {row.segment for row in segment_jobs(jobs, slots=2).collect()} == set(range(8))
+
+
+@pytest.mark.parametrize(
+    ("limit", "error"), [("MODEL_BYTES", ValueError), ("MAX_STEPS", ArithmeticError)]
+)
+def test_premiums_refuse_an_oversize_or_unsolved_model(spark, monkeypatch, limit, error):
+    monkeypatch.setattr(f"jobmart.models.ridge.{limit}", 1)
+    rows = [{"industry": "AB"[n % 2], "salary_avg": 30000.0 + 7000 * n} for n in range(5)]
+    with pytest.raises(error):
+        pay_premiums(numbered(spark, "postings", rows))
+
+
 def test_employer_names(spark):
     # Company names made up for the test.
     groups = {
