@@ -7,6 +7,7 @@ fall-backs and label look-ups are left to column expressions.
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Mapping
 from html import unescape
 from typing import NamedTuple
@@ -133,12 +134,15 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return offsets, np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def _depths(step: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    depth = step.cumsum(dtype=np.int32)
+    return depth - np.repeat(depth[bounds[:-1]], np.diff(bounds)) - (step > 0)
+
+
 def _nest(name: np.ndarray, step: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each element ends, and how many elements enclose each start tag."""
-    sizes = np.diff(bounds)
-    depth = step.cumsum(dtype=np.int32)
-    depth -= np.repeat(depth[bounds[:-1]], sizes) + (step > 0)
-    ends = np.where(step > 0, np.repeat(bounds[1:], sizes), np.arange(len(step), dtype=np.int32))
+    depth, page_end = _depths(step, bounds), np.repeat(bounds[1:], np.diff(bounds))
+    ends = np.where(step > 0, page_end, np.arange(len(step), dtype=np.int32))
     ends[bounds[:-1]] = bounds[1:]
 
     # Among the tags of one depth, each end tag comes right after its start tag.
@@ -147,23 +151,33 @@ def _nest(name: np.ndarray, step: np.ndarray, bounds: np.ndarray) -> tuple[np.nd
     tags = tags[level.astype(np.min_scalar_type(np.ptp(depth))).argsort(kind="stable")]
     closing = np.flatnonzero(step[tags] < 0)
     start, end = tags[closing - 1], tags[closing]
-    paired = (depth[end] >= 0) & (name[start] == name[end])
-    ends[start[paired]] = end[paired]
-
-    # The rare page with a stray or missing end tag is gone through tag by tag.
-    for page in np.unique(bounds.searchsorted(end[~paired])):
-        opened, open_names = [], []
-        for at in range(bounds[page - 1], bounds[page]):
-            depth[at] = len(opened)
-            if step[at] > 0:
-                ends[at] = bounds[page]
-                opened.append(at)
-                open_names.append(name[at])
-            elif step[at] < 0 and name[at] in open_names:
-                keep = len(opened) - 1 - open_names[::-1].index(name[at])
-                ends[opened[keep:]] = at
-                del opened[keep:], open_names[keep:]
-    return ends, depth
+    paired = (start < end) & (end < ends[start]) & (depth[start] == depth[end])
+    paired &= name[start] == name[end]
+    if paired.all():
+        ends[start] = end
+        return ends, depth
+
+    # An element with no stray or missing end tag inside it stands. The few others are matched anew.
+    flaws = np.bincount(end[~paired], minlength=len(step)).cumsum()
+    sound = paired & (flaws[start] == flaws[end])
+    ends[start[sound]] = end[sound]
+    loose, step, page = step != 0, step.astype(np.int32), None
+    loose[start[sound]] = loose[end[sound]] = False
+    places = np.flatnonzero(loose)
+    for at, tag, own_page in zip(places.tolist(), name[loose].tolist(), page_end[loose].tolist()):
+        if own_page != page:
+            page, opened, open_by_name = own_page, [], Counter()
+        if step[at] > 0:
+            opened.append((at, tag))
+            open_by_name[tag] += 1
+            continue
+        before, closed = len(opened), None
+        while open_by_name[tag] and closed != tag:
+            began, closed = opened.pop()
+            open_by_name[closed] -= 1
+            ends[began] = at
+        step[at] = len(opened) - before
+    return ends, _depths(step, bounds)
 
 
 class _Pages:
