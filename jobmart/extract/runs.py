@@ -1,5 +1,7 @@
 """What each run of the collector planned to fetch, and where it resumes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,39 @@ def describe_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def choose_runs(
+    runs: DataFrame,
+    run_ids: Sequence[int] | None = None,
+    first_page: int | None = None,
+    last_page: int | None = None,
+) -> DataFrame:
+    """The runs in `run_ids`, with their page ranges cut to the given pages. None takes all."""
+    if run_ids is not None:
+        runs = runs.where(F.col("run_id").isin(*run_ids))
+    return runs.withColumns(
+        {
+            "start_page": F.greatest("start_page", F.lit(first_page)),
+            "end_page": F.least("end_page", F.lit(last_page)),
+        }
+    )
+
+
 def marked_page(marker_json: str) -> Column:
-    """The integer `last_page` of a progress marker; 1 if the marker is absent or broken."""
-    # Spark ignores text after a lone object, so the marker is read as the first of two items.
-    items = f"concat('[', {marker_json}, ', {{}}]')"
-    strict = "map('allowSingleQuotes', 'false')"
-    markers = f"from_json({items}, 'array<struct<last_page: bigint>>', {strict})"
-    return F.expr(f"coalesce(if(size({markers}) = 2, {markers}[0].last_page, NULL), 1)")
+    """The integer `last_page` of a progress marker; 1 if the marker is absent or broken.
+
+    An integer too large for 64 bits counts as the nearest one that is not.
+    """
+
+    def member(kind: str) -> str:
+        # Spark ignores text after a lone object, so the marker is read as the first of two items.
+        items = f"concat('[', {marker_json}, ', {{}}]')"
+        strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+        markers = f"from_json({items}, 'array<struct<last_page: {kind}>>', {strict})"
+        return f"if(size({markers}) = 2, {markers}[0].last_page, NULL)"
+
+    is_integer = f"{member('string')} RLIKE '^-?[0-9]+$'"
+    oversize = f"if({is_integer}, bigint(sign({member('double')})) * {2**63 - 1}, NULL)"
+    return F.expr(f"coalesce({member('bigint')}, {oversize}, 1)")
 
 
 def resume_runs(runs: DataFrame, progress: DataFrame | None = None) -> DataFrame:
@@ -58,6 +86,7 @@ def planned_pages(runs: DataFrame) -> DataFrame:
     return (
         runs.where("start_page <= end_page")
         .selectExpr("*", f"explode({blocks}) AS _block")
+        .repartition(runs.sparkSession.sparkContext.defaultParallelism, "run_id", "_block")
         .selectExpr(*runs.columns, f"explode({pages}) AS page_no")
         .withColumn("url", page_url())
     )

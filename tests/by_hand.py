@@ -8,9 +8,28 @@ from datetime import UTC
 from functools import cache
 from html.parser import HTMLParser
 
-from jobmart.functions.skills import DESCRIPTION_SKILLS
 from jobmart.schemas import ENRICHED_COLUMNS, FIGURE_COLUMNS, LIST_COLUMNS
-from jobmart.sources.posting_csv import MISSING_TOKENS
+
+# Spelled out here, so that a slip in the library's lists fails a test.
+DESCRIPTION_SKILLS = (
+    "MySQL, PostgreSQL, MS SQL, MongoDB, Redis, AWS, GCP, Cloud SQL, CI/CD, IaC, GDPR, ASP.NET, "
+    "MVC, C#, SQL, SAP, S/4 HANA, JavaScript, Python, Java, Docker, Kubernetes, Hadoop, Spark, "
+    "Kafka, Airflow, Talend, Luigi, Tableau, Power BI, Looker, Scala, R, Pandas, NumPy, "
+    "Terraform, Helm, Jenkins, Elasticsearch, Snowflake, Databricks"
+).split(", ")
+TITLE_SKILLS = (
+    "python, sql, etl, big data, hadoop, spark, aws, gcp, azure, machine learning, llm, mongodb, "
+    "mysql, pandas, tableau, docker, kubernetes, data analysis, cloud, power bi, tensorflow, "
+    "pytorch"
+).split(", ")
+TITLE_STOP_WORDS = (
+    "工程師 資料 數據 analyst engineer scientist developer 人工智慧 機器學習 資深 主任 專案 管理 "
+    "系統 技術 資訊 研發 助理 中心 維運 應屆 新鮮人 應用 軟體 it php ml"
+).split()
+MISSING_TOKENS = (
+    ", N/A, n/a, NA, <NA>, #N/A, #N/A N/A, #NA, NULL, null, None, NaN, nan, -NaN, -nan, 1.#IND, "
+    "-1.#IND, 1.#QNAN, -1.#QNAN"
+).split(", ")
 
 
 class Element:

@@ -14,11 +14,14 @@ from jobmart.functions.expressions import literals
 from jobmart.functions.salary import salary_shape, with_salary_figures
 from jobmart.functions.skills import (
     DESCRIPTION_SKILLS,
+    TITLE_SKILLS,
+    TITLE_STOP_WORDS,
     clean_title,
     skills_anywhere,
     skills_as_words,
     tool_set,
 )
+from jobmart.sources.posting_csv import MISSING_TOKENS
 from tests import by_hand
 from tests.helpers import column_of, rows_of, table
 
@@ -156,3 +159,21 @@ def test_days_and_hours_are_utc(spark):
     hours = column_of(spark, moments, utc_hour, "timestamp")
     assert days == [date(1969, 12, 31), date(2025, 12, 31)]
     assert hours == [moment.replace(minute=0, second=0, microsecond=0) for moment in moments]
+
+
+def test_the_word_lists_are_the_agreed_ones():
+    assert list(DESCRIPTION_SKILLS) == by_hand.DESCRIPTION_SKILLS
+    assert list(TITLE_SKILLS) == by_hand.TITLE_SKILLS
+    assert list(TITLE_STOP_WORDS) == by_hand.TITLE_STOP_WORDS
+    assert list(MISSING_TOKENS) == by_hand.MISSING_TOKENS
+
+
+def test_markers_with_numbers_that_json_lacks_or_that_overflow(spark):
+    markers = {
+        '{"last_page": 7, "x": NaN}': 1,
+        '{"last_page": 99999999999999999999}': 2**63 - 1,
+        '{"last_page": -99999999999999999999}': 1 - 2**63,
+        '{"last_page": "99999999999999999999"}': 1,
+        '{"last_page": 1e30}': 1,
+    }
+    assert column_of(spark, markers, marked_page) == list(markers.values())
