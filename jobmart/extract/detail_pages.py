@@ -1,13 +1,15 @@
 """Descriptions, working conditions and requirements from the jobs' own pages."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from jobmart.functions.elements import Layout, Tag, every, extract, first
-from jobmart.functions.expressions import literal, named, struct_of
+from jobmart.functions.expressions import literal, named
 from jobmart.functions.markup import fetch_problem
 from jobmart.functions.text import ANY, NONE, UNKNOWN
+from jobmart.operators.dedup import drop_copies
+from jobmart.operators.joins import narrow_to
+from jobmart.operators.shaping import spread
+from jobmart.workspace import checkpoint
 
 # The headings and row labels of the board's detail page.
 DESCRIPTION_HEADING = "工作內容"
@@ -122,32 +124,37 @@ def with_details(pages: DataFrame, absent_tools: str = ANY) -> DataFrame:
     return _with_columns(pages, DESCRIPTION_LAYOUT | FIELD_LAYOUT, columns)
 
 
-def job_outcomes(described: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """What all of a job's fetches came to, one row per `job_id`.
+def fetches_of(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pages with a key in `wanted` and perhaps a few more, filtered before any html moves."""
+    return spread(narrow_to(pages, wanted), pages)
+
+
+def job_outcomes(pages: DataFrame) -> DataFrame:
+    """For each `job_id`: its number of `fetches`, and which of them matters.
 
-    A fetch is good if one of the first two places gave a description. `good` holds `fetch_id` and
-    `columns` of the first good fetch. For a job without one, `last` holds the `fetch_id`, `url`
-    and `html` of its latest fetch, and `reason` says what was wrong with it.
+    A fetch is good if one of the first two places gave a description. `good_id` is the first good
+    fetch. For a job without one, `last_id` is its latest fetch. Only ids and times are shuffled.
     """
-    is_good = "described AND rule < 3"
-    evidence = f"struct(fetch_id, url, if({is_good}, NULL, html) AS html)"
-    outcomes = described.groupBy("job_id").agg(
+    judged = with_description(pages).selectExpr(
+        "job_id", "fetch_id", "fetched_at", "described AND rule < 3 AS good"
+    )
+    outcomes = judged.groupBy("job_id").agg(
         *named(
             fetches="count(DISTINCT fetch_id)",
-            good=f"min_by({struct_of(['fetch_id', *columns])}, if({is_good}, fetch_id, NULL))",
-            last=f"max_by({evidence}, struct(fetched_at, fetch_id))",
+            good_id="min(if(good, fetch_id, NULL))",
+            last_id="if(any(good), NULL, max_by(fetch_id, struct(fetched_at, fetch_id)))",
         )
     )
-    return outcomes.withColumn("problem", fetch_problem("last.html")).selectExpr(
-        "job_id",
-        "fetches",
-        "good",
-        "if(good IS NULL, last, NULL) AS last",
-        "if(good IS NULL, coalesce(problem, 'no_description'), NULL) AS reason",
+    return checkpoint(outcomes)
+
+
+def failed_jobs(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The jobs of `outcomes` that no fetch described, with their last page source and a reason."""
+    failed = outcomes.where("good_id IS NULL").selectExpr("last_id AS fetch_id", "fetches")
+    sources = drop_copies(narrow_to(pages, failed.select("fetch_id")), "fetch_id")
+    return (
+        sources.join(failed, "fetch_id")
+        .withColumn("problem", fetch_problem("html"))
+        .selectExpr("job_id", "fetches", "fetch_id", "url", "html", "problem")
+        .selectExpr("* EXCEPT (problem)", "coalesce(problem, 'no_description') AS reason")
     )
-
-
-def failed_jobs(pages: DataFrame) -> DataFrame:
-    """The jobs that no fetch ever described, with their last page source and a reason."""
-    outcomes = job_outcomes(with_description(pages))
-    return outcomes.where("good IS NULL").selectExpr("job_id", "fetches", "last.*", "reason")

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.extract.runs import planned_pages
+from jobmart.extract.runs import planned_pages, within_runs
 from jobmart.functions.elements import Layout, Tag, every, extract, first
 from jobmart.functions.expressions import literal, named
 from jobmart.functions.markup import fetch_problem
 from jobmart.functions.text import ABSENT, is_present, job_id_from_link
 from jobmart.operators.dedup import drop_copies, keep_first
+from jobmart.operators.joins import fits_broadcast, narrow_to
+from jobmart.operators.shaping import spread
 from jobmart.schemas import LIST_TEXT_COLUMNS
+from jobmart.workspace import checkpoint
 
 EXPECTED_CARDS = 10
 USABLE = "problem IS NULL AND size(cards) > 0"
@@ -51,6 +54,18 @@ def parse_list_pages(pages: DataFrame, layout: Layout = PAGE_LAYOUT) -> DataFram
     )
 
 
+def parse_run_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Parse, once, the pages in the ranges of `runs`, and add the columns of their run.
+
+    Other pages are dropped at the scan. Runs too many to broadcast are joined after parsing.
+    """
+    if fits_broadcast(runs):
+        return checkpoint(parse_list_pages(spread(within_runs(pages, runs, "page_id"), pages)))
+    wanted = checkpoint(within_runs(pages.drop("html"), runs, "page_id").select("page_id"))
+    parsed = checkpoint(parse_list_pages(spread(narrow_to(pages, wanted), pages)))
+    return within_runs(parsed, runs, "page_id")
+
+
 def cards_of(parsed: DataFrame) -> DataFrame:
     """One row per card: its page's columns, its `pos` from 0 and the card columns.
 

@@ -46,10 +46,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a table that has few splits. A large table is not shuffled.
 
-    Pages compress so well that a file too small to split can hold minutes of parsing.
+    Pages compress so well that a file too small to split can hold minutes of parsing. If `rows`
+    are filtered from a table, pass that as `scan`.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 0.8 * cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < 0.8 * cores else rows

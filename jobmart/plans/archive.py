@@ -7,6 +7,7 @@ from jobmart.functions.expressions import named
 from jobmart.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, schema
 from jobmart.sources.stores import Store
 
+IDS_PER_FILE = 10_000
 ARCHIVE_SCHEMA = schema(
     kind=TEXT, fetch_date=DATE, id=LONG, url=TEXT, attempt=INT, fetched_at=TIMESTAMP, html=TEXT
 )
@@ -23,7 +24,13 @@ def archive(list_pages: DataFrame, detail_pages: DataFrame, output: str) -> Data
     """Add the fetches that `output` lacks, laid out by kind and UTC day; return the archive."""
     folders = ["kind", "fetch_date"]
     store = Store(
-        list_pages.sparkSession, output, ARCHIVE_SCHEMA, ["id", *folders], ["attempt"], folders
+        list_pages.sparkSession,
+        output,
+        ARCHIVE_SCHEMA,
+        keys=[*folders, "id"],
+        order=["attempt"],
+        partition_by=folders,
+        file_of=f"id div {IDS_PER_FILE}",
     )
     fetches = all_fetches(list_pages, detail_pages)
     store.add(fetches.withColumn("fetch_date", utc_date("fetched_at")))

@@ -1,32 +1,46 @@
 """The list job: each run's stored search pages to its postings file."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.extract.list_pages import (
     blocked_pages,
     cards_of,
     first_usable_fetches,
-    parse_list_pages,
+    parse_run_pages,
     thin_pages,
 )
-from jobmart.extract.runs import describe_runs, within_runs
+from jobmart.extract.runs import choose_runs, describe_runs
+from jobmart.functions.expressions import named
 from jobmart.functions.salary import with_salary_figures
 from jobmart.functions.text import output_name
 from jobmart.operators.dedup import keep_first
-from jobmart.operators.joins import narrow_to
+from jobmart.operators.joins import lookup_join
 from jobmart.plans.snapshots import write_snapshots
-from jobmart.schemas import LIST_COLUMNS
-from jobmart.sources.files import folder_name, write_files
-from jobmart.sources.versions import new_version
+from jobmart.schemas import LIST_COLUMNS, LONG, TABLES, TEXT, schema
+from jobmart.sources.files import exists, folder_name, no_rows, write_files
+from jobmart.sources.posting_csv import scan_csv_files
+from jobmart.sources.versions import complete_versions, latest_version, new_version
 from jobmart.workspace import checkpoint, run_together
 
 
-def collect(runs: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
+def collect(
+    runs: DataFrame,
+    list_pages: DataFrame,
+    output: str,
+    run_ids: Sequence[int] | None = None,
+    first_page: int | None = None,
+    last_page: int | None = None,
+    byte_order_mark: bool = False,
+) -> DataFrame:
     """Extract the pages in each run's range and return its postings, each job once.
 
-    A job keeps its first card by page and position. A new version of `output` gets:
+    A job keeps its first card by page and position. `run_ids`, `first_page` and `last_page` narrow
+    the work; what earlier versions hold for other runs stays. A new version of `output` gets:
 
     - `postings`: each run's 15 columns as CSV, named by run id, output base, category and date
+    - `manifest`: the runs taken, each with its folder and its full output name
     - `snapshots`: the same as it stood after every fifth page and the end page
     - `quarantine`: failed and challenge fetches, with a reason
     - `thin_pages`: pages with no cards, under ten cards or too few dates
@@ -34,27 +48,25 @@ def collect(runs: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
     A run without cards gets no CSV.
     """
     spark = runs.sparkSession
-    runs = describe_runs(runs).selectExpr(
+    runs = describe_runs(choose_runs(runs, run_ids, first_page, last_page)).selectExpr(
         "run_id", "jobcat_short", "run_date", "start_page", "end_page", "output_csv"
     )
-    # Nearly every page of a run is wanted, so pages are parsed where they lie and joined after.
-    pages = narrow_to(list_pages, runs.select("run_id"))
-    parsed = within_runs(checkpoint(parse_list_pages(pages)), runs, "page_id")
+    parsed = parse_run_pages(list_pages, runs)
     cards = cards_of(first_usable_fetches(parsed)).drop("page_id", "attempt", "fetched_at", "url")
     first_cards = keep_first(cards, ["run_id", "job_id"], ["page_no", "pos"])
     postings = checkpoint(with_salary_figures(first_cards))
 
-    files = (
-        postings.withColumn("output_name", output_name("output_csv"))
-        .withColumn("run", folder_name(spark, "run_id", "output_name"))
-        .selectExpr(*LIST_COLUMNS, "run")
-    )
+    in_order = _named(postings).orderBy("run", "page_no", "pos").selectExpr(*LIST_COLUMNS, "run")
+    manifest = _named(runs).select("run_id", "run", "output_name")
     with new_version(spark, output) as path:
         run_together(
             spark,
             [
-                lambda: write_files(files, f"{path}/postings", "csv", ["run"]),
-                lambda: write_snapshots(postings, f"{path}/snapshots"),
+                lambda: write_files(
+                    in_order, f"{path}/postings", "csv", ["run"], byte_order_mark, rebalance=False
+                ),
+                lambda: write_files(manifest, f"{path}/manifest"),
+                lambda: write_snapshots(postings, f"{path}/snapshots", byte_order_mark),
                 lambda: write_files(blocked_pages(parsed), f"{path}/quarantine"),
                 lambda: write_files(thin_pages(parsed), f"{path}/thin_pages"),
             ],
@@ -62,3 +74,39 @@ def collect(runs: DataFrame, list_pages: DataFrame, output: str) -> DataFrame:
     return postings.selectExpr(
         "run_id", "jobcat_short", "run_date", "page_no", "pos", *LIST_COLUMNS
     )
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("output_name", output_name("output_csv"))
+    return rows.withColumn("run", folder_name("run_id", "output_name"))
+
+
+def is_collected(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` is the output of a job, finished or not, rather than plain CSV files."""
+    return exists(spark, f"{folder}/version=1") or latest_version(spark, folder) is not None
+
+
+def read_collected(spark: SparkSession, output: str) -> DataFrame:
+    """The output of `collect` as a `posting_files` table, with each `run_id` as its `file_id`.
+
+    A run counts once, as the newest complete version that took it left it. Snapshots never count.
+    """
+    versions = complete_versions(spark, output)
+    folders = [f"{path}/postings" for path in versions if exists(spark, f"{path}/postings")]
+    if not folders:
+        return no_rows(spark, TABLES["posting_files"])
+    columns = schema(run_id=LONG, output_name=TEXT)
+    manifests = spark.read.schema(columns).parquet(*(f"{path}/manifest" for path in versions))
+    taken = "bigint(regexp_extract(_metadata.file_path, '([0-9]+)/manifest/[^/]+$')) AS version"
+    newest = keep_first(manifests.selectExpr("*", taken), ["run_id"], ["-version"])
+    newest = checkpoint(newest.selectExpr("*", "version || '/postings/run=' || run_id AS place"))
+
+    place = "regexp_extract(path, '=([0-9]+/postings/run=-?[0-9]+)_[^/]*/[^/]+$') AS place"
+    parts = scan_csv_files(spark, folders).selectExpr("*", place)
+    # A long run lies in several part files, each with a header.
+    ordered = "sort_array(collect_list(struct(path, content))).content"
+    rest = "substring(part, instr(part, '\\n') + 1)"
+    whole = f"array_join(transform({ordered}, (part, at) -> if(at = 0, part, {rest})), '')"
+    current = lookup_join(parts, newest, "place", ["path"])
+    files = current.groupBy(*named(file_id="run_id", file_name="output_name"))
+    return checkpoint(files.agg(*named(content=whole)))

@@ -1,27 +1,28 @@
 """The resumable job: new jobs from stored pages, enriched and added to the category stores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.extract.detail_pages import with_details
+from jobmart.extract.detail_pages import fetches_of, with_details
 from jobmart.extract.list_pages import (
     CARD_COLUMNS,
     USABLE,
     blocked_pages,
     cards_of,
     first_usable_fetches,
-    parse_list_pages,
+    parse_run_pages,
 )
-from jobmart.extract.runs import describe_runs, resume_runs, within_runs
+from jobmart.extract.runs import choose_runs, describe_runs, resume_runs
 from jobmart.functions.expressions import named
 from jobmart.functions.markup import fetch_problem
 from jobmart.functions.salary import with_salary_figures
 from jobmart.functions.skills import skills_as_words
 from jobmart.functions.text import BLANK
-from jobmart.operators.dedup import keep_first
-from jobmart.operators.joins import narrow_to
+from jobmart.operators.dedup import drop_copies, keep_first
 from jobmart.operators.shaping import union_all
-from jobmart.plans.upsert import STORE_KEYS, from_new, from_stored, job_store
+from jobmart.plans.upsert import STORE_KEYS, csv_job_store, from_new, from_stored
 from jobmart.schemas import ENRICHED_COLUMNS, INT, LONG, TEXT, TIMESTAMP, job_types, schema
 from jobmart.sources.files import no_rows, read_files, write_tables
 from jobmart.sources.stores import Store
@@ -46,21 +47,27 @@ def crawl(
     detail_pages: DataFrame,
     output: str,
     stored_jobs: DataFrame | None = None,
+    run_ids: Sequence[int] | None = None,
+    first_page: int | None = None,
+    last_page: int | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Resume each run, add the jobs that its category lacks, and return the stores.
 
-    `output` holds the CSV `stores`, which start from `stored_jobs`, the same new jobs as JSON in
-    `new_records`, and a version of `state` for each execution:
+    `run_ids`, `first_page` and `last_page` narrow the work. `output` holds the CSV `stores`, which
+    take in `stored_jobs` only while they are empty, the same new jobs as JSON in `new_records`,
+    and a version of `state` for each execution:
 
     - `progress`: the page up to which each run's pages have all been taken in
     - `waiting_jobs`: new jobs without a usable detail page, which the next execution tries again
+    - `outcomes`: how many jobs of each category were `seen`, were `added` and `failed`
     - `blocked_pages`: failed and challenge search pages
 
     State is saved after the rows, and adding a stored job again does nothing. So a restart after
     a stop at any point neither loses nor doubles a job.
     """
     spark = runs.sparkSession
-    stores = job_store(spark, f"{output}/stores", "csv")
+    stores = csv_job_store(spark, f"{output}/stores", byte_order_mark)
     new_records = Store(
         spark,
         f"{output}/new_records",
@@ -71,19 +78,18 @@ def crawl(
         file_format="json",
     )
     progress, waiting = _saved_state(spark, f"{output}/state")
-    seeds = [] if stored_jobs is None else [from_stored(stored_jobs)]
+    seeds = [from_stored(stored_jobs)] if stored_jobs is not None and stores.is_empty() else []
 
-    runs = describe_runs(resume_runs(runs, progress)).selectExpr(
+    resumed = describe_runs(resume_runs(choose_runs(runs, run_ids), progress)).selectExpr(
         "run_id", "jobcat_short", "started_at", "start_page", "end_page"
     )
-    parsed = checkpoint(parse_list_pages(within_runs(list_pages, runs, "page_id")))
+    resumed = checkpoint(resumed)
+    parsed = parse_run_pages(list_pages, choose_runs(resumed, None, first_page, last_page))
     sightings = cards_of(first_usable_fetches(parsed)).selectExpr(*SIGHTING_SCHEMA.names)
-    known = union_all([*seeds, stores.read()]).select(*STORE_KEYS).distinct()
-    new_jobs = checkpoint(
-        keep_first(
-            union_all([sightings, waiting]), STORE_KEYS, ["started_at", "run_id", "page_no", "pos"]
-        ).join(known, list(STORE_KEYS), "left_anti")
-    )
+    order = ["started_at", "run_id", "page_no", "pos"]
+    seen = checkpoint(keep_first(union_all([sightings, waiting]), STORE_KEYS, order))
+    known = seeds[0].select(*STORE_KEYS).distinct() if seeds else stores.rivals_of(seen)
+    new_jobs = checkpoint(seen.join(known, list(STORE_KEYS), "left_anti"))
 
     detailed = checkpoint(_with_first_usable_page(new_jobs, detail_pages))
     records = with_salary_figures(detailed.where("reason IS NULL"))
@@ -93,8 +99,9 @@ def crawl(
 
     still_waiting = detailed.where("reason IS NOT NULL")
     state = {
-        "progress": _progress(runs, parsed, progress),
+        "progress": _progress(resumed, parsed, progress),
         "waiting_jobs": still_waiting.selectExpr(*SIGHTING_SCHEMA.names, "reason", "html"),
+        "outcomes": _outcomes(seen, detailed),
         "blocked_pages": blocked_pages(parsed),
     }
     with new_version(spark, f"{output}/state") as path:
@@ -114,25 +121,34 @@ def _saved_state(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def _with_first_usable_page(jobs: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Add details and skills, or a `reason` and page source. One page per new job is parsed."""
-    ids = jobs.select("job_id").distinct()
-    fetches = narrow_to(detail_pages.select("job_id", "fetch_id", "html"), ids)
-    chosen = keep_first(
-        fetches.withColumn("problem", fetch_problem("html")),
-        ["job_id"],
-        ["problem IS NOT NULL", "fetch_id"],
-    )
-    wanted = chosen.join(ids.hint("merge"), "job_id", "left_semi")
-    details = with_details(wanted, absent_tools=BLANK).withColumns(
+    """Add details and skills, or a `reason` and page source. One page per new job is parsed.
+
+    That page is chosen by id alone and then read again, so no usable page is shuffled for a join.
+    """
+    fetches = fetches_of(detail_pages, jobs.select("job_id"))
+    judged = fetches.select("job_id", "fetch_id", fetch_problem("html").alias("problem"))
+    chosen = keep_first(judged, ["job_id"], ["problem IS NOT NULL", "fetch_id"])
+    chosen = checkpoint(chosen.select("fetch_id"))
+    pages = fetches_of(detail_pages, chosen).select("job_id", "fetch_id", "html")
+    parsed = with_details(pages.withColumn("problem", fetch_problem("html")), BLANK).withColumns(
         {
             "skills": skills_as_words("job_description", "other_conditions"),
             "html": F.expr("if(problem IS NULL, NULL, html)"),
         }
     )
+    details = drop_copies(parsed, "fetch_id").join(chosen, "fetch_id")
     reason = F.expr("if(fetch_id IS NULL, 'never_fetched', problem)")
     return jobs.join(details.hint("merge"), "job_id", "left").withColumn("reason", reason)
 
 
+def _outcomes(seen: DataFrame, detailed: DataFrame) -> DataFrame:
+    tried = detailed.selectExpr("jobcat_short", "reason IS NULL AS usable")
+    counts = named(
+        seen="count_if(usable IS NULL)", added="count_if(usable)", failed="count_if(NOT usable)"
+    )
+    return union_all([seen.select("jobcat_short"), tried]).groupBy("jobcat_short").agg(*counts)
+
+
 def _progress(runs: DataFrame, parsed: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each run's last page before its first gap, so that a page that comes late is not skipped."""
     taken = parsed.where(USABLE).select("run_id", "page_no").distinct()

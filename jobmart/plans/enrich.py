@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from jobmart.extract.detail_pages import failed_jobs, job_outcomes, with_details
+from jobmart.extract.detail_pages import failed_jobs, fetches_of, job_outcomes, with_details
 from jobmart.functions.skills import skills_anywhere
-from jobmart.operators.joins import lookup_join, narrow_to
+from jobmart.operators.dedup import drop_copies
+from jobmart.operators.joins import lookup_join
 from jobmart.operators.ranking import number_rows
+from jobmart.operators.shaping import spread, union_all
 from jobmart.plans.load import load_into
 from jobmart.schemas import DETAIL_COLUMNS, ENRICHED_COLUMNS
 from jobmart.sources.files import write_files, write_table
@@ -24,6 +26,7 @@ def enrich(
     run_date: date,
     start_idx: int = 0,
     end_idx: int | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Give each postings record the details and skills of its job's first good fetch.
 
@@ -38,22 +41,21 @@ def enrich(
         if end_idx is not None:
             rows = rows.where(f"record_no < {end_idx}")
 
-        pages = narrow_to(detail_pages, rows.select("job_id").distinct())
-        details = [name for name in DETAIL_COLUMNS if name != "skills"]
-        outcomes = job_outcomes(with_details(pages), details).drop("fetches")
-        skills = skills_anywhere("good.job_description", "good.other_conditions")
-        jobs = checkpoint(outcomes.withColumn("skills", skills))
+        outcomes = job_outcomes(fetches_of(detail_pages, rows.select("job_id").distinct()))
+        good, bad = _good_details(detail_pages, outcomes), failed_jobs(detail_pages, outcomes)
+        jobs = checkpoint(union_all([good, bad]))
         matched = checkpoint(lookup_join(rows, jobs, "job_id", row_id, "left"))
 
-        enriched = matched.where("good IS NOT NULL").selectExpr("*", "good.*")
+        enriched = matched.where("job_description IS NOT NULL")
         records = enriched.selectExpr(*ENRICHED_COLUMNS)
         reason = "coalesce(reason, if(job_id IS NULL, 'no_job_id', 'never_fetched')) AS reason"
-        failed = matched.where("good IS NULL").selectExpr(*row_id, "job_id", reason, "last.*")
+        failed = matched.where("job_description IS NULL")
+        failed = failed.selectExpr(*row_id, "job_id", reason, "fetch_id", "url", "html")
         name = f"{path}/detailed_jobs_{run_date:%Y%m%d}"
         run_together(
             spark,
             [
-                lambda: write_files(records, f"{name}.csv", "csv"),
+                lambda: write_files(records, f"{name}.csv", "csv", (), byte_order_mark),
                 lambda: write_files(records, f"{name}.json", "json"),
                 lambda: write_files(failed, f"{path}/quarantine"),
             ],
@@ -61,10 +63,20 @@ def enrich(
     return enriched.selectExpr(*row_id, "fetch_id", *ENRICHED_COLUMNS)
 
 
+def _good_details(detail_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """`job_id`, `fetch_id` and the detail columns, read from each job's good fetch alone."""
+    chosen = outcomes.where("good_id IS NOT NULL").selectExpr("good_id AS fetch_id")
+    details = with_details(fetches_of(detail_pages, chosen))
+    details = details.withColumn("skills", skills_anywhere("job_description", "other_conditions"))
+    parsed = details.select("job_id", "fetch_id", *DETAIL_COLUMNS)
+    return drop_copies(parsed, "fetch_id").join(chosen, "fetch_id")
+
+
 def quarantine_details(detail_pages: DataFrame, output: str) -> DataFrame:
     """Write the jobs that no fetch described as the new version of `output`, and return them."""
+    failed = failed_jobs(detail_pages, job_outcomes(spread(detail_pages)))
     with new_version(detail_pages.sparkSession, output) as path:
-        return write_table(failed_jobs(detail_pages), path)
+        return write_table(failed, path)
 
 
 def work_slices(postings: DataFrame, size: int = SLICE_SIZE) -> DataFrame:

@@ -16,7 +16,7 @@ from jobmart.schemas import (
     job_types,
     schema,
 )
-from jobmart.sources.files import for_spreadsheets, read_files, write_files, write_table
+from jobmart.sources.files import read_files, write_files, write_table
 from jobmart.sources.versions import new_version, read_versions
 
 BASE_NAME = "job_data"
@@ -33,7 +33,7 @@ def export_csv(records: DataFrame, output: str, byte_order_mark: bool = False) -
     """Write each distinct record as CSV with its lists joined, and return the files' rows."""
     rows = flatten_lists(_distinct_records(records))
     with new_version(records.sparkSession, output) as path:
-        write_files(for_spreadsheets(rows) if byte_order_mark else rows, path, "csv")
+        write_files(rows, path, "csv", byte_order_mark=byte_order_mark)
     return read_files(records.sparkSession, path, rows.schema, "csv")
 
 
@@ -64,7 +64,7 @@ def export_by_category(
     firsts = keep_first(rows, ["job_key", *_OUTPUT], ["row_id"])
     firsts = firsts.selectExpr(*CATEGORY_EXPORT_SCHEMA.names)
     with new_version(spark, output) as path:
-        write_files(for_spreadsheets(firsts) if byte_order_mark else firsts, path, "csv", _OUTPUT)
+        write_files(firsts, path, "csv", _OUTPUT, byte_order_mark)
     written = read_files(spark, path, CATEGORY_EXPORT_SCHEMA, "csv")
     return (
         written.groupBy(*_OUTPUT)

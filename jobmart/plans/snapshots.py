@@ -50,20 +50,22 @@ def _snapshot_name() -> Column:
     return output_name("output_csv", "concat('_pages_', start_page, '_to_', to_page)")
 
 
-def write_snapshots(postings: DataFrame, path: str) -> None:
+def write_snapshots(postings: DataFrame, path: str, byte_order_mark: bool = False) -> None:
     """Write each run's first cards into every snapshot that covers their page, as CSV.
 
     `postings` has the list columns, `page_no` and the columns of its described run. A snapshot's
-    folder is named by the run's id and the output name, as two runs may share that name.
+    folder is named by the run's id and the output name, as two runs may share that name. The
+    Parquet table in `PATH/_names/manifest` gives the full `output_name` of each `run` folder.
     """
     folders = ["jobcat_short", "run_date", "run"]
     rows = (
         postings.withColumn("flush_page", flush_page("page_no"))
         .withColumn("to_page", _snapshot_pages("flush_page"))
         .withColumn("output_name", _snapshot_name())
-        .withColumn("run", folder_name(postings.sparkSession, "run_id", "output_name"))
+        .withColumn("run", folder_name("run_id", "output_name"))
     )
-    write_files(rows.selectExpr(*LIST_COLUMNS, *folders), path, "csv", folders)
+    write_files(rows.selectExpr(*LIST_COLUMNS, *folders), path, "csv", folders, byte_order_mark)
+    write_files(rows.select("run_id", "run", "output_name").distinct(), f"{path}/_names/manifest")
 
 
 def snapshot_cards(cards: DataFrame, runs: DataFrame, output: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The category stores, which hold each job once per category and never replace a stored one."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,20 @@ STORE_SCHEMA = schema(
 )
 
 
-def job_store(
-    spark: SparkSession, folder: str, file_format: str = "parquet", kind: type[Store] = Store
-) -> Store:
+def job_store(spark: SparkSession, folder: str, kind: type[Store] = Store) -> Store:
     """The category stores in `folder`, one subfolder per category."""
     order = ["origin <> 'stored'", "source_id"]
-    return kind(spark, folder, STORE_SCHEMA, STORE_KEYS, order, ["jobcat_short"], file_format)
+    return kind(spark, folder, STORE_SCHEMA, STORE_KEYS, order, ["jobcat_short"])
+
+
+def csv_job_store(spark: SparkSession, folder: str, byte_order_mark: bool = False) -> Store:
+    """The category stores as CSV files of just the 26 job columns."""
+    return replace(
+        job_store(spark, folder),
+        file_format="csv",
+        index_only=["origin", "source_id"],
+        byte_order_mark=byte_order_mark,
+    )
 
 
 def _store_rows(rows: DataFrame, origin: str, source_id: str) -> DataFrame:
@@ -46,8 +56,11 @@ def from_new(records: DataFrame, source_id: str = "record_id") -> DataFrame:
 
 
 def upsert(records: DataFrame, output: str, stored_jobs: DataFrame | None = None) -> DataFrame:
-    """Merge `records`, after any `stored_jobs`, into the stores in `output`; return the stores."""
+    """Merge `records` into the stores in `output`, and return the stores.
+
+    Stores that are still empty start from `stored_jobs`, which later merges do not read again.
+    """
     store = job_store(records.sparkSession, output)
-    earlier = [] if stored_jobs is None else [from_stored(stored_jobs)]
+    earlier = [from_stored(stored_jobs)] if stored_jobs is not None and store.is_empty() else []
     store.add(union_all([*earlier, from_new(records)]))
     return store.read()

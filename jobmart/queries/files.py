@@ -16,7 +16,7 @@ from jobmart.queries.shared_sql import (
     present,
 )
 from jobmart.sources.posting_csv import audit_files, bad_records, split_records
-from jobmart.sources.tables import read_for_parsing, read_optional_table, read_table
+from jobmart.sources.tables import read_for_parsing, read_optional_table, read_table, whole_or_empty
 from jobmart.workspace import scratch_folder
 
 _TEXTS_SQL = f"{LIST_TEXTS_SQL}, {DETAIL_TEXTS_SQL}"
@@ -56,7 +56,8 @@ FROM postings"""
 
 def seen_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job ids that each category store holds. An absent or unreadable store has none."""
-    return stored_ids(read_optional_table(spark, data_dir, "stored_jobs", skip_unreadable=True))
+    keys = read_optional_table(spark, data_dir, "stored_jobs").select("jobcat_short", "job_id")
+    return stored_ids(whole_or_empty(keys))
 
 
 SEEN_JOB_IDS_SQL = """

@@ -35,42 +35,54 @@ _NO_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": True,
 }
 
+# Enough for the smallest double.
+_MOST_DECIMALS = 340
+
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    byte_order_mark: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write to a path that does not exist yet, in a subfolder for each `partition_by` value.
 
-    Rows are rebalanced first: a small subfolder gets one file, a large one is shared by tasks.
-    CSV cannot hold lists, so there they are joined with commas.
+    Rows are rebalanced first, unless the caller has arranged them: a small subfolder gets one file,
+    a large one is shared by tasks. In CSV, lists are joined with commas and figures have no
+    exponent. Excel needs a `byte_order_mark` to see that a CSV file is UTF-8.
     """
     if file_format == "csv":
-        rows = flatten_lists(rows)
+        rows = _as_csv_cells(rows)
+        if byte_order_mark:
+            first = next(name for name in rows.columns if name not in partition_by)
+            rows = rows.withColumnRenamed(first, f"\N{BYTE ORDER MARK}{first}")
     options = FORMAT_OPTIONS[file_format] | _NO_LOCAL_CHECKSUMS
     if not partition_by:
         rows.write.save(path, file_format, **options)
         return
     with preferring(rows.sparkSession, file_settings(rows.sparkSession)):
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        writer.save(path, file_format, **options)
+        arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
+        arranged.write.partitionBy(*partition_by).save(path, file_format, **options)
 
 
-def folder_name(spark: SparkSession, key: str, label: str) -> Column:
-    """`KEY_LABEL` as a folder name. The key keeps it unique if the label has to be changed.
+def _as_csv_cells(rows: DataFrame) -> DataFrame:
+    def plain(name: str) -> Column:
+        spelled_out = f"format_number({name}, '0.0{'#' * _MOST_DECIMALS}')"
+        return F.expr(f"if(contains(string({name}), 'E'), {spelled_out}, string({name}))")
+
+    figures = [name for name, kind in rows.dtypes if kind == "double"]
+    return flatten_lists(rows).withColumns({name: plain(name) for name in figures})
 
-    A label too long for a file system keeps its end. A JVM started in a locale other than UTF-8
-    cannot create local files with Chinese names, so there the label is reduced to ASCII.
-    """
-    if spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") != "UTF-8":
-        label = f"regexp_replace({label}, '[^ -~]', '_')"
-    fitting = f"if(octet_length({label}) > 200, right({label}, 64), {label})"
-    return F.expr(f"concat({key}, '_', {fitting})")
 
+def folder_name(key: str, label: str) -> Column:
+    """`KEY_LABEL` as a folder name in ASCII: URL-encoded, with `~` in place of `%`.
 
-def for_spreadsheets(rows: DataFrame) -> DataFrame:
-    """Make each CSV file of `rows` open with a byte order mark, which Excel needs to see UTF-8."""
-    first = rows.columns[0]
-    return rows.withColumnRenamed(first, f"\N{BYTE ORDER MARK}{first}")
+    A label too long for a file system is given by its MD5, so list full labels in a manifest.
+    """
+    encoded = f"replace(replace(url_encode({label}), '*', '%2A'), '%', '~')"
+    return F.expr(f"concat({key}, '_', if(length({encoded}) > 200, md5({label}), {encoded}))")
 
 
 def read_files(

@@ -52,12 +52,19 @@ _OPEN_FIELD = rf'^"{_IN_QUOTES}\z'
 _DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def read_posting_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at or under `path` as a `posting_files` table, numbered in path order."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+def scan_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `path` and text `content` of each CSV file at or under `paths`."""
+    options = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+    files = spark.read.load(list(paths), "binaryFile", **options)
+    return files.selectExpr("path", "make_valid_utf8(string(content)) AS content")
+
+
+def read_posting_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The CSV files at or under `paths` as a `posting_files` table, numbered in path order."""
+    files = scan_csv_files(spark, paths)
     numbers = number_rows(files.select("path"), ["path"])
-    return lookup_join(files, numbers, "path", ["path"]).select(
-        *named(file_id="row_idx", file_name="path", content="make_valid_utf8(string(content))")
+    return lookup_join(files, numbers, "path", ["path"]).selectExpr(
+        "row_idx AS file_id", "path AS file_name", "content"
     )
 
 
@@ -92,12 +99,15 @@ def _lines(files: DataFrame, columns: Sequence[str], ignore_case: bool) -> DataF
 
 
 def split_records(
-    files: DataFrame, columns: Sequence[str] = LIST_COLUMNS, ignore_case: bool = False
+    files: DataFrame,
+    columns: Sequence[str] = LIST_COLUMNS,
+    ignore_case: bool = False,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
     """Every record of the files that have a `job_id` column.
 
     Gives `file_id`, `record_no` from 0 and `columns`, matched by header name and with
-    missing-value tokens as null. A bad record has a `reason` and its raw text in `record`.
+    the `missing` tokens as null. A bad record has a `reason` and its raw text in `record`.
     """
     is_large = f"octet_length(content) > {LARGE_FILE_BYTES}"
     small = _lines(files.where(f"NOT {is_large}"), columns, ignore_case)
@@ -105,7 +115,7 @@ def split_records(
     lines = small.union(large.repartition("file_id", "line_no"))
     lines = with_costly_column(lines, "fields", F.expr(_fields("record")))
     ordered = _unquoted("transform(places, place -> get(fields, int(place) - 1))")
-    cells = f"transform({ordered}, cell -> if(cell IN ({literals(MISSING_TOKENS)}), NULL, cell))"
+    cells = f"transform({ordered}, cell -> if(cell IN ({literals(missing)}), NULL, cell))"
     lines = with_costly_column(lines, "cells", F.expr(cells))
 
     cell = {name: f"get(cells, {at})" for at, name in enumerate(columns)}

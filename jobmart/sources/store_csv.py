@@ -1,30 +1,72 @@
-"""Category stores kept as plain CSV files, one `BASE_jobcat_CODE.csv` per category."""
+"""Category stores kept as CSV: files named `BASE_jobcat_CODE.csv`, or the output of a crawl."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.functions.expressions import literal
+from jobmart.functions.salary import finite
+from jobmart.functions.text import MISSING_CELLS
 from jobmart.operators.joins import lookup_join
-from jobmart.schemas import ENRICHED_COLUMNS, TABLES
-from jobmart.sources.files import exists, no_rows
-from jobmart.sources.posting_csv import read_posting_files, split_records
+from jobmart.schemas import ENRICHED_COLUMNS, FIGURE_COLUMNS, TABLES
+from jobmart.sources.files import exists, no_rows, write_tables
+from jobmart.sources.posting_csv import MISSING_TOKENS, read_posting_files, split_records
+from jobmart.sources.versions import complete_versions, new_version
 from jobmart.workspace import checkpoint
 
-_CATEGORY_IN_NAME = r"_jobcat_([^/_.]+)[^/]*$"
+_LOG = logging.getLogger(__name__)
+
+_IN_FOLDER = f"regexp_extract(file_name, {literal(r'/jobcat_short=([^/]+)/[^/]+$')})"
+_IN_NAME = f"regexp_extract(file_name, {literal(r'_jobcat_([^/_.]+)[^/]*$')})"
+_CATEGORY = f"""
+    CASE {_IN_FOLDER} WHEN '' THEN nullif({_IN_NAME}, '')
+                      WHEN '__HIVE_DEFAULT_PARTITION__' THEN ''
+                      ELSE try_url_decode(replace({_IN_FOLDER}, '+', '%2B'))
+    END AS jobcat_short"""
 
 
-def read_store_files(spark: SparkSession, path: str) -> DataFrame:
-    """The good records of the store files at or under `path`, as a `stored_jobs` table.
+def read_store_files(spark: SparkSession, path: str, report_to: str | None = None) -> DataFrame:
+    """The jobs in the store files at or under `path`, as a `stored_jobs` table.
 
-    An absent path is an empty store, and a file whose name has no category is not a store.
-    Column names may be in any case.
+    An absent path is an empty store. Column names may be in any case. A damaged record stays a
+    stored job if its id can be read, and a figure that is no number is null. Damaged records, and
+    files without a category or without job records, are counted in a warning. A new version of
+    `report_to` lists them as `bad_records`, with their raw text, and `skipped_files`.
     """
-    if not exists(spark, path):
+    if exists(spark, f"{path}/stores/version=1") or exists(spark, f"{path}/state"):
+        path = f"{path}/stores"
+    versions = complete_versions(spark, path)
+    if not versions and (not exists(spark, path) or exists(spark, f"{path}/version=1")):
         return no_rows(spark, TABLES["stored_jobs"])
-    category = f"regexp_extract(file_name, {literal(_CATEGORY_IN_NAME)}) AS jobcat_short"
-    files = read_posting_files(spark, path).selectExpr("*", category).where("jobcat_short <> ''")
-    records = split_records(files, ENRICHED_COLUMNS, ignore_case=True)
-    records = checkpoint(records.where("reason IS NULL"))
-    categories = files.select("file_id", "jobcat_short")
-    return lookup_join(records, categories, "file_id", ["record_no"]).selectExpr(
-        "shiftleft(file_id, 31) + record_no AS stored_id", "jobcat_short", *ENRICHED_COLUMNS
+
+    files = read_posting_files(spark, *(versions or [path])).selectExpr("*", _CATEGORY)
+    names = checkpoint(files.select("file_id", "file_name", "jobcat_short"))
+    # In a crawl's own files, a cell such as "None" is a value.
+    missing = MISSING_CELLS if versions else MISSING_TOKENS
+    stores = files.where("jobcat_short IS NOT NULL")
+    records = checkpoint(split_records(stores, ENRICHED_COLUMNS, ignore_case=True, missing=missing))
+    records = lookup_join(records, names, "file_id", ["record_no"])
+    _report(names, records, report_to)
+    return (
+        records.where("job_id IS NOT NULL OR reason IS NULL OR reason = 'bad_figure'")
+        .withColumns({name: finite(name) for name in FIGURE_COLUMNS})
+        .selectExpr(
+            "shiftleft(file_id, 31) + record_no AS stored_id", "jobcat_short", *ENRICHED_COLUMNS
+        )
     )
+
+
+def _report(files: DataFrame, records: DataFrame, folder: str | None) -> None:
+    bad = records.where("reason IS NOT NULL")
+    skipped = files.join(records.select("file_id").distinct(), "file_id", "left_anti")
+    problems = {
+        "bad_records": bad.select("file_name", "record_no", "job_id", "reason", "record"),
+        "skipped_files": skipped.selectExpr(
+            "file_name", "if(jobcat_short IS NULL, 'no_category', 'no_job_records') AS reason"
+        ),
+    }
+    if any(counts := [rows.count() for rows in problems.values()]):
+        _LOG.warning("The stores have %d damaged records, and %d files were skipped", *counts)
+    if folder:
+        with new_version(files.sparkSession, folder) as path:
+            write_tables(problems, path)

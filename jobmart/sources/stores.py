@@ -2,27 +2,41 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmart.functions.expressions import struct_of
 from jobmart.operators.dedup import keep_first
-from jobmart.operators.joins import narrow_to
+from jobmart.operators.joins import fits_broadcast, narrow_to
 from jobmart.operators.shaping import conform
-from jobmart.sources.files import write_files
-from jobmart.sources.versions import complete_versions, new_version, read_versions
+from jobmart.sources.files import no_rows, write_files
+from jobmart.sources.versions import (
+    complete_versions,
+    latest_version,
+    merge_versions,
+    new_version,
+    read_versions,
+)
 from jobmart.workspace import cached
 
+_INDEX = "_index/keys"
+_LONGEST_VALUE_LIST = 1000
+
 
 @dataclass(frozen=True)
 class Store:
     """A table in which a stored row always wins. Each batch adds a version with its new keys.
 
-    Stored files are never rewritten, so a merge writes no more than the batch, a replayed batch
-    adds nothing and a failed one leaves the store as it was. Keys must not be null. Within a
-    batch, the row lowest in `order` wins.
+    Stored files are never changed, so a replayed batch adds nothing and a failed one leaves the
+    store as it was. A batch reads only the keys of the subfolders that it touches. Keys must not
+    be null. Within a batch, the row lowest in `order` wins.
+
+    A CSV or JSON store also keeps its keys in Parquet, with the `index_only` columns that its files
+    leave out. `file_of` is an expression on the keys whose equal values go to one file. With it,
+    one shuffle both drops copies and lays out the files.
     """
 
     spark: SparkSession
@@ -32,61 +46,115 @@ class Store:
     order: Sequence[str]
     partition_by: Sequence[str]
     file_format: str = "parquet"
+    index_only: Sequence[str] = ()
+    byte_order_mark: bool = False
+    file_of: str | None = None
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return latest_version(self.spark, self.folder) is None
 
     def read(self) -> DataFrame:
         """One row per key. A store that does not exist yet is empty."""
-        return self._written_rows()
+        return self._settled_rows(complete_versions(self.spark, self.folder))
+
+    def rivals_of(self, batch: DataFrame) -> DataFrame:
+        """The stored keys that `batch` has too, and perhaps a few more. Nothing stored is moved."""
+        paths = complete_versions(self.spark, self.folder)
+        stored = self._file_rows(paths) if self.file_format == "parquet" else self._index(paths)
+        for name in set(self.partition_by) & set(self.keys):
+            stored = stored.where(_among_values_of(batch, name))
+        return narrow_to(self._standing(stored), batch.select(*self.keys))
 
     def add(self, batch: DataFrame) -> None:
         """Store the rows of `batch` that are new. Columns that it lacks are null."""
-        firsts = keep_first(conform(batch, self.schema), self.keys, self.order)
-        if not complete_versions(self.spark, self.folder):
+        firsts = self._firsts(conform(batch, self.schema))
+        if self.is_empty():
             if not batch.isEmpty():
-                self._write(firsts)
+                self._publish(firsts)
             return
-        with cached(firsts):
-            # For a small batch the store's keys are scanned once and not shuffled.
-            rivals = narrow_to(self._rivals(), firsts.select(*self.keys))
-            with cached(rivals):
-                new = self._unbeaten(firsts, rivals)
-                if not new.isEmpty():
-                    self._write(new)
-
-    def _rivals(self) -> DataFrame:
-        return self._written_rows().select(*self.keys)
+        with cached(firsts), cached(self.rivals_of(firsts)) as rivals:
+            new = self._unbeaten(firsts, F.broadcast(rivals) if fits_broadcast(rivals) else rivals)
+            if not new.isEmpty():
+                self._publish(new)
+        merge_versions(self.spark, self.folder, self._rewrite)
+
+    def _firsts(self, rows: DataFrame) -> DataFrame:
+        if not self.file_of:
+            return keep_first(rows, self.keys, self.order)
+        rows = rows.withColumn("_file", F.expr(self.file_of))
+        laid_out = rows.repartition(*self.partition_by, "_file")
+        return keep_first(laid_out, [*self.keys, "_file"], self.order).drop("_file")
+
+    def _standing(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self.keys)
 
     def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         return rows.join(rivals, list(self.keys), "left_anti")
 
-    def _written_rows(self) -> DataFrame:
-        rows = read_versions(self.spark, self.folder, self.schema, self.file_format).drop("version")
+    def _settled_rows(self, paths: Sequence[str]) -> DataFrame:
+        rows = self._file_rows(paths)
+        if self.index_only:
+            rows = rows.join(self._index(paths), list(self.keys), "left")
+        return rows.select(*self.schema.names)
+
+    def _file_rows(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType([field for field in self.schema if field.name not in self.index_only])
+        rows = read_versions(self.spark, self.folder, schema, self.file_format, paths)
         # Spark reads the subfolder of an empty text back as null.
         texts = [name for name in self.partition_by if (name, "string") in rows.dtypes]
-        return rows.fillna("", texts)
+        return rows.drop("version").fillna("", texts)
+
+    def _index(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType([self.schema[name] for name in (*self.keys, *self.index_only)])
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{path}/{_INDEX}" for path in paths))
 
-    def _write(self, rows: DataFrame) -> None:
+    def _publish(self, rows: DataFrame) -> None:
         with new_version(self.spark, self.folder) as path:
-            ordered = rows.selectExpr(*self.schema.names)
-            write_files(ordered, path, self.file_format, self.partition_by)
+            self._write(rows, path, rebalance=not self.file_of)
+
+    def _rewrite(self, paths: Sequence[str], path: str) -> None:
+        self._write(self._settled_rows(paths), path, rebalance=True)
+
+    def _write(self, rows: DataFrame, path: str, rebalance: bool) -> None:
+        rows = rows.selectExpr(*self.schema.names)
+        layout = self.file_format, self.partition_by, self.byte_order_mark, rebalance
+        write_rows = partial(write_files, rows.drop(*self.index_only), path, *layout)
+        if self.file_format == "parquet":
+            write_rows()
+            return
+        with cached(rows):
+            write_rows()
+            index = rows.select(*self.keys, *self.index_only).sortWithinPartitions(*self.keys)
+            write_files(index, f"{path}/{_INDEX}")
 
 
 class EarliestStore(Store):
     """A store in which the row lowest in `order` wins even if a later batch brings it.
 
     What it holds is then the same for any split of a stream into batches. A late winner is added
-    beside the row it beats, and reading settles between them.
+    beside the row it beats, and reading or merging settles between them.
     """
 
-    def read(self) -> DataFrame:
-        rows = self._written_rows()
-        single_batch = len(complete_versions(self.spark, self.folder)) < 2
-        return rows if single_batch else keep_first(rows, self.keys, self.order)
+    def _settled_rows(self, paths: Sequence[str]) -> DataFrame:
+        rows = super()._settled_rows(paths)
+        return rows if len(paths) < 2 else keep_first(rows, self.keys, self.order)
 
-    def _rivals(self) -> DataFrame:
-        return self._written_rows().selectExpr(*self.keys, f"{struct_of(self.order)} AS rank")
+    def _standing(self, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr(*self.keys, f"{struct_of(self.order)} AS rank")
 
     def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         renamed = rivals.toDF(*(f"_{name}" for name in rivals.columns))
         same_key = " AND ".join(f"{key} = _{key}" for key in self.keys)
         beaten = F.expr(f"{same_key} AND _rank <= {struct_of(self.order)}")
         return rows.join(renamed, beaten, "left_anti")
+
+
+def _among_values_of(batch: DataFrame, name: str) -> Column:
+    """A filter that a scan can prune by: the batch's values of a column, or else their range."""
+    values = [row[0] for row in batch.select(name).distinct().take(_LONGEST_VALUE_LIST + 1)]
+    if len(values) <= _LONGEST_VALUE_LIST:
+        return F.col(name).isin(values)
+    return F.col(name).between(*batch.select(F.min(name), F.max(name)).first())

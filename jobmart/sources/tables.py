@@ -1,10 +1,18 @@
 """The input tables: `NAME.parquet`, a file or a folder of files, in one data folder."""
 
+import logging
+from functools import partial
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators.shaping import spread
 from jobmart.schemas import TABLES
 from jobmart.sources.files import exists, no_rows
+from jobmart.workspace import run_together
+
+_LOG = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,14 +25,36 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spread(read_table(spark, data_dir, name))
 
 
-def read_optional_table(
-    spark: SparkSession, data_dir: str, name: str, skip_unreadable: bool = False
-) -> DataFrame:
-    """Scan a table that counts as empty while it doesn't exist, optionally past damaged files."""
-    path = f"{data_dir}/{name}.parquet"
-    if not exists(spark, path):
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table that counts as empty while it doesn't exist."""
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
         return no_rows(spark, TABLES[name])
-    return spark.read.schema(TABLES[name]).load(path, "parquet", ignoreCorruptFiles=skip_unreadable)
+    return read_table(spark, data_dir, name)
+
+
+def whole_or_empty(scan: DataFrame) -> DataFrame:
+    """A Parquet scan if all of it can be read. Else no rows, and a warning that names the files.
+
+    Part of a table would pass for all of it.
+    """
+    spark = scan.sparkSession
+    if _is_readable(scan):
+        return scan
+    files = scan.inputFiles()
+    checks = [partial(_is_readable, spark.read.schema(scan.schema).parquet(f)) for f in files]
+    damaged = [file for file, readable in zip(files, run_together(spark, checks)) if not readable]
+    _LOG.warning("Taking a table as empty, as these files are unreadable: %s", ", ".join(damaged))
+    return no_rows(spark, scan.schema)
+
+
+def _is_readable(scan: DataFrame) -> bool:
+    try:
+        scan.write.format("noop").mode("append").save()
+    except (PySparkException, Py4JJavaError) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return False
+    return True
 
 
 def stream_table(

@@ -2,10 +2,16 @@
 
 A job writes into `FOLDER/version=N` and marks it complete at the very end. Readers see complete
 versions only, so a failed job changes nothing for them. A folder has one writer at a time.
+
+Where each version holds one batch, every eight versions of a size are merged into one that replaces
+them. Readers then open at most seven folders per power of eight, and a row is rewritten once per
+power of eight.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -13,15 +19,31 @@ from pyspark.sql.types import StructField, StructType
 from jobmart.schemas import INT
 from jobmart.sources.files import locate, read_files
 
+MERGE_EVERY = 8
+
 _PREFIX = "version="
 _COMPLETE = "_COMPLETE"
+_MERGED = "_MERGED_FROM_{}_TIER_{}"
+
+
+class Version(NamedTuple):
+    """A complete version. It stands for all from number `first` on, merged `tier` times over."""
+
+    path: str
+    first: int
+    tier: int
 
 
 def _names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
+        return []
+    # The whole listing crosses from the JVM as one text, not with several calls per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -29,18 +51,32 @@ def _numbers(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
 
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
+    numbers = _numbers(spark, folder)
+    while numbers:
+        number = numbers.pop()
+        path = f"{folder}/{_PREFIX}{number}"
+        names = _names_in(spark, path)
+        if _COMPLETE in names:
+            merged = re.search(_MERGED.format("([0-9]+)", "([0-9]+)"), " ".join(names))
+            first, tier = map(int, merged.groups()) if merged else (number, 0)
+            yield Version(path, first, tier)
+            numbers = [earlier for earlier in numbers if earlier < first]
+
+
 def complete_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the complete versions, oldest first. An absent folder has none."""
-    file_system, pattern = locate(spark, f"{folder}/{_PREFIX}*/{_COMPLETE}")
-    names = [mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern)]
-    numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-    return [f"{folder}/{_PREFIX}{number}" for number in numbers]
+    """The paths of the complete versions that no merge has replaced, oldest first."""
+    return [version.path for version in _newest_first(spark, folder)][::-1]
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version, if there is one."""
-    versions = complete_versions(spark, folder)
-    return versions[-1] if versions else None
+    return next((version.path for version in _newest_first(spark, folder)), None)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    file_system, mark = locate(spark, path)
+    file_system.create(mark, False).close()
 
 
 @contextmanager
@@ -49,13 +85,33 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     path = f"{folder}/{_PREFIX}{max(_numbers(spark, folder), default=0) + 1}"
     yield path
     if any(not name.startswith(("_", ".")) for name in _names_in(spark, path)):
-        file_system, mark = locate(spark, f"{path}/{_COMPLETE}")
-        file_system.create(mark, False).close()
+        _mark(spark, f"{path}/{_COMPLETE}")
+
+
+def merge_versions(
+    spark: SparkSession, folder: str, rewrite: Callable[[Sequence[str], str], None]
+) -> None:
+    """Make the merges that are due. `rewrite` writes the rows of some versions to a new path."""
+    while len(_numbers(spark, folder)) >= MERGE_EVERY:
+        live = list(_newest_first(spark, folder))
+        tiers = [version.tier for version in live]
+        full = [tier for tier in tiers if tiers.count(tier) >= MERGE_EVERY]
+        if not full:
+            return
+        due = [version for version in live if version.tier <= full[0]]
+        with new_version(spark, folder) as path:
+            rewrite([version.path for version in due], path)
+            _mark(spark, f"{path}/{_MERGED.format(due[-1].first, full[0] + 1)}")
 
 
 def read_versions(
-    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    paths: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows of all complete versions, each with its `version` number."""
+    """The rows of all complete versions, or of those in `paths`, each with its `version` number."""
     numbered = StructType([*schema, StructField("version", INT)])
-    return read_files(spark, folder, numbered, file_format, complete_versions(spark, folder))
+    paths = complete_versions(spark, folder) if paths is None else paths
+    return read_files(spark, folder, numbered, file_format, paths)

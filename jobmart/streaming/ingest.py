@@ -59,9 +59,9 @@ def upsert_records(
 ) -> StreamJob:
     """Merge arriving enriched records into `OUTPUT/stores`, never replacing a stored job.
 
-    Any `stored_jobs` that the stores lack are added at once, before the stream starts.
+    Stores that are still empty start from `stored_jobs`, which a restart does not read again.
     """
     stores = job_store(records.sparkSession, f"{output}/stores", kind=EarliestStore)
-    if stored_jobs is not None:
+    if stored_jobs is not None and stores.is_empty():
         stores.add(from_stored(stored_jobs))
     return StreamJob(from_new(records), output, stores.add, stores.read)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.operators.dedup import keep_first
 from jobmart.session import preferring
 from jobmart.sources.files import write_files
-from jobmart.sources.versions import new_version, read_versions
+from jobmart.sources.versions import merge_versions, new_version, read_versions
 from jobmart.workspace import cached
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB and saved as changes only.
@@ -53,13 +53,14 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], output: str) -> Stre
     """Keep a streaming aggregate as a table: a batch writes the rows it changed, the newest win."""
     spark, folder = aggregate.sparkSession, f"{output}/table"
 
+    def read(paths: Sequence[str] | None = None) -> DataFrame:
+        changes = read_versions(spark, folder, aggregate.schema, paths=paths)
+        return keep_first(changes, keys, ["-version"]).drop("version")
+
     def store_batch(changed: DataFrame) -> None:
         with cached(changed), new_version(spark, folder) as path:
             if changed.count():
                 write_files(changed.hint("rebalance"), path)
-
-    def read() -> DataFrame:
-        changes = read_versions(spark, folder, aggregate.schema)
-        return keep_first(changes, keys, ["-version"]).drop("version")
+        merge_versions(spark, folder, lambda paths, path: write_files(read(paths), path))
 
     return StreamJob(aggregate, output, store_batch, read, output_mode="update")

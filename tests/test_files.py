@@ -1,6 +1,7 @@
 """Stores, exports, versions and the shared folder."""
 
 import random
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from jobmart.plans import exports
 from jobmart.plans.upsert import job_store, upsert
 from jobmart.queries.files import seen_job_ids
+from jobmart.sources import stores as stores_module
+from jobmart.sources import versions
 from jobmart.sources.files import write_table
 from jobmart.sources.posting_csv import good_records, read_posting_files, split_records
 from jobmart.sources.store_csv import read_store_files
 from jobmart.sources.versions import complete_versions
 from jobmart.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_same_rows, csv_rows, data_files, json_rows, table
+from tests.helpers import assert_same_rows, csv_rows, data_files, json_rows, table, write_tables
 
 
 def records(spark, *jobs):
@@ -159,3 +162,90 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_odd_cell_never_loses_a_stored_job_and_is_reported(spark, tmp_path):
+    # Deliberately damaged records, made up for the test.
+    lines = ["job_id,job_title,salary_avg", "a,old,1", "b,old,面議", "c,old,1.2E7", "d,old", ',"cut']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/x_jobcat_1.csv").write_text("\n".join(lines), "utf-8")
+    (tmp_path / "in/x_jobcat_2.csv").write_text("foreign\nfile\n")
+    (tmp_path / "in/other.csv").write_text("job_id\ne\n")
+    stored = read_store_files(spark, f"{tmp_path}/in", report_to=f"{tmp_path}/problems")
+    merged = upsert(records(spark, (1, "1", "b", "new")), f"{tmp_path}/out", stored)
+    assert sorted(merged.select("job_id", "origin", "job_title", "salary_avg").collect()) == [
+        ("a", "stored", "old", 1.0),
+        ("b", "stored", "old", None),
+        ("c", "stored", "old", 12_000_000.0),
+        ("d", "stored", "old", None),
+    ]
+    report = f"{tmp_path}/problems/version=1"
+    damaged = spark.read.parquet(f"{report}/bad_records").collect()
+    assert {row.record for row in damaged} == set(lines[2:])
+    skipped = spark.read.parquet(f"{report}/skipped_files").collect()
+    assert {(Path(name).name, reason) for name, reason in skipped} == {
+        ("x_jobcat_2.csv", "no_job_records"),
+        ("other.csv", "no_category"),
+    }
+
+
+def test_extreme_pay_survives_export_and_load(spark, tmp_path):
+    figures = [12_000_000.0, 1234567890.5, 1.5e300, -2e7, 1e-9, 42000.0]
+    day = date(2026, 1, 1)
+    rows = [{"row_id": 1, "run_date": day, "job_id": str(x), "salary_avg": x} for x in figures]
+    exports.export_by_category(table(spark, "postings", rows), str(tmp_path))
+    loaded = good_records(split_records(read_posting_files(spark, str(tmp_path))))
+    assert sorted(row.salary_avg for row in loaded.collect()) == sorted(figures)
+
+
+def test_a_partly_damaged_store_is_reported_and_not_taken_for_the_whole(spark, tmp_path, caplog):
+    folder = tmp_path / "stored_jobs.parquet"
+    folder.mkdir()
+    write_tables(folder, stored_jobs=[{"stored_id": 1, "jobcat_short": "1", "job_id": "a"}])
+    (folder / "damaged.parquet").write_text("a corrupt file, made up for the test")
+    assert seen_job_ids(spark, str(tmp_path)).isEmpty()
+    assert caplog.messages[-1].endswith(f"unreadable: file://{folder}/damaged.parquet")
+
+
+def test_a_batch_scans_only_the_categories_that_it_touches(spark, tmp_path):
+    upsert(records(spark, (1, "1", "a", "t"), (2, "2", "a", "t")), str(tmp_path))
+    rivals = job_store(spark, str(tmp_path)).rivals_of(records(spark, (3, "2", "a", "u")))
+    plan = rivals._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*jobcat_short[^\]]* = 2", plan)
+    assert rivals.collect() == [("2", "a")]
+
+
+def test_after_any_number_of_batches_few_folders_hold_each_batch_once(spark, tmp_path):
+    def write(path, lines):
+        Path(path).mkdir()
+        Path(path, "rows").write_text(" ".join(lines))
+
+    def read(paths):
+        return [line for path in paths for line in Path(path, "rows").read_text().split()]
+
+    for batch in range(70):
+        with versions.new_version(spark, str(tmp_path)) as path:
+            write(path, [str(batch)])
+        versions.merge_versions(spark, str(tmp_path), lambda old, new: write(new, read(old)))
+        live = complete_versions(spark, str(tmp_path))
+        assert len(live) == sum(map(int, f"{batch + 1:o}"))
+        assert sorted(map(int, read(live))) == list(range(batch + 1))
+
+
+def test_a_stop_during_a_merge_of_versions_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    write = stores_module.write_files
+
+    def stop_in_merge(rows, path, *options):
+        write(rows, path, *options)
+        if path.endswith("version=3"):
+            raise InterruptedError
+
+    monkeypatch.setattr(stores_module, "write_files", stop_in_merge)
+    upsert(records(spark, (1, "1", "a", "t")), str(tmp_path))
+    batch, both = records(spark, (2, "", "b", "u")), [("", "b", "u"), ("1", "a", "t")]
+    with pytest.raises(InterruptedError):
+        upsert(batch, str(tmp_path))
+    assert titles(job_store(spark, str(tmp_path)).read()) == both
+    assert titles(upsert(batch, str(tmp_path))) == both
+    assert complete_versions(spark, str(tmp_path)) == [f"{tmp_path}/version=4"]

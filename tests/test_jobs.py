@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
-from urllib.parse import unquote
+from urllib.parse import unquote_plus
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,13 +91,17 @@ def test_list_job_outputs(spark, one_run, tmp_path):
 def test_an_output_name_cannot_break_or_leave_the_output_folder(spark, one_run, tmp_path):
     run = one_run.withColumn("output_csv", F.lit("職缺" * 200 + "/../../x"))
     collect(run, fetches(spark, "list_pages", {1: page(card("a"))}), str(tmp_path))
-    (folder,) = (tmp_path / "version=1/postings").glob("run=1_*x_jobcat_077_20251230.csv")
+    (folder,) = (tmp_path / "version=1/postings").glob("run=1_*")
     assert len(csv_rows(folder)) == 1
+    listed = spark.read.parquet(f"{tmp_path}/version=1/manifest").collect()
+    assert listed == [(1, folder.name[4:], "職缺" * 200 + "/../../x_jobcat_077_20251230.csv")]
 
 
 def test_snapshot_files_match_their_manifest(spark, awkward_dir, tmp_path):
     manifest = snapshot_cards(*tables(spark, awkward_dir, "job_cards", "crawl_runs"), str(tmp_path))
-    written = {unquote(folder.name): len(csv_rows(folder)) for folder in tmp_path.rglob("run=*")}
+    folders = list(tmp_path.rglob("run=*"))
+    assert all(folder.name.isascii() for folder in folders)
+    written = {unquote_plus(f.name.replace("~", "%")): len(csv_rows(f)) for f in folders}
     assert written == {f"run={s.run_id}_{s.output_name}": s.jobs for s in manifest.collect()}
 
 
@@ -159,7 +163,7 @@ def test_resumable_job_survives_a_stop_after_any_write(spark, awkward_dir, tmp_p
     def stopping(write, folder):
         def write_then_stop(rows, path, *options):
             write(rows, path, *options)
-            if f"/{folder}/" in path:
+            if f"/{folder}/" in path and "_index" not in path:
                 raise InterruptedError
 
         return write_then_stop

@@ -1,12 +1,19 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
+import random
 import re
+import time
+from datetime import date
 from functools import partial
 
 import pytest
 
 from jobmart.operators import joins
-from tests.helpers import assert_same_rows, rows_of, settings
+from jobmart.plans.crawl import crawl
+from jobmart.plans.enrich import enrich, quarantine_details
+from tests import awkward
+from tests.helpers import assert_same_rows, rows_of, settings, table
+from tests.pages import card, detail, page
 from tests.statements import QUERIES
 
 
@@ -60,6 +67,8 @@ def test_titles_are_cleaned_once_and_matched_without_a_join(spark, sample_dir, n
     [
         "incremental_flushes",
         "enrich_postings",
+        "incremental_crawl",
+        "quarantine_failed_details",
         "tool_cooccurrence",
         "repost_groups",
         "similar_jobs_by_tools",
@@ -68,6 +77,41 @@ def test_titles_are_cleaned_once_and_matched_without_a_join(spark, sample_dir, n
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
     expected = rows_of(QUERIES[name](spark, awkward_dir))
-    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "salted_join", partial(joins.salted_join, rows_per_task=3))
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    time.sleep(1.5)
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("job", ["crawl", "enrich", "quarantine"])
+def test_unwanted_pages_reach_no_shuffle_when_no_keys_fit_a_broadcast(
+    spark, tmp_path, monkeypatch, job
+):
+    def on_disk(name, rows):
+        splits = 2 * spark.sparkContext.defaultParallelism
+        table(spark, name, rows).repartition(splits).write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    bulk = [f"<!--{random.Random(n).randbytes(25_000).hex()}-->" for n in range(200)]
+    fetch = {"run_id": 1, "attempt": 1, "fetched_at": awkward.START, "url": "u"}
+    ids = [dict(fetch, fetch_id=n, job_id=str(n), page_id=n, page_no=n) for n in range(200)]
+    details = on_disk("detail_pages", [f | {"html": detail("x") + b} for f, b in zip(ids, bulk)])
+    lists = on_disk("list_pages", [f | {"html": page(card("1")) + b} for f, b in zip(ids, bulk)])
+    run = {"run_id": 1, "started_at": awkward.START, "start_page": 1, "end_page": 1}
+    files = table(spark, "posting_files", [{"file_id": 1, "content": "job_id\n1"}])
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    before, output = shuffled_bytes(spark), f"{tmp_path}/out"
+    if job == "crawl":
+        assert crawl(table(spark, "crawl_runs", [run]), lists, details, output).count() == 1
+    elif job == "enrich":
+        assert enrich(files, details, output, date(2026, 1, 1)).count() == 1
+    else:
+        assert quarantine_details(details, output).isEmpty()
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, bulk)) / 20
