@@ -7,11 +7,14 @@ than the calendar has days, however often a sponsored job is shown.
 from pyspark.sql import DataFrame
 
 from jobmart.functions.expressions import literal, named
-from jobmart.functions.text import missing_as_absent
+from jobmart.functions.text import is_present, missing_as_absent
 from jobmart.operators.dedup import keep_first, keep_first_and_count
+from jobmart.operators.joins import lookup_join
+from jobmart.workspace import checkpoint
 
 _BY_DATE = "OVER (PARTITION BY job_id ORDER BY run_date)"
 _FINAL_PAGE_NUMBER = r"&page=[0-9]+\z"
+_SEARCH = f"regexp_replace(source_url, {literal(_FINAL_PAGE_NUMBER)}, '') AS search_url"
 
 
 def first_postings(postings: DataFrame) -> DataFrame:
@@ -64,17 +67,25 @@ def change_history(prepared: DataFrame) -> DataFrame:
     )
 
 
+def jobs_still_listed(postings: DataFrame) -> DataFrame:
+    """The `job_id` of each job that some search had on the latest date that it was run."""
+    usable = postings.where(is_present("job_id") & is_present("source_url"))
+    sightings = usable.selectExpr(_SEARCH, "job_id", "run_date")
+    latest = checkpoint(sightings.groupBy("search_url").agg(*named(latest="max(run_date)")))
+    current = lookup_join(sightings, latest, "search_url", ["job_id"]).where("run_date = latest")
+    return current.select("job_id").distinct()
+
+
 def search_churn(prepared: DataFrame) -> DataFrame:
     """For each search and date, the jobs added, kept and removed since its previous date.
 
     A job is kept if its own previous date in the search is the search's previous date. That can
     only be the latest of the jobs' previous dates, so no two dates' job lists are ever joined.
     """
-    search = f"regexp_replace(source_url, {literal(_FINAL_PAGE_NUMBER)}, '')"
     by_search = "OVER (PARTITION BY search_url ORDER BY run_date)"
     return (
         prepared.where("job_id IS NOT NULL AND source_url IS NOT NULL")
-        .selectExpr(f"{search} AS search_url", "job_id", "run_date")
+        .selectExpr(_SEARCH, "job_id", "run_date")
         .distinct()
         .selectExpr(
             "*", "lag(run_date) OVER (PARTITION BY search_url, job_id ORDER BY run_date) AS seen"

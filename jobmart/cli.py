@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart import queries
 from jobmart.plans import (
     archive,
+    catalog,
+    chains,
     collect,
     crawl,
     enrich,
@@ -34,6 +36,8 @@ BATCH_JOBS = {
     "enrich": enrich.enrich,
     "crawl": crawl.crawl,
     "report": report.report,
+    "chain": chains.collect_enrich_report,
+    "catalog": catalog.publish_catalog,
     "load": load.load_postings,
     "archive": archive.archive,
     "snapshots": snapshots.snapshot_cards,
@@ -63,7 +67,6 @@ _INPUTS = {
     "records": "job_records",
     "stored_jobs": "stored_jobs",
 }
-_LONG_TEXT_TABLES = ("list_pages", "detail_pages", "posting_files")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -87,14 +90,19 @@ def _summary(function: Callable) -> str:
 
 def _add_job_options(command: argparse.ArgumentParser, parameters: list[str]) -> None:
     if "files" in parameters:
-        command.add_argument("--csv", help="postings CSV files to read instead of posting_files")
+        command.add_argument("--csv", help="postings CSV files, or the output of collect, to read")
     if "stored_jobs" in parameters:
-        command.add_argument("--stored-csv", help="store CSV files to read instead of stored_jobs")
+        command.add_argument("--stored-csv", help="store CSV files, or the output of a crawl")
     if "byte_order_mark" in parameters:
         command.add_argument("--byte-order-mark", action="store_true", help="for opening in Excel")
     if "run_date" in parameters:
         today = datetime.now(UTC).date()
         command.add_argument("--run-date", type=date.fromisoformat, default=today)
+    if "run_ids" in parameters:
+        command.add_argument("--run-ids", type=int, nargs="+", help="runs to take; else all")
+        command.add_argument("--first-page", type=int, help="leave out each run's earlier pages")
+        command.add_argument("--last-page", type=int, help="leave out each run's later pages")
+    if "start_idx" in parameters:
         command.add_argument("--start-idx", type=int, default=0, help="first record of each file")
         command.add_argument("--end-idx", type=int, help="first record to leave out")
 
@@ -128,14 +136,16 @@ def _parser() -> argparse.ArgumentParser:
 def _argument(spark: SparkSession, options: argparse.Namespace, parameter: str) -> object:
     table = _INPUTS[parameter]
     if table == "posting_files" and options.csv:
+        if collect.is_collected(spark, options.csv):
+            return collect.read_collected(spark, options.csv)
         return read_posting_files(spark, options.csv)
     if table == "stored_jobs":
         if options.stored_csv:
-            return read_store_files(spark, options.stored_csv)
+            return read_store_files(spark, options.stored_csv, f"{options.output}/store_problems")
         return read_optional_table(spark, options.data, table)
     if options.command in STREAM_JOBS:
         return stream_table(spark, options.data, table, options.files_per_batch)
-    read = read_for_parsing if table in _LONG_TEXT_TABLES else read_table
+    read = read_for_parsing if table == "posting_files" else read_table
     return read(spark, options.data, table)
 
 

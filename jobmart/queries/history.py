@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.analysis import employers, estimates, history
+from jobmart.plans.catalog import publish_catalog
 from jobmart.plans.history import record_history
 from jobmart.queries.inputs import read_prepared
 from jobmart.queries.shared_sql import PREPARED_SQL, present
-from jobmart.sources.tables import read_table
+from jobmart.sources.tables import read_optional_table, read_table
 from jobmart.workspace import scratch_folder
 
 
@@ -109,3 +110,13 @@ def employer_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def employer_hiring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hiring profile with each employer counted once, whatever names it posts under."""
     return employers.employer_profile(read_prepared(spark, data_dir))
+
+
+def current_job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one current row per job, with its latest values and whether it is still listed."""
+    return publish_catalog(
+        read_table(spark, data_dir, "postings"),
+        read_table(spark, data_dir, "job_records"),
+        read_optional_table(spark, data_dir, "stored_jobs"),
+        scratch_folder(spark, "catalog"),
+    )

@@ -5,8 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.extract import detail_pages, list_pages
+from jobmart.extract.drift import field_drift
 from jobmart.extract.runs import planned_pages, resume_runs
 from jobmart.operators.dedup import drop_copies
+from jobmart.plans import chains
 from jobmart.plans.archive import archive, manifest
 from jobmart.plans.collect import collect
 from jobmart.plans.crawl import crawl
@@ -16,6 +18,8 @@ from jobmart.schemas import ENRICHED_COLUMNS
 from jobmart.sources.tables import read_for_parsing, read_optional_table, read_table
 from jobmart.workspace import scratch_folder
 
+SECOND_SITTING = datetime(2026, 1, 17, tzinfo=UTC)
+
 _PAGE_URL_SQL = """
     base_url || '?' || query_params || '&' || replace(pagination, '{page}', page_no::TEXT)"""
 
@@ -24,6 +28,11 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crawl_runs")
 
 
+def _runs_and_pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("crawl_runs", "list_pages", "detail_pages")
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def _list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "list_pages")
 
@@ -91,7 +100,8 @@ def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_failed_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the jobs whose detail page never gave a description."""
-    return quarantine_details(_detail_pages(spark, data_dir), scratch_folder(spark, "quarantine"))
+    pages = read_table(spark, data_dir, "detail_pages")
+    return quarantine_details(pages, scratch_folder(spark, "quarantine"))
 
 
 def archive_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +122,14 @@ GROUP BY ALL"""
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the list job: each run's stored search pages to its postings, each job once."""
     output = scratch_folder(spark, "collect")
-    return collect(_runs(spark, data_dir), _list_pages(spark, data_dir), output)
+    return collect(_runs(spark, data_dir), read_table(spark, data_dir, "list_pages"), output)
 
 
 def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detail job on all records of the postings files, naming its outputs by today."""
     return enrich(
         read_for_parsing(spark, data_dir, "posting_files"),
-        _detail_pages(spark, data_dir),
+        read_table(spark, data_dir, "detail_pages"),
         scratch_folder(spark, "enrich"),
         run_date=datetime.now(UTC).date(),
     )
@@ -128,11 +138,30 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the resumable job and return the category stores; a new job names its `run_id`."""
     stores = crawl(
-        _runs(spark, data_dir),
-        _list_pages(spark, data_dir),
-        read_table(spark, data_dir, "detail_pages"),
+        *_runs_and_pages(spark, data_dir),
         scratch_folder(spark, "crawl"),
         read_optional_table(spark, data_dir, "stored_jobs"),
     )
     run_id = "if(origin = 'new', source_id, NULL) AS run_id"
     return stores.selectExpr("jobcat_short", "origin", run_id, *ENRICHED_COLUMNS)
+
+
+def collect_enrich_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the list, detail and analysis jobs on each other's files, accounting for every record."""
+    output, today = scratch_folder(spark, "chain"), datetime.now(UTC).date()
+    return chains.collect_enrich_report(*_runs_and_pages(spark, data_dir), output, today)
+
+
+def crawl_from_written_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl in two sittings, the second from the first one's CSV, and account for each store."""
+    return chains.crawl_in_sittings(
+        *_runs_and_pages(spark, data_dir),
+        scratch_folder(spark, "sittings"),
+        read_optional_table(spark, data_dir, "stored_jobs"),
+        SECOND_SITTING,
+    )
+
+
+def extraction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extracted field's daily share of missing values, with an alarm on a sudden rise."""
+    return field_drift(_list_pages(spark, data_dir), _detail_pages(spark, data_dir))

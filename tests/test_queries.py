@@ -3,10 +3,14 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.helpers import assert_same_rows
+from tests.result_columns import RESULT_COLUMNS
 from tests.statements import QUERIES, STATEMENTS, run_sql
 
+REPORTS = ("market_report", "collect_enrich_report")
+
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, empty_dir):
@@ -22,7 +26,8 @@ def results(spark, folders, request):
 
     cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    needed = dict.fromkeys((case["name"], case["tables"]) for case in cases)
+    yield {case: pool.submit(run, *case) for case in needed}
     pool.shutdown(cancel_futures=True)
 
 
@@ -36,12 +41,20 @@ def test_query_equals_its_sql(results, folders, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATEMENTS, "market_report"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATEMENTS, *REPORTS}))
 def test_no_input_gives_no_rows(results, name, tables):
     assert results[name, tables].result().num_rows == 0
 
 
-@pytest.mark.parametrize(("name", "tables"), [("market_report", "empty")])
+@pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in REPORTS])
 def test_report_of_no_files_has_only_the_fixed_panels(results, name, tables):
     panels = set(results[name, tables].result()["panel"].to_pylist())
     assert panels == {"null_profile", "experience_counts", "salary_box_by_experience"}
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", RESULT_COLUMNS)
+def test_columns_and_types_are_as_promised(results, name, tables):
+    fields = from_arrow_schema(results[name, tables].result().schema)
+    found = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
+    assert found == RESULT_COLUMNS[name]
