@@ -63,7 +63,9 @@ class DigestIndex:
 
     def append(self, entries: DataFrame) -> None:
         """Index the unseen `entries`, given one per digest. Repeating a call adds nothing."""
-        self.unseen(entries.select("digest", "keep_id")).write.insertInto(self._table)
+        # Written first, or Spark would move the join below the aggregate that merges hot copies.
+        distinct = materialize(entries.select("digest", "keep_id"), "index-entries")
+        self.unseen(distinct).write.insertInto(self._table)
 
 
 def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFrame:
