@@ -8,6 +8,7 @@ _RIDGE = 0.01
 _ENTERING_AT_ONCE = 32
 _STANDARD_ERRORS_TO_ENTER = 3.0
 _NEWTON_STEPS = 50
+_PAIRS_AT_ONCE = 1 << 18
 
 
 class Presence(NamedTuple):
@@ -19,11 +20,32 @@ class Presence(NamedTuple):
 
     def columns(self, features: np.ndarray) -> np.ndarray:
         """A 0/1 matrix with a column for each of the ascending `features`."""
-        matrix = np.zeros((self.size, len(features)))
-        found = np.isin(self.features, features, kind="table")
-        matrix[self.rows[found], np.searchsorted(features, self.features[found])] = 1
+        matrix, found = np.zeros((self.size, len(features))), self.only(features)
+        matrix[found.rows, found.features] = 1
         return matrix
 
+    def only(self, features: np.ndarray) -> "Presence":
+        """The pairs with one of the ascending `features`, which are numbered anew from 0."""
+        numbers = np.full(features.max(initial=0) + 2, -1, np.int32)
+        numbers[features] = np.arange(len(features))
+        rows, renumbered = [], []
+        for part in self._parts():
+            found = numbers.take(self.features[part], mode="clip")
+            rows.append(self.rows[part][found >= 0])
+            renumbered.append(found[found >= 0])
+        return Presence(np.concatenate(rows), np.concatenate(renumbered), self.size)
+
+    def sums(self, per_row: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of `per_row` over the texts that have it."""
+        totals = np.zeros(self.features.max(initial=-1) + 1)
+        for part in self._parts():
+            np.add.at(totals, self.features[part], per_row[self.rows[part]])
+        return totals
+
+    def _parts(self) -> list[slice]:
+        starts = range(0, len(self.rows) + 1, _PAIRS_AT_ONCE)
+        return [slice(start, start + _PAIRS_AT_ONCE) for start in starts]
+
 
 class LinearModel(NamedTuple):
     """`weights` for an intercept, then some dense inputs, then the ascending `features`."""
@@ -57,22 +79,16 @@ def fit_lasso(
     targets = np.where(used, labels, 0.0)
 
     # A feature pulls by at most its number of positive rows, which rules most of them out.
-    eligible = np.bincount(presence.features[(targets > 0)[presence.rows]]) > penalty
-    candidates = np.flatnonzero(eligible)
-    pairs = np.isin(presence.features, candidates, kind="table") & used[presence.rows]
-    places = (np.cumsum(eligible) - 1)[presence.features[pairs]]
-    pool = Presence(presence.rows[pairs], places, presence.size)
+    candidates = np.flatnonzero(presence.sums(targets) > penalty)
+    pool = presence.only(candidates)
     untried = np.ones(len(candidates), bool)
 
     while True:
         weights = _newton(design[used], targets[used], weights, free, penalty)
         alive = np.concatenate([np.ones(free, bool), weights[free:] > 0])
         features, design, weights = features[alive[free:]], design[:, alive], weights[alive]
-        fitted = sigmoid(design @ weights)
-        pull, variance = (
-            np.bincount(places, per_row[pool.rows], len(candidates))
-            for per_row in (targets - fitted, fitted * (1 - fitted))
-        )
+        fitted = sigmoid(design @ weights) * used
+        pull, variance = pool.sums(targets - fitted), pool.sums(fitted * (1 - fitted))
         surplus = (pull - penalty - _STANDARD_ERRORS_TO_ENTER * np.sqrt(variance)) * untried
         strongest = np.argsort(-surplus, kind="stable")[:_ENTERING_AT_ONCE]
         entering = np.sort(strongest[surplus[strongest] > 0])

@@ -153,11 +153,12 @@ def _training_sample(
     )
     labelled = keep_first(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
     schema = "draw long, truth array<double>, features array<int>"
-    sample = labelled.mapInArrow(featurize, schema).toArrow().sort_by("draw")
-    features = sample["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), features.value_lengths().to_numpy())
-    answers = pc.list_flatten(sample["truth"]).to_numpy().reshape(len(sample), len(categories))
-    return Presence(rows, features.flatten().to_numpy(), len(sample)), answers
+    sample = labelled.mapInArrow(featurize, schema).toArrow()
+    order = np.argsort(sample["draw"].to_numpy())
+    places = np.argsort(order).astype(np.min_scalar_type(limit))
+    rows = np.repeat(places, pc.list_value_length(sample["features"]).to_numpy())
+    features, answers = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "truth"))
+    return Presence(rows, features, len(sample)), answers.reshape(-1, len(categories))[order]
 
 
 def _best_threshold(log_odds: np.ndarray, labels: np.ndarray) -> float:
