@@ -20,15 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from jobmart.llm.arrays import (
-    is_in,
-    mix,
-    offsets_of,
-    places_within,
-    run_starts,
-    window_hashes,
-    word_hashes,
-)
+from jobmart.llm.arrays import is_in, mix, offsets_of, places_within, window_hashes, word_hashes
 from jobmart.llm.bundles import (
     BUNDLE_BYTES,
     PARCELS,
