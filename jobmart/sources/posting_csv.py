@@ -15,6 +15,7 @@ from jobmart.operators.joins import lookup_join
 from jobmart.operators.ranking import number_rows
 from jobmart.operators.shaping import with_costly_column
 from jobmart.schemas import FIGURE_COLUMNS, LIST_COLUMNS
+from jobmart.workspace import checkpoint
 
 # Cells that spreadsheets and data-frame libraries write for a missing value.
 MISSING_TOKENS = (
@@ -40,7 +41,10 @@ MISSING_TOKENS = (
 )
 
 LARGE_FILE_BYTES = 2 << 20
+WHOLE_FILE_BYTES = 64 << 20
+RECORDS_PER_PIECE = 2000
 
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote is special only at the start of a field. One that stays open runs to the file's end.
@@ -53,19 +57,73 @@ _DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def scan_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `path` and text `content` of each CSV file at or under `paths`."""
-    options = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
-    files = spark.read.load(list(paths), "binaryFile", **options)
-    return files.selectExpr("path", "make_valid_utf8(string(content)) AS content")
+    """The `path`, `uri`, `length` and text `content` of each CSV file at or under `paths`."""
+    text = "make_valid_utf8(string(content))"
+    files = spark.read.load(list(paths), "binaryFile", **_CSV_FILES)
+    return files.select("path", "length", *named(uri="_metadata.file_path", content=text))
 
 
 def read_posting_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The CSV files at or under `paths` as a `posting_files` table, numbered in path order."""
+    """The CSV files at or under `paths` as a `posting_files` table, numbered in path order.
+
+    A file over `WHOLE_FILE_BYTES` is read by many tasks. It gives several rows, each with the
+    header and the records from its `first_record` on.
+    """
     files = scan_csv_files(spark, paths)
-    numbers = number_rows(files.select("path"), ["path"])
-    return lookup_join(files, numbers, "path", ["path"]).selectExpr(
-        "row_idx AS file_id", "path AS file_name", "content"
+    numbers = number_rows(files.select("path", "uri"), ["path"])
+    numbers = checkpoint(numbers.selectExpr("uri", "row_idx AS file_id", "path AS file_name"))
+    is_whole = F.col("length") <= WHOLE_FILE_BYTES
+    pieces = files.where(is_whole).selectExpr("uri", "0 AS first_record", "content")
+    if not files.where(~is_whole).select("path").isEmpty():
+        pieces = pieces.union(_pieces_of_huge_files(spark, paths))
+    numbered = lookup_join(pieces, numbers, "uri", ["first_record"])
+    return numbered.select("file_id", "file_name", "content", "first_record")
+
+
+def _pieces_of_huge_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Cut files between records, given only their lines.
+
+    A line leaves the state "inside quotes" as it is, flips it, or settles it whatever it was. So a
+    line starts in the state that was last settled, flipped as often as it has been since.
+    """
+    stays_open = literal(rf'^(?:{_FIELD},)*+"{_IN_QUOTES}\z')
+    lines = (
+        spark.read.text(list(paths), lineSep="\n", **_CSV_FILES)
+        .where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
+        .select(
+            *named(uri="_metadata.file_path", block="_metadata.file_block_start"),
+            *named(place="monotonically_increasing_id()", line="make_valid_utf8(value)"),
+        )
+        .selectExpr("*", f"line RLIKE {stays_open} AS opens")
+        .selectExpr("*", f"concat('\"', line) RLIKE {stays_open} AS stays")
     )
+    lines = _over_earlier_lines(checkpoint(lines), "flips", "sum", "int(opens AND NOT stays)")
+    settles = "if(opens = stays, struct(block, place, int(opens) - flips AS base), NULL)"
+    inside = "pmod(coalesce(settled.base, 0) + flips, 2) = 1"
+    lines = _over_earlier_lines(lines, "settled", "max", settles)
+    lines = lines.selectExpr("uri", "block", "place", "line", f"int(NOT {inside}) AS begins")
+    lines = lines.where("begins = 0 OR line NOT IN ('', '\\r')")
+    lines = _over_earlier_lines(lines, "begun", "sum", "begins")
+
+    # The header is record -1, and so a piece of its own.
+    record = "(begun + begins - 2)"
+    first = f"int({record} - pmod({record}, {RECORDS_PER_PIECE}))"
+    text = "array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n')"
+    pieces = checkpoint(lines.groupBy("uri", *named(first_record=first)).agg(*named(text=text)))
+    headers = pieces.where("first_record < 0").selectExpr("uri", "text AS header")
+    bodies = lookup_join(pieces.where("first_record >= 0"), headers, "uri", ["first_record"])
+    return bodies.selectExpr("uri", "first_record", "concat(header, '\\n', text) AS content")
+
+
+def _over_earlier_lines(lines: DataFrame, name: str, function: str, value: str) -> DataFrame:
+    """Add the `sum` or `max` of `value` over a file's earlier lines, computed block by block."""
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    blocks = lines.groupBy("uri", "block").agg(*named(total=f"{function}({value})"))
+    carried = f"{function}(total) OVER (PARTITION BY uri ORDER BY block {before}) AS carried"
+    here = f"{function}({value}) OVER (PARTITION BY uri, block ORDER BY place {before})"
+    both = {"sum": f"nvl(carried, 0) + coalesce({here}, 0)", "max": f"greatest(carried, {here})"}
+    joined = lines.join(blocks.selectExpr("uri", "block", carried), ["uri", "block"])
+    return checkpoint(joined.selectExpr("* EXCEPT (carried)", f"{both[function]} AS {name}"))
 
 
 def _fields(record: str) -> str:
@@ -89,11 +147,12 @@ def _lines(files: DataFrame, columns: Sequence[str], ignore_case: bool) -> DataF
     names = "transform(header, cell -> lower(cell))" if ignore_case else "header"
     places = f"transform(array({literals(columns)}), name -> array_position({names}, name))"
     records = f"regexp_extract_all(content, {literal(_RECORD)}, 0)"
+    first = "first_record" if "first_record" in files.columns else "0 AS first_record"
     return (
         _with_header(files)
         .where(f"array_contains({names}, 'job_id')")
-        .selectExpr("file_id", "content", "size(header) AS width", f"{places} AS places")
-        .selectExpr("file_id", "width", "places", f"posexplode({records}) AS (line_no, record)")
+        .selectExpr("file_id", first, "content", "size(header) AS width", f"{places} AS places")
+        .selectExpr("* EXCEPT (content)", f"posexplode({records}) AS (line_no, record)")
         .where("line_no > 0")
     )
 
@@ -128,7 +187,7 @@ def split_records(
     typed = cell | {name: f"try_cast({cell[name]} AS double)" for name in FIGURE_COLUMNS}
     return with_costly_column(lines, "reason", F.expr(reason)).select(
         "file_id",
-        *named(record_no="line_no - 1", **typed),
+        *named(record_no="first_record + line_no - 1", **typed),
         *named(reason="reason", record="if(reason IS NULL, NULL, record)"),
     )
 

@@ -40,7 +40,7 @@ def read_store_files(spark: SparkSession, path: str, report_to: str | None = Non
         return no_rows(spark, TABLES["stored_jobs"])
 
     files = read_posting_files(spark, *(versions or [path])).selectExpr("*", _CATEGORY)
-    names = checkpoint(files.select("file_id", "file_name", "jobcat_short"))
+    names = checkpoint(files.select("file_id", "file_name", "jobcat_short").distinct())
     # In a crawl's own files, a cell such as "None" is a value.
     missing = MISSING_CELLS if versions else MISSING_TOKENS
     stores = files.where("jobcat_short IS NOT NULL")

@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from jobmart.plans import exports
 from jobmart.plans.upsert import job_store, upsert
 from jobmart.queries.files import seen_job_ids
+from jobmart.sources import posting_csv, versions
 from jobmart.sources import stores as stores_module
-from jobmart.sources import versions
 from jobmart.sources.files import write_table
 from jobmart.sources.posting_csv import good_records, read_posting_files, split_records
 from jobmart.sources.store_csv import read_store_files
 from jobmart.sources.versions import complete_versions
 from jobmart.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_same_rows, csv_rows, data_files, json_rows, table, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    csv_rows,
+    data_files,
+    json_rows,
+    rows_of,
+    settings,
+    table,
+    write_tables,
+)
 
 
 def records(spark, *jobs):
@@ -249,3 +258,19 @@ def test_a_stop_during_a_merge_of_versions_changes_nothing(spark, tmp_path, monk
     assert titles(job_store(spark, str(tmp_path)).read()) == both
     assert titles(upsert(batch, str(tmp_path))) == both
     assert complete_versions(spark, str(tmp_path)) == [f"{tmp_path}/version=4"]
+
+
+def test_a_huge_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path, monkeypatch):
+    # Deliberately garbled CSV, made up for the test.
+    rng, pieces = random.Random(7), [*'"",,\n\nab中', "\r\n", '""', ',"']
+    for name in ("a b.csv", "c.csv"):
+        body = "".join(rng.choices(pieces, k=20_000))
+        (tmp_path / name).write_bytes(f"job_id,job_title\r\n{body}end".encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_text("job_id\nsmall\n")
+    expected = rows_of(split_records(read_posting_files(spark, str(tmp_path))))
+    monkeypatch.setattr(posting_csv, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(posting_csv, "RECORDS_PER_PIECE", 50)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        files = read_posting_files(spark, str(tmp_path))
+    assert files.count() > 20
+    assert_same_rows(split_records(files), expected)
