@@ -19,6 +19,7 @@ from jobmart.operators.dedup import keep_first
 from jobmart.operators.joins import lookup_join
 from jobmart.plans.snapshots import write_snapshots
 from jobmart.schemas import LIST_COLUMNS, LONG, TABLES, TEXT, schema
+from jobmart.session import MANY_SMALL_FILES
 from jobmart.sources.files import exists, folder_name, no_rows, write_files
 from jobmart.sources.posting_csv import scan_csv_files
 from jobmart.sources.versions import complete_versions, latest_version, new_version
@@ -70,6 +71,7 @@ def collect(
                 lambda: write_files(blocked_pages(parsed), f"{path}/quarantine"),
                 lambda: write_files(thin_pages(parsed), f"{path}/thin_pages"),
             ],
+            MANY_SMALL_FILES,
         )
     return postings.selectExpr(
         "run_id", "jobcat_short", "run_date", "page_no", "pos", *LIST_COLUMNS

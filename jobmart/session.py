@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Creating a file costs more than filling a small one, so even few rows go to many tasks.
+MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _preferences_in_use = Counter()
@@ -41,15 +44,10 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for writing and reading many small folders."""
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Left alone, Spark starts a task to list each subfolder that it reads."""
     cores = spark.sparkContext.defaultParallelism
-    return {
-        # Creating a file costs more than filling a small one, so even few rows go to many tasks.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        # Left alone, Spark starts a task to list each subfolder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
 @contextmanager

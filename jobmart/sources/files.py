@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmart.operators.shaping import conform, flatten_lists
-from jobmart.session import file_settings, preferring
+from jobmart.session import MANY_SMALL_FILES, listing_settings, preferring
 from jobmart.workspace import run_together
 
 FORMAT_OPTIONS = {
@@ -62,7 +62,7 @@ def write_files(
     if not partition_by:
         rows.write.save(path, file_format, **options)
         return
-    with preferring(rows.sparkSession, file_settings(rows.sparkSession)):
+    with preferring(rows.sparkSession, MANY_SMALL_FILES):
         arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
         arranged.write.partitionBy(*partition_by).save(path, file_format, **options)
 
@@ -97,7 +97,7 @@ def read_files(
     if not paths:
         return no_rows(spark, schema)
     reader = spark.read.format(file_format).schema(schema).options(**FORMAT_OPTIONS[file_format])
-    with preferring(spark, file_settings(spark)):
+    with preferring(spark, listing_settings(spark)):
         return reader.load(paths, basePath=path).selectExpr(*schema.names)
 
 

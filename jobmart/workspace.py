@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.session import file_settings, is_single_machine, preferring
+from jobmart.session import is_single_machine, listing_settings, preferring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -58,11 +58,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession,
+    actions: Iterable[Callable[[], Result]],
+    settings: Mapping[str, str] | None = None,
+) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones don't leave executors idle.
 
-    The settings for files are applied once around them all, so no thread changes the session.
+    The `settings` that they prefer are applied once for all, so no thread changes the session.
     """
-    with preferring(spark, file_settings(spark)), ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    shared = {**listing_settings(spark), **(settings or {})}
+    with preferring(spark, shared), ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
