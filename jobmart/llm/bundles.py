@@ -37,6 +37,7 @@ class Bundles:
     def ask(self, question: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """The parcels that `question` makes of each bundle."""
         by_bundle = self.rows.groupBy("bundle")
+        # Spark decides what to pass by a function's signature, so it is given a plain lambda.
         return by_bundle.applyInArrow(lambda rows: question(rows), from_arrow_schema(PARCELS))
 
     def receive(

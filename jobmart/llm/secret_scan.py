@@ -53,7 +53,9 @@ DETECTORS = (
 )
 
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx|12345678"
-_LEAST_DISTINCT_CHARACTERS = 6
+
+# Six different characters: each group takes a new one, after skipping those seen so far.
+_VARIED = r"(?s)^(.)\1*+(.)(?:\1|\2)*+(.)(?:\1|\2|\3)*+(.)(?:\1|\2|\3|\4)*+(.)(?:\1|\2|\3|\4|\5)*+."
 
 
 def find_candidates(
@@ -149,5 +151,4 @@ def _matches(detector: Detector, place: int) -> Column:
 
 
 def _looks_live(value: Column) -> Column:
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= _LEAST_DISTINCT_CHARACTERS
-    return varied & value.rlike("[A-Za-z]") & ~value.rlike(_PLACEHOLDER)
+    return value.rlike(_VARIED) & value.rlike("[A-Za-z]") & ~value.rlike(_PLACEHOLDER)

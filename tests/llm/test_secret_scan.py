@@ -69,3 +69,9 @@ def test_other_formats_are_added_only_when_they_are_owner_specific(spark):
         spans = [(each["kind"], each["start"], each["end"]) for each in findings[doc_id]]
         assert spans == [(kind, 6, 6 + len(secret))]
     assert findings[50] == []
+
+
+def test_a_value_of_any_length_is_judged_by_all_its_characters(spark):
+    texts = ["ab" * 5_000_000 + "cde", "ab" * 5_000_000 + "cdef"]
+    findings = findings_of(spark, numbered(texts))
+    assert [findings[doc_id][0]["verdict"] for doc_id in (0, 1)] == ["placeholder", "live"]
