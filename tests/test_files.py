@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jobmart.plans import exports
-from jobmart.plans.upsert import job_store, upsert
+from jobmart.plans.upsert import csv_job_store, from_new, job_store, upsert
 from jobmart.queries.files import seen_job_ids
 from jobmart.sources import posting_csv, versions
 from jobmart.sources import stores as stores_module
@@ -19,6 +19,7 @@ from jobmart.sources.files import write_table
 from jobmart.sources.posting_csv import good_records, read_posting_files, split_records
 from jobmart.sources.store_csv import read_store_files
 from jobmart.sources.versions import complete_versions
+from jobmart.streaming.runner import keep_current
 from jobmart.workspace import scratch_folder, shared_folder
 from tests.helpers import (
     assert_same_rows,
@@ -274,3 +275,27 @@ def test_a_huge_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path,
         files = read_posting_files(spark, str(tmp_path))
     assert files.count() > 20
     assert_same_rows(split_records(files), expected)
+
+
+@pytest.mark.parametrize("kind", ["csv", "earliest"])
+def test_merged_versions_hold_the_same_jobs(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    store = csv_job_store(spark, str(tmp_path), byte_order_mark=True)
+    if kind == "earliest":
+        store = job_store(spark, str(tmp_path), stores_module.EarliestStore)
+    store.add(from_new(records(spark, (5, "07", "a", "first"))))
+    store.add(from_new(records(spark, (1, "07", "a", "earlier"), (6, "07", "b", "other"))))
+    assert complete_versions(spark, str(tmp_path)) == [f"{tmp_path}/version=3"]
+    winner = ("a", 5, "first") if kind == "csv" else ("a", 1, "earlier")
+    held = store.read().select("job_id", "source_id", "job_title").collect()
+    assert sorted(held) == [winner, ("b", 6, "other")]
+
+
+def test_merged_changes_of_a_stream_keep_the_newest_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    batches = [spark.range(n, 4).selectExpr("id", f"{n} AS batch") for n in range(3)]
+    job = keep_current(batches[0], ["id"], str(tmp_path))
+    for batch in batches:
+        job.store_batch(batch)
+    assert len(complete_versions(spark, f"{tmp_path}/table")) == 2
+    assert sorted(job.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]

@@ -2,9 +2,10 @@
 
 import random
 import re
-import time
+from contextlib import suppress
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -82,11 +83,15 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir,
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
 
-def shuffled_bytes(spark):
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    time.sleep(1.5)
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+def shuffle_files(spark):
+    """The size of each shuffle file that the session holds."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disk.localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
 
 
 @pytest.mark.parametrize("job", ["crawl", "enrich", "quarantine"])
@@ -107,11 +112,12 @@ def test_unwanted_pages_reach_no_shuffle_when_no_keys_fit_a_broadcast(
     files = table(spark, "posting_files", [{"file_id": 1, "content": "job_id\n1"}])
 
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    before, output = shuffled_bytes(spark), f"{tmp_path}/out"
+    before, output = shuffle_files(spark), f"{tmp_path}/out"
     if job == "crawl":
         assert crawl(table(spark, "crawl_runs", [run]), lists, details, output).count() == 1
     elif job == "enrich":
         assert enrich(files, details, output, date(2026, 1, 1)).count() == 1
     else:
         assert quarantine_details(details, output).isEmpty()
-    assert 0 < shuffled_bytes(spark) - before < sum(map(len, bulk)) / 20
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert 0 < shuffled < sum(map(len, bulk)) / 20
