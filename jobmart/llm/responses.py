@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import zstandard
 
+MAX_INFLATED_BYTES = 128 << 20
+
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w.:-]+)""")
@@ -42,7 +44,10 @@ class Response(NamedTuple):
 
 
 def read_response(block: bytes) -> Response:
-    """Parse the block of a response record. One without an HTTP head is all payload."""
+    """Parse the block of a response record. One without an HTTP head is all payload.
+
+    A payload that inflates beyond `MAX_INFLATED_BYTES` is reported as a problem and gives no text.
+    """
     head, payload = b"", block
     if block.startswith(b"HTTP/"):
         head, payload, *_ = *_END_OF_HEAD.split(block, maxsplit=1), b""
@@ -59,6 +64,8 @@ def read_response(block: bytes) -> Response:
         body = _body(head, payload)
     except (LookupError, zlib.error, zstandard.ZstdError):
         return facts._replace(problem="undecodable")
+    if len(body) > max(MAX_INFLATED_BYTES, len(payload)):
+        return facts._replace(problem="decompression_bomb")
     if media_type in _HTML_TYPES or (not media_type and body.lstrip().startswith(b"<")):
         title, links, text = read_page(_decode(body, content_type + b" " + body[:1024]))
         return facts._replace(title=title, links=links, text=text)
@@ -95,6 +102,7 @@ def _field(head: bytes, name: bytes) -> bytes:
 
 
 def _body(head: bytes, payload: bytes) -> bytes:
+    too_much = max(MAX_INFLATED_BYTES, len(payload)) + 1
     if b"chunked" in _field(head, b"transfer-encoding") and _CHUNK_SIZE.match(payload):
         chunks, at = [], 0
         while (line := _CHUNK_SIZE.match(payload, at)) and (size := int(line[1], 16)):
@@ -106,9 +114,10 @@ def _body(head: bytes, payload: bytes) -> bytes:
         return payload
     if coding in (b"gzip", b"x-gzip", b"deflate"):
         wrapped = coding != b"deflate" or payload.startswith(b"\x78")
-        return zlib.decompressobj(zlib.MAX_WBITS | 32 if wrapped else -15).decompress(payload)
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if wrapped else -zlib.MAX_WBITS)
+        return inflater.decompress(payload, too_much)
     if coding == b"zstd":
-        return zstandard.ZstdDecompressor().decompressobj().decompress(payload)
+        return zstandard.ZstdDecompressor().stream_reader(payload).read(too_much)
     raise LookupError(coding)
 
 
