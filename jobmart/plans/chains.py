@@ -11,11 +11,16 @@ from jobmart.functions.expressions import named
 from jobmart.operators.shaping import spread, union_all
 from jobmart.plans.collect import collect, read_collected
 from jobmart.plans.crawl import crawl
-from jobmart.plans.enrich import enrich
+from jobmart.plans.enrich import enrich, enriched_path
 from jobmart.plans.report import report
+from jobmart.plans.upsert import STORE_KEYS, csv_job_store, from_stored
+from jobmart.schemas import ENRICHED_COLUMNS, LONG, TEXT, job_types, schema
+from jobmart.sources.files import read_files
 from jobmart.sources.store_csv import read_store_files
 from jobmart.sources.versions import latest_version
 
+_ENRICHED_CSV = schema(**job_types(ENRICHED_COLUMNS, lists=TEXT), file_id=LONG)
+
 
 def collect_enrich_report(
     runs: DataFrame,
@@ -36,8 +41,10 @@ def collect_enrich_report(
     spark, choice = runs.sparkSession, (run_ids, first_page, last_page)
     collect(runs, list_pages, f"{output}/collect", *choice, byte_order_mark=True)
     files = spread(read_collected(spark, f"{output}/collect"))
-    enriched = enrich(files, detail_pages, f"{output}/enrich", run_date, byte_order_mark=True)
-    written = latest_version(spark, f"{output}/enrich")
+    details = f"{output}/enrich"
+    enrich(files, detail_pages, details, run_date, byte_order_mark=True, csv_per_file=True)
+    written = latest_version(spark, details)
+    enriched = read_files(spark, f"{enriched_path(written, run_date)}.csv", _ENRICHED_CSV, "csv")
     counted = {
         "loaded": spark.read.parquet(f"{written}/records").where("reason IS NULL"),
         "enriched": enriched,
@@ -69,22 +76,25 @@ def crawl_in_sittings(
     first, second = f"{output}/sitting_1", f"{output}/sitting_2"
 
     def sit(number: int, chosen: DataFrame, folder: str, stored: DataFrame) -> DataFrame:
-        stores = crawl(chosen, list_pages, detail_pages, folder, stored, byte_order_mark=True)
-        return _accounts(categories, stores, folder).select(F.lit(number).alias("sitting"), "*")
+        store = csv_job_store(spark, f"{folder}/stores")
+        before = from_stored(stored) if store.is_empty() else store.read()
+        after = crawl(chosen, list_pages, detail_pages, folder, stored, byte_order_mark=True)
+        return _accounts(categories, before, after, folder).selectExpr(f"{number} AS sitting", "*")
 
-    before = sit(1, runs.where(early), first, stored_jobs)
+    accounts = sit(1, runs.where(early), first, stored_jobs)
     written = read_store_files(spark, first, report_to=f"{second}/store_problems")
-    return before.union(sit(2, runs.where(~early), second, written))
+    return accounts.union(sit(2, runs.where(~early), second, written))
 
 
-def _accounts(categories: DataFrame, stores: DataFrame, folder: str) -> DataFrame:
-    spark = stores.sparkSession
+def _accounts(categories: DataFrame, before: DataFrame, after: DataFrame, folder: str) -> DataFrame:
+    spark = after.sparkSession
     state = latest_version(spark, f"{folder}/state")
     outcomes = spark.read.parquet(f"{state}/outcomes")
-    facts = union_all([categories, stores.select("jobcat_short", "job_id"), outcomes]).fillna(0)
+    held = before.select(*STORE_KEYS).distinct().selectExpr("jobcat_short", "1 AS held")
+    facts = union_all([categories, held, after.select(*STORE_KEYS), outcomes]).fillna(0)
     return facts.groupBy("jobcat_short").agg(
         *named(
-            jobs_before="count(job_id) - sum(added)",
+            jobs_before="sum(held)",
             jobs_seen="sum(seen)",
             known="sum(seen - added - failed)",
             added="sum(added)",

@@ -27,12 +27,14 @@ def enrich(
     start_idx: int = 0,
     end_idx: int | None = None,
     byte_order_mark: bool = False,
+    csv_per_file: bool = False,
 ) -> DataFrame:
     """Give each postings record the details and skills of its job's first good fetch.
 
     `start_idx` and `end_idx` select a half-open range of each file's records. A new version of
     `output` gets the enriched rows as CSV and as JSON, both named by `run_date`, and a
-    `quarantine` of the rows without a good fetch, with the reason and the last page source.
+    `quarantine` of the rows without a good fetch, with the reason and the last page source. With
+    `csv_per_file`, the CSV has a subfolder for each `file_id`.
     """
     spark = files.sparkSession
     row_id = ["file_id", "record_no"]
@@ -48,14 +50,16 @@ def enrich(
 
         enriched = matched.where("job_description IS NOT NULL")
         records = enriched.selectExpr(*ENRICHED_COLUMNS)
+        folders = ["file_id"] if csv_per_file else []
+        table = enriched.selectExpr(*ENRICHED_COLUMNS, *folders)
         reason = "coalesce(reason, if(job_id IS NULL, 'no_job_id', 'never_fetched')) AS reason"
         failed = matched.where("job_description IS NULL")
         failed = failed.selectExpr(*row_id, "job_id", reason, "fetch_id", "url", "html")
-        name = f"{path}/detailed_jobs_{run_date:%Y%m%d}"
+        name = enriched_path(path, run_date)
         run_together(
             spark,
             [
-                lambda: write_files(records, f"{name}.csv", "csv", (), byte_order_mark),
+                lambda: write_files(table, f"{name}.csv", "csv", folders, byte_order_mark),
                 lambda: write_files(records, f"{name}.json", "json"),
                 lambda: write_files(failed, f"{path}/quarantine"),
             ],
@@ -63,6 +67,11 @@ def enrich(
     return enriched.selectExpr(*row_id, "fetch_id", *ENRICHED_COLUMNS)
 
 
+def enriched_path(version: str, run_date: date) -> str:
+    """Where a version holds its enriched rows, less the `.csv` or `.json` ending."""
+    return f"{version}/detailed_jobs_{run_date:%Y%m%d}"
+
+
 def _good_details(detail_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """`job_id`, `fetch_id` and the detail columns, read from each job's good fetch alone."""
     chosen = outcomes.where("good_id IS NOT NULL").selectExpr("good_id AS fetch_id")
