@@ -1,11 +1,14 @@
 """Exact deduplication against a persistent index of text digests, in native Spark only."""
 
-import hashlib
 import string
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobmart.functions.expressions import literal
 from jobmart.llm.corpus import (
@@ -16,7 +19,14 @@ from jobmart.llm.corpus import (
     shuffle_partitions,
     text_or_empty,
 )
-from jobmart.sources.files import locate
+from jobmart.session import preferring
+from jobmart.sources.files import locate, read_files
+from jobmart.sources.versions import complete_versions, merge_versions, new_version
+
+_ENTRY = StructType().add("digest", "binary").add("keep_id", "long")
+
+# Without this, Spark sorts a bucket's file again although the table says that it is sorted.
+_READ_AS_SORTED = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def text_digest() -> Column:
@@ -32,7 +42,10 @@ class DigestIndex:
 
     The index lives in `folder`, and any later session can open it, with or without a metastore. Its
     number of `buckets` is fixed when it is made, by default at the session's shuffle partitions. A
-    batch is shuffled to those buckets; the index never moves. Give it one writer at a time.
+    batch is shuffled to those buckets and sorted once; the index is neither moved nor sorted.
+
+    An append publishes a version with one file per bucket, so a failed one changes nothing. Every
+    eight versions of a size are merged into one. Give the index one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -43,29 +56,68 @@ class DigestIndex:
             raise ValueError(f"the index in {folder} has {self.buckets} buckets, not {buckets}")
         location = file_system.makeQualified(locate(spark, f"{folder}/buckets-{self.buckets}")[1])
         file_system.mkdirs(location)
-        self._spark, path = spark, location.toString()
-        self._table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) "
-            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION {literal(path)}"
-        )
+        self._spark, self._folder = spark, location.toString()
 
     def read(self) -> DataFrame:
         """The index as it stands."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        return self._entries(complete_versions(self._spark, self._folder))
 
     def unseen(self, entries: DataFrame) -> DataFrame:
         """The `entries` whose digest is not indexed, by a sort-merge anti-join bucket by bucket."""
-        bucketed = entries.repartition(self.buckets, "digest")
-        return bucketed.join(self.read().hint("merge"), "digest", "left_anti")
+        rows = entries.repartition(self.buckets, "digest")
+        for version in self._versions():
+            rows = rows.join(version.hint("merge"), "digest", "left_anti")
+        return rows
+
+    def look_up(self, entries: DataFrame) -> DataFrame:
+        """Add `keep_id` to `entries`, given one per digest. It is null for an unseen digest."""
+        rows = entries.repartition(self.buckets, "digest")
+        rows = rows.withColumn("keep_id", F.lit(None).cast("long"))
+        for version in self._versions():
+            found = rows.join(version.toDF("digest", "_found").hint("merge"), "digest", "left")
+            rows = found.withColumn("keep_id", F.coalesce("keep_id", "_found")).drop("_found")
+        with preferring(self._spark, _READ_AS_SORTED):
+            return materialize(rows, "index-answers")
 
     def append(self, entries: DataFrame) -> None:
         """Index the unseen `entries`, given one per digest. Repeating a call adds nothing."""
         # Written first, or Spark would move the join below the aggregate that merges hot copies.
-        distinct = materialize(entries.select("digest", "keep_id"), "index-entries")
-        self.unseen(distinct).write.insertInto(self._table)
+        distinct = materialize(entries.select(*_ENTRY.names), "index-entries")
+        with preferring(self._spark, _READ_AS_SORTED):
+            with new_version(self._spark, self._folder) as path:
+                self._write(self.unseen(distinct), path)
+        merge_versions(self._spark, self._folder, self._merge)
+
+    def _versions(self) -> list[DataFrame]:
+        return [self._scan(path) for path in complete_versions(self._spark, self._folder)]
+
+    def _entries(self, paths: Sequence[str]) -> DataFrame:
+        return read_files(self._spark, self._folder, _ENTRY, subfolders=paths)
+
+    def _merge(self, paths: Sequence[str], path: str) -> None:
+        self._write(self._entries(paths).repartition(self.buckets, "digest"), path)
+
+    def _scan(self, path: str) -> DataFrame:
+        with self._as_table(path) as table:
+            return self._spark.table(table)
+
+    def _write(self, entries: DataFrame, path: str) -> None:
+        with self._as_table(path) as table:
+            entries.write.insertInto(table)
+
+    @contextmanager
+    def _as_table(self, path: str) -> Iterator[str]:
+        """Spark knows buckets only through its catalog. The table is external: its files stay."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        self._spark.sql(
+            f"CREATE EXTERNAL TABLE {table} ({_ENTRY.toDDL()}) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
+            f"LOCATION {literal(path)}"
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
 
 
 def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFrame:
@@ -83,9 +135,8 @@ def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFram
         load = digests.where(in_range)
         index.append(load.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
     sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-    groups = sizes.repartition(index.buckets, "digest").join(index.read().hint("merge"), "digest")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return join_spread(digests, groups, "digest", "doc_id").select(
+    return join_spread(digests, index.look_up(sizes), "digest", "doc_id").select(
         "doc_id", "keep_id", "group_size", kept, "digest"
     )
 

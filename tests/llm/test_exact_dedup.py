@@ -1,10 +1,13 @@
+import re
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from jobmart.llm import queries
+from jobmart.llm import exact_dedup, queries
 from jobmart.llm.exact_dedup import DigestIndex, drop_exact_copies, find_copies, text_digest
-from tests.helpers import assert_same_rows, data_files, rows_of
+from jobmart.sources import versions
+from tests.helpers import assert_same_rows, data_files, rows_of, settings
 from tests.llm.corpora import corpus, document, numbered, odd_rows
 
 
@@ -24,8 +27,7 @@ def test_a_reopened_index_wins_over_new_copies_and_a_replay_changes_nothing(spar
     first = verdicts(spark, numbered(["a", "A", "É", "é"]), DigestIndex(spark, str(tmp_path), 4))
     assert first == {0: (1, 2, False), 1: (1, 2, True), 2: (2, 1, True), 3: (3, 1, True)}
     written = data_files(tmp_path)
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert not spark.catalog.listTables(pattern="digest_index_*")
 
     reopened = DigestIndex(spark, str(tmp_path))
     for _ in range(2):
@@ -48,6 +50,45 @@ def test_the_index_is_sorted_in_buckets_and_joined_without_moving(spark, tmp_pat
     assert plan.count("Exchange") == 1
 
 
+def entries(spark, start, stop):
+    return spark.range(start, stop).selectExpr("binary(string(id)) AS digest", "id AS keep_id")
+
+
+def test_only_the_batch_is_shuffled_and_sorted_however_many_appends_came_before(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), 4)
+    for start in (0, 40, 80):
+        index.append(entries(spark, start, start + 50))
+    with settings(spark, exact_dedup._READ_AS_SORTED):
+        unseen = index.unseen(entries(spark, 0, 140))
+        plan = unseen._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row["keep_id"] for row in rows_of(unseen)) == list(range(130, 140))
+    assert plan.count("SortMergeJoin") == 3
+    assert plan.count("Exchange") == len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_appends_are_merged_into_one_sorted_file_per_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_EVERY", 2)
+    index = DigestIndex(spark, f"{tmp_path}/an index", 4)
+    for start in range(0, 160, 40):
+        index.append(entries(spark, start, start + 50))
+    (merged,) = versions.complete_versions(spark, f"{tmp_path}/an index/buckets-4")
+    files = [pq.ParquetFile(path).read()["digest"].to_pylist() for path in data_files(merged)]
+    assert len(files) == 4 and all(digests == sorted(digests) for digests in files)
+    assert_same_rows(index.read(), rows_of(entries(spark, 0, 170)))
+
+
+def test_an_append_that_stops_before_it_is_published_changes_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    index = DigestIndex(spark, str(tmp_path), 2)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(versions, "_mark", stop)
+        verdicts(spark, numbered(["a"]), index)
+    assert data_files(tmp_path) and index.read().isEmpty()
+    assert verdicts(spark, numbered(["a"], 5), index) == {5: (5, 1, True)}
+
+
 def test_one_whole_row_of_each_text_stays(spark, tmp_path):
     rows = odd_rows() + [document(500 + n, "hot copy") for n in range(300)]
     docs, largest = corpus(spark, rows), {}
