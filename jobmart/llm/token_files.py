@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,6 +40,7 @@ RANGE_BYTES = 96 << 20
 _MAGIC = b"TOKENEF1"
 _HEADER = "<8sIIQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_BLOCK_DIGITS = 5
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_AT_ONCE = 512
 _DOCUMENTS_AT_ONCE = 512
@@ -145,15 +146,29 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     files = files.withColumn("shard", F.regexp_extract("path", r"/shard=([0-9-]+)/[^/]+$", 1))
-    tokens = F.substring_index("shard", "-", -1).cast("long")
-    # One row per file, from the listing alone.
-    base = F.sum(tokens).over(Window.orderBy("shard")) - tokens
-    bases = materialize(files.select("shard", base.alias("base")), "shard-offsets")
+    bases = materialize(_shard_bases(files.select("shard")), "shard-offsets")
     placed = lookup_join(files, bases, "shard", ["path"]).select("content", "base")
     kind = "binary" if packed else "array<int>"
     return placed.mapInArrow(unpack, f"doc_id long, start long, ids {kind}")
 
 
+def _shard_bases(names: DataFrame) -> DataFrame:
+    """Each `shard` and its `base`, the number of ids before it, from the names alone.
+
+    Shards are summed in blocks of a thousand ranges. Names leave room for 100,000 such blocks.
+    """
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("tokens").over(window) - F.col("tokens")
+
+    tokens = F.substring_index("shard", "-", -1).cast("long").alias("tokens")
+    shards = names.select("shard", tokens, F.substring("shard", 1, _BLOCK_DIGITS).alias("block"))
+    totals = shards.groupBy("block").agg(F.sum("tokens").alias("tokens"))
+    blocks = totals.select("block", before(Window.orderBy("block")).alias("carried"))
+    base = F.col("carried") + before(Window.partitionBy("block").orderBy("shard"))
+    return shards.join(F.broadcast(blocks), "block").select("shard", base.alias("base"))
+
+
 class _Encoder:
     """Texts to ids. If the tokenizer drops white space, a task encodes each distinct word once."""
 

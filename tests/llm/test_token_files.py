@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from jobmart.llm import queries
+from jobmart.llm import queries, token_files
 from jobmart.llm.elias_fano import EliasFano, encode_ascending
 from jobmart.llm.settings import tokenizer_file
 from jobmart.llm.token_files import TokenShard, read_token_files, write_token_files
@@ -43,6 +43,14 @@ def test_the_files_hold_what_the_library_encodes_in_order_of_id(spark, corpus_di
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id))
 
 
+def test_offsets_carry_over_between_blocks_of_ranges(spark):
+    sizes = [2**31 + n for n in range(40)]
+    names = [f"{n // 2 * 400:08}-{n % 2:08}-{size}" for n, size in enumerate(sizes)]
+    listing = spark.createDataFrame([(name,) for name in reversed(names)], "shard string")
+    expected = [{"shard": n, "base": base} for n, base in zip(names, [0, *accumulate(sizes)])]
+    assert_same_rows(token_files._shard_bases(listing), expected)
+
+
 @pytest.mark.parametrize("name, end_id", [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)])
 def test_small_shards_read_back_in_spark_and_through_a_memory_map(spark, tmp_path, name, end_id):
     rows = numbered(f" {prose(n, n % 40)}\n\nEnd  {n}" for n in range(1200))
