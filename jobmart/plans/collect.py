@@ -12,7 +12,6 @@ from jobmart.extract.list_pages import (
     thin_pages,
 )
 from jobmart.extract.runs import choose_runs, describe_runs
-from jobmart.functions.expressions import named
 from jobmart.functions.salary import with_salary_figures
 from jobmart.functions.text import output_name
 from jobmart.operators.dedup import keep_first
@@ -21,7 +20,7 @@ from jobmart.plans.snapshots import write_snapshots
 from jobmart.schemas import LIST_COLUMNS, LONG, TABLES, TEXT, schema
 from jobmart.session import MANY_SMALL_FILES
 from jobmart.sources.files import exists, folder_name, no_rows, write_files
-from jobmart.sources.posting_csv import scan_csv_files
+from jobmart.sources.posting_csv import concatenate_parts, read_posting_files
 from jobmart.sources.versions import complete_versions, latest_version, new_version
 from jobmart.workspace import checkpoint, run_together
 
@@ -92,6 +91,7 @@ def read_collected(spark: SparkSession, output: str) -> DataFrame:
     """The output of `collect` as a `posting_files` table, with each `run_id` as its `file_id`.
 
     A run counts once, as the newest complete version that took it left it. Snapshots never count.
+    A long run gives several rows, each with the header and the records from its `first_record` on.
     """
     versions = complete_versions(spark, output)
     folders = [f"{path}/postings" for path in versions if exists(spark, f"{path}/postings")]
@@ -103,12 +103,9 @@ def read_collected(spark: SparkSession, output: str) -> DataFrame:
     newest = keep_first(manifests.selectExpr("*", taken), ["run_id"], ["-version"])
     newest = checkpoint(newest.selectExpr("*", "version || '/postings/run=' || run_id AS place"))
 
-    place = "regexp_extract(path, '=([0-9]+/postings/run=-?[0-9]+)_[^/]*/[^/]+$') AS place"
-    parts = scan_csv_files(spark, folders).selectExpr("*", place)
-    # A long run lies in several part files, each with a header.
-    ordered = "sort_array(collect_list(struct(path, content))).content"
-    rest = "substring(part, instr(part, '\\n') + 1)"
-    whole = f"array_join(transform({ordered}, (part, at) -> if(at = 0, part, {rest})), '')"
-    current = lookup_join(parts, newest, "place", ["path"])
-    files = current.groupBy(*named(file_id="run_id", file_name="output_name"))
-    return checkpoint(files.agg(*named(content=whole)))
+    place = "regexp_extract(file_name, '=([0-9]+/postings/run=-?[0-9]+)_[^/]*/[^/]+$') AS place"
+    pieces = read_posting_files(spark, *folders).selectExpr("*", "file_id AS part", place)
+    current = lookup_join(pieces, newest, "place", ["part", "first_record"]).selectExpr(
+        "run_id AS file_id", "output_name AS file_name", "part", "first_record", "content"
+    )
+    return concatenate_parts(checkpoint(current))

@@ -80,6 +80,21 @@ def read_posting_files(spark: SparkSession, *paths: str) -> DataFrame:
     return numbered.select("file_id", "file_name", "content", "first_record")
 
 
+def concatenate_parts(pieces: DataFrame) -> DataFrame:
+    """Number records on across the CSV files that make up a `file_id`, in order of their `part`.
+
+    `pieces` is a stored `posting_files` table whose `first_record` counts within a part. Only the
+    parts' record counts are brought together, never their text.
+    """
+    records = f"sum(greatest(regexp_count(content, {literal(_RECORD)}) - 1, 0))"
+    before = "sum(records) OVER (PARTITION BY file_id ORDER BY part) - records AS before"
+    sizes = pieces.groupBy("file_id", "part").agg(*named(records=records))
+    offsets = checkpoint(sizes.selectExpr("part", before))
+    return lookup_join(pieces, offsets, "part", ["first_record"]).selectExpr(
+        "file_id", "file_name", "content", "int(before + first_record) AS first_record"
+    )
+
+
 def _pieces_of_huge_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Cut files between records, given only their lines.
 

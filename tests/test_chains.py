@@ -15,6 +15,7 @@ from jobmart.plans.upsert import csv_job_store
 from jobmart.queries.history import current_job_catalog
 from jobmart.queries.pages import extraction_drift
 from jobmart.schemas import ENRICHED_COLUMNS, FIGURE_COLUMNS
+from jobmart.sources import posting_csv
 from jobmart.sources.posting_csv import good_records, split_records
 from jobmart.sources.tables import read_table
 from jobmart.sources.versions import latest_version
@@ -67,20 +68,24 @@ def test_the_command_line_chains_jobs_without_doubling_a_row(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [posting_csv.WHOLE_FILE_BYTES, 20_000])
 def test_collected_runs_read_back_in_page_order_from_any_number_of_parts(
-    spark, sample_dir, tmp_path
+    spark, sample_dir, tmp_path, monkeypatch, whole_file_bytes
 ):
+    monkeypatch.setattr(posting_csv, "WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr(posting_csv, "RECORDS_PER_PIECE", 25)
     runs, pages = (read_table(spark, sample_dir, name) for name in INPUTS[:2])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         collect(runs, pages, str(tmp_path), byte_order_mark=True)
     unfinished = tmp_path / "version=2/postings/run=1_x.csv"
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.csv").write_text("job_id\nunfinished\n")
-    read = defaultdict(list)
-    for row in sorted(good_records(split_records(read_collected(spark, str(tmp_path)))).collect()):
+    read, files = defaultdict(list), read_collected(spark, str(tmp_path))
+    for row in sorted(good_records(split_records(files)).collect()):
+        assert row.record_no == len(read[row.file_id])
         read[row.file_id].append(row.job_id)
     assert read == collected_by_hand(sample_dir)
-    assert len(list(tmp_path.glob("version=1/postings/*/*.csv"))) > len(read)
+    assert files.count() >= len(list(tmp_path.glob("version=1/postings/*/*.csv"))) > len(read)
 
 
 def test_the_chain_accounts_for_every_record(spark, awkward_dir, tmp_path):
