@@ -8,7 +8,7 @@ from jobmart.analysis.prepare import REPORT_LENGTH
 from jobmart.functions.categories import LEVELS
 from jobmart.functions.expressions import named
 from jobmart.operators.distribution import density_curve, histogram
-from jobmart.operators.quantiles import box_outliers, box_statistics, mean_and_median
+from jobmart.operators.quantiles import ONCE, box_outliers, box_statistics, mean_and_median
 from jobmart.operators.ranking import number_rows, top
 
 HISTOGRAM_BINS = 20
@@ -34,9 +34,21 @@ def pay_table(prepared: DataFrame) -> DataFrame:
     return prepared.where("salary_avg IS NOT NULL").selectExpr("row_id", *PAY_COLUMNS)
 
 
-def industry_salary(prepared: DataFrame, limit: int = REPORT_LENGTH) -> DataFrame:
+def pay_counts(prepared: DataFrame) -> DataFrame:
+    """The number of `postings` with each pay, by industry, level and remote work.
+
+    The functions that take a `weight` can all start from this table, with `weight="postings"`.
+    """
+    keys = ["industry", "experience", "is_remote", "salary_avg"]
+    return prepared.groupBy(*keys).agg(*named(postings="count(*)"))
+
+
+def industry_salary(
+    prepared: DataFrame, limit: int = REPORT_LENGTH, weight: str = ONCE
+) -> DataFrame:
     """Mean and exact median pay of the industries with the most postings."""
-    pay = mean_and_median(prepared.where("industry IS NOT NULL"), ["industry"], "salary_avg")
+    known = prepared.where("industry IS NOT NULL")
+    pay = mean_and_median(known, ["industry"], "salary_avg", weight=weight)
     ranked = top(pay, [F.desc("n"), "industry"], limit)
     return ranked.selectExpr("industry", "rank", "n AS postings", *_PAY_FIGURES)
 
@@ -102,27 +114,33 @@ def daily_industry_pay(prepared: DataFrame) -> DataFrame:
     )
 
 
-def salary_histogram(prepared: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def salary_histogram(
+    prepared: DataFrame, bins: int = HISTOGRAM_BINS, weight: str = ONCE
+) -> DataFrame:
     """Postings in equal-width bins of pay."""
-    return histogram(prepared, "salary_avg", bins).withColumnRenamed("n", "postings")
+    return histogram(prepared, "salary_avg", bins, weight).withColumnRenamed("n", "postings")
 
 
 def salary_density(
-    prepared: DataFrame, points: int = DENSITY_POINTS, bins: int = HISTOGRAM_BINS
+    prepared: DataFrame,
+    points: int = DENSITY_POINTS,
+    bins: int = HISTOGRAM_BINS,
+    weight: str = ONCE,
 ) -> DataFrame:
     """The smooth curve that is drawn over the pay histogram."""
-    return density_curve(prepared, "salary_avg", points, bins).withColumnRenamed("at", "salary")
+    curve = density_curve(prepared, "salary_avg", points, bins, weight)
+    return curve.withColumnRenamed("at", "salary")
 
 
-def box_by_experience(prepared: DataFrame) -> DataFrame:
+def box_by_experience(prepared: DataFrame, weight: str = ONCE) -> DataFrame:
     """Box plot statistics of pay at each level. An empty level has null statistics."""
-    boxes = box_statistics(prepared, "experience", LEVELS, "salary_avg")
+    boxes = box_statistics(prepared, "experience", LEVELS, "salary_avg", weight)
     return for_every_level(boxes.withColumnRenamed("n", "postings"), ["postings", "outliers"])
 
 
-def box_by_remote(prepared: DataFrame) -> DataFrame:
+def box_by_remote(prepared: DataFrame, weight: str = ONCE) -> DataFrame:
     """Box plot statistics of pay for remote and on-site postings."""
-    boxes = box_statistics(prepared, "is_remote", [False, True], "salary_avg")
+    boxes = box_statistics(prepared, "is_remote", [False, True], "salary_avg", weight)
     return boxes.withColumnRenamed("n", "postings")
 
 

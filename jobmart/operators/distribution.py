@@ -5,19 +5,19 @@ import math
 from pyspark.sql import DataFrame
 
 from jobmart.functions.expressions import literal, named
-from jobmart.operators.quantiles import value_counts
+from jobmart.operators.quantiles import ONCE, value_counts
 from jobmart.workspace import checkpoint
 
 NEGLIGIBLE_DENSITY = 1e-30
 
 
-def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, value: str, bins: int, weight: str = ONCE) -> DataFrame:
     """`bin` from 1, `bin_low`, `bin_high` and `n` for equal bins between the extremes.
 
     A bin includes its lower edge, and the last one its upper edge too. Empty bins are listed. A
     single value gets a range of 1 around it; no values give no bins.
     """
-    counts = checkpoint(value_counts(rows, [], value))
+    counts = checkpoint(value_counts(rows, [], value, weight=weight))
     low, high = counts.selectExpr("min(value)", "max(value)").first()
     listed_bins = 0 if low is None else bins
     if low == high:
@@ -37,13 +37,15 @@ def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
     )
 
 
-def density_curve(rows: DataFrame, value: str, points: int, bins: int) -> DataFrame:
+def density_curve(
+    rows: DataFrame, value: str, points: int, bins: int, weight: str = ONCE
+) -> DataFrame:
     """A Gaussian kernel estimate with Scott's bandwidth, at even steps between the extremes.
 
     Gives `point` from 0, its place `at`, the `density` there, and that density `scaled` to the
     height of a histogram of `bins` bins. Fewer than two distinct values give no curve.
     """
-    counts = checkpoint(value_counts(rows, [], value))
+    counts = checkpoint(value_counts(rows, [], value, weight=weight))
     total, mean, low, high = counts.selectExpr(
         "sum(n)", "sum(n * value) / sum(n)", "min(value)", "max(value)"
     ).first()

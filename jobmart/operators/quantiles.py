@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.expressions import Constant, literal, literals, named
 from jobmart.workspace import checkpoint
 
+ONCE = "1L"
 WHISKER_REACH = 1.5
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -16,15 +17,21 @@ _BAND = "coalesce(int(signum(value) * log1p(abs(value)) * 1024), 0)"
 
 
 def value_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, tallies: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tallies: Mapping[str, str] | None = None,
+    weight: str = ONCE,
 ) -> DataFrame:
     """`keys`, `value` and its row count `n`, for the non-null values.
 
-    `tallies` adds named counts of the rows that meet a condition.
+    `tallies` adds named counts of the rows that meet a condition. For rows that are counts already,
+    `weight` is the number of rows that each stands for.
     """
-    counted = {name: f"count_if({condition})" for name, condition in (tallies or {}).items()}
+    conditions = {"n": "value IS NOT NULL", **(tallies or {})}
+    counted = {name: f"sum(if({holds}, {weight}, 0L))" for name, holds in conditions.items()}
     values = rows.withColumn("value", F.expr(value)).groupBy(*keys, "value")
-    return values.agg(*named(n="count(value)", **counted)).where("n > 0")
+    return values.agg(*named(**counted)).where("n > 0")
 
 
 def exact_quantiles(
@@ -74,10 +81,14 @@ def exact_quantiles(
 
 
 def mean_and_median(
-    rows: DataFrame, keys: Sequence[str], value: str, tallies: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tallies: Mapping[str, str] | None = None,
+    weight: str = ONCE,
 ) -> DataFrame:
     """`keys`, `n`, `mean`, the exact `median` and `tallies`, from one pass over `rows`."""
-    counts = checkpoint(value_counts(rows, keys, value, tallies))
+    counts = checkpoint(value_counts(rows, keys, value, tallies, weight))
     return exact_quantiles(counts, keys, {"median": 0.5})
 
 
@@ -91,14 +102,14 @@ def _with_fences(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
 
 
 def box_statistics(
-    rows: DataFrame, key: str, categories: Sequence[Constant], value: str
+    rows: DataFrame, key: str, categories: Sequence[Constant], value: str, weight: str = ONCE
 ) -> DataFrame:
     """Row count `n`, quartiles, whiskers and outlier count for each category that has values.
 
     Whiskers are the outermost values within the fences, 1.5 interquartile ranges off the box.
     """
     listed = rows.where(f"{key} IN ({literals(categories)})")
-    counts = checkpoint(value_counts(listed, [key], value))
+    counts = checkpoint(value_counts(listed, [key], value, weight=weight))
     inside = "value BETWEEN fence_low AND fence_high"
     return (
         _with_fences(counts, counts, key)

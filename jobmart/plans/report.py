@@ -14,7 +14,7 @@ from jobmart.operators.shaping import union_all
 from jobmart.plans.load import load_into
 from jobmart.sources.files import write_table
 from jobmart.sources.versions import new_version
-from jobmart.workspace import run_together
+from jobmart.workspace import checkpoint, run_together
 
 
 class Panel(NamedTuple):
@@ -24,12 +24,15 @@ class Panel(NamedTuple):
     keys: tuple[str, ...]
 
 
-PANELS = {
+# These are drawn from one table of pay counts, not each from its own pass over the postings.
+_PAY_PANELS = {
     "salary_box_by_experience": Panel(pay.box_by_experience, ("experience",)),
     "salary_box_by_remote": Panel(pay.box_by_remote, ("is_remote",)),
     "salary_histogram": Panel(pay.salary_histogram, ("bin",)),
     "salary_density": Panel(pay.salary_density, ("point",)),
     "industry_salary": Panel(pay.industry_salary, ("industry",)),
+}
+PANELS = _PAY_PANELS | {
     "location_salary": Panel(pay.location_salary, ("location",)),
     "top_title_skills": Panel(title_skills.top_skills, ("skill",)),
     "remote_title_skills": Panel(title_skills.remote_skills, ("skill",)),
@@ -61,9 +64,12 @@ def report(files: DataFrame, output: str) -> DataFrame:
     tables = {name: panel.compute for name, panel in PANELS.items()} | OVERVIEW
     with new_version(spark, output) as path:
         prepared = prepare(load_into(files, path).withColumn("row_id", F.expr(_FILE_ORDER)))
+        by_pay = checkpoint(pay.pay_counts(prepared))
 
         def write(name: str) -> DataFrame:
-            return write_table(tables[name](prepared), f"{path}/{name}")
+            compute = tables[name]
+            table = compute(by_pay, weight="postings") if name in _PAY_PANELS else compute(prepared)
+            return write_table(table, f"{path}/{name}")
 
         written = dict(zip(tables, run_together(spark, [partial(write, name) for name in tables])))
     return union_all(_long_form(name, written[name], panel.keys) for name, panel in PANELS.items())
