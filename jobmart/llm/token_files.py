@@ -15,10 +15,12 @@ a retried task leaves nothing behind. That is also why the files end in `.txt` a
 """
 
 import math
+import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,7 @@ _MAGIC = b"TOKENEF1"
 _HEADER = "<8sIIQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _BLOCK_DIGITS = 5
+_PLAIN_WORD = "^[a-z]+$"
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_AT_ONCE = 512
 _DOCUMENTS_AT_ONCE = 512
@@ -180,6 +183,7 @@ class _Encoder:
         probe = " One  two's,\n\n3\tfour\r\nfive\x0bsix\x0c! "
         by_word = self._encode_words(probe.split()).flatten()
         self._drops_space = by_word.equals(self._encode_texts([probe]).flatten())
+        self._keeps_plain_words = self._model_gets_plain_words_unchanged()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self._drops_space:
@@ -194,9 +198,34 @@ class _Encoder:
         new = words.distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
         return words.spell(self._ids.take(places))
 
+    def _model_gets_plain_words_unchanged(self) -> bool:
+        """Tries every letter, every pair of them, a long word and the tokenizer's added words."""
+        tokens = self._tokenizer.get_added_tokens_decoder().values()
+        added = [token.content.lower() for token in tokens]
+        pairs = map("".join, product(ascii_lowercase, repeat=2))
+        words = [*ascii_lowercase, *pairs, 8 * ascii_lowercase, *added]
+        probe = [word for word in words if re.fullmatch(_PLAIN_WORD, word)]
+        return self._encode_plain(probe).equals(self._encode_words(probe))
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Words of a-z go straight to the model: normalising and splitting cost far more."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = plain & self._keeps_plain_words
+        direct = self._encode_plain(words.filter(plain).to_pylist())
+        others = self._encode_words(words.filter(~plain).to_pylist())
+        order = np.argsort(~plain, kind="stable")
+        return pa.concat_arrays([direct, others]).take(np.argsort(order))
+
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        lengths, ids = [], []
+        for tokens in map(self._tokenizer.model.tokenize, words):
+            lengths.append(len(tokens))
+            ids += [token.id for token in tokens]
+        return lists_of(lengths, np.array(ids, self._id_type))
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), self._encode_words([])
 

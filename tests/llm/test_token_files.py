@@ -2,10 +2,11 @@ import math
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from jobmart.llm import queries, token_files
 from jobmart.llm.elias_fano import EliasFano, encode_ascending
@@ -13,7 +14,7 @@ from jobmart.llm.settings import tokenizer_file
 from jobmart.llm.token_files import TokenShard, read_token_files, write_token_files
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, numbered, prose
+from tests.llm.corpora import corpus, numbered, odd_rows, prose
 
 
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)).map(sorted), st.data())
@@ -43,6 +44,20 @@ def test_the_files_hold_what_the_library_encodes_in_order_of_id(spark, corpus_di
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id))
 
 
+@pytest.mark.parametrize("change", [None, "added word", "respelling"])
+def test_plain_words_skip_no_step_that_would_change_them(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    if change == "added word":
+        tokenizer.add_tokens(["bakelo"])
+    if change == "respelling":
+        tokenizer.normalizer = normalizers.Replace("ph", "f")
+    texts = [row["text"] or "" for row in odd_rows()] + ["a photo of Bakelo, or bakelomi"]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder = token_files._Encoder(tokenizer.to_str(), np.dtype("<u2"))
+    for _ in range(2):
+        assert encoder(pa.array(texts)).to_pylist() == expected
+
+
 def test_offsets_carry_over_between_blocks_of_ranges(spark):
     sizes = [2**31 + n for n in range(40)]
     names = [f"{n // 2 * 400:08}-{n % 2:08}-{size}" for n, size in enumerate(sizes)]
