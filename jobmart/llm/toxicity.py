@@ -22,6 +22,7 @@ from jobmart.operators.dedup import keep_first
 from jobmart.operators.shaping import with_costly_column
 
 _FEATURE_BITS = 22
+_TWIN = 1
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = string.punctuation + "‘’“”«»„¡¿…–—"
 
@@ -110,22 +111,26 @@ def _probabilities(chain: Sequence[Link]) -> Column:
 def _features(texts: pa.Array, only: np.ndarray | None = None) -> Presence:
     """The hashed words, word stems and last characters of each text, or `only` some of them.
 
-    Stems carry a verdict over to other forms of a word, and last characters show its style.
+    Stems carry a verdict over to other forms of a word, and last characters show its style. Each
+    has a twin, one bit apart, for texts in which it recurs, to tell abuse from a passing mention.
     """
     words = Vocabulary.of(pc.ascii_split_whitespace(texts))
     bare = pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION))
-    views = [(0, bare), (1, pc.utf8_slice_codeunits(words.distinct, -1))]
-    views += [(2, pc.utf8_slice_codeunits(bare, 0, length)) for length in _STEM_LENGTHS]
+    views = [(0, bare, 1), (1, pc.utf8_slice_codeunits(words.distinct, -1), 1)]
+    views += [(2, pc.utf8_slice_codeunits(bare, 0, length), length) for length in _STEM_LENGTHS]
     rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets)) << _FEATURE_BITS
     pairs = []
-    for kind, view in views:
+    for kind, view, shortest in views:
         features = (mix(quick_hashes(view), kind) >> (64 - _FEATURE_BITS)).astype(np.int64)
-        counts = pc.binary_length(view).to_numpy() > 0
+        counts = pc.utf8_length(view).to_numpy() >= shortest
         if only is not None:
-            counts &= np.isin(features, only, kind="table")
+            counts &= np.isin(features | _TWIN, only | _TWIN, kind="table")
         found = counts[words.codes]
         pairs.append(rows[found] | features[words.codes[found]])
     pairs = np.sort(np.concatenate(pairs))
+    starts = run_starts(pairs)
+    recurring = starts[np.diff(starts, append=len(pairs)) > 1]
+    pairs = np.sort(np.concatenate([pairs[starts], pairs[recurring] ^ _TWIN]))
     rows, features = np.divmod(pairs[run_starts(pairs)], 1 << _FEATURE_BITS)
     return Presence(rows, features.astype(np.int32), len(texts))
 

@@ -64,6 +64,17 @@ def test_later_links_train_on_probabilities_from_models_that_never_saw_the_row(
         np.testing.assert_allclose(fed[~used, 0], predicted[~used])
 
 
+@pytest.mark.parametrize("abuse", ["grub grub", "grubby Grubs!"])
+def test_a_term_that_recurs_is_told_from_one_passing_mention(spark, abuse):
+    # Made up for the test: most clean texts mention the abusive term once.
+    endings = [abuse, "grub", "", "grubby", "", "Grubs!"]
+    rows = [document(n, f"{prose(n, 40)} {endings[n % 6]}") for n in range(600)]
+    docs = corpus(spark, rows)
+    labels = docs.where("doc_id < 360").selectExpr("doc_id", "doc_id % 6 = 0 AS toxic")
+    flagged = score_toxicity(docs, train_chain(docs, labels, ["toxic"])).where("toxic")
+    assert {row["doc_id"] for row in rows_of(flagged)} == set(range(0, 600, 6))
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     trained = train_chain(docs, labels.where("doc_id % 4 <> 0"), ["toxic"])
