@@ -53,3 +53,8 @@ def term_hashing(terms: int, max_slots: int) -> HashingTF:
     """
     slots = min(1 << (SLOTS_PER_TERM * terms).bit_length(), max_slots)
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True)
+
+
+def used_slots(features: str) -> Column:
+    """The slots that are set in a column of hashed terms, in ascending order."""
+    return F.unwrap_udt(features)["indices"]

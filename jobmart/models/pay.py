@@ -1,7 +1,9 @@
 """Ridge regressions of the logarithm of stated pay. Each job counts once, by its first posting."""
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.analysis.prepare import each_job_once
 from jobmart.functions.categories import (
@@ -13,7 +15,8 @@ from jobmart.functions.categories import (
 )
 from jobmart.functions.expressions import literal
 from jobmart.functions.text import missing_as_null
-from jobmart.models.features import holdout_split, term_counts, term_hashing, text_terms
+from jobmart.models.features import holdout_split, term_counts, term_hashing, text_terms, used_slots
+from jobmart.models.grouped_ridge import fit_grouped_ridge
 from jobmart.models.ridge import fit_ridge
 from jobmart.workspace import checkpoint
 
@@ -21,6 +24,9 @@ IMPUTATION_SLOTS = 1 << 22
 IMPUTATION_PENALTY = 3.0
 PREMIUM_PENALTY = 1.0
 
+# MLlib collects a number for every slot at each of its steps, which suits only a narrow model.
+NARROW_SLOTS = 1 << 16
+
 _STATED = "if(salary_avg > 0 AND salary_avg < double('inf'), salary_avg, NULL) AS stated_salary"
 _TRAITS = ("company", "industry", "location", "experience", "education")
 _CITY_OR_COUNTY = "^[^市縣]+[市縣]"
@@ -57,15 +63,29 @@ def estimate_pay(postings: DataFrame, max_slots: int = IMPUTATION_SLOTS) -> Data
     if low == high:
         predicted = "rule" if low is None else literal(low)
     else:
-        hashed = term_hashing(term_counts(train).count(), max_slots).transform
-        # MLlib averages the errors and measures the penalty in standard deviations of the label.
-        strength = IMPUTATION_PENALTY * deviation / size
-        regression = LinearRegression(regParam=strength, standardization=False, solver="l-bfgs")
-        jobs = regression.fit(hashed(train)).transform(hashed(jobs))
+        hashing = term_hashing(term_counts(train).count(), max_slots)
+        train, jobs = hashing.transform(train), hashing.transform(jobs)
+        if hashing.getNumFeatures() > NARROW_SLOTS:
+            jobs = jobs.withColumn("prediction", _fitted_by_company(train, hashing))
+        else:
+            # MLlib averages the errors and measures the penalty in deviations of the label.
+            strength = IMPUTATION_PENALTY * deviation / size
+            regression = LinearRegression(regParam=strength, standardization=False, solver="l-bfgs")
+            jobs = regression.fit(train).transform(jobs)
         predicted = f"least(greatest(rint(exp(prediction)), {literal(low)}), {literal(high)})"
     return jobs.selectExpr("job_id", "split", "stated_salary", f"{predicted} AS predicted_salary")
 
 
+def _fitted_by_company(train: DataFrame, hashing: HashingTF) -> Column:
+    """The prediction from `features`, with each company's coefficient fitted where its jobs lie."""
+    company = "filter(terms, term -> startswith(term, 'company=')) AS terms"
+    rows = train.withColumn("slots", used_slots("features"))
+    rows = hashing.transform(rows.selectExpr("job_id AS id", "label", "slots", company))
+    rows = rows.select("id", "label", "slots", F.get(used_slots("features"), 0).alias("group"))
+    predict = fit_grouped_ridge(rows, hashing.getNumFeatures(), IMPUTATION_PENALTY)
+    return predict(used_slots("features"))
+
+
 def pay_premiums(postings: DataFrame) -> DataFrame:
     """The `factor` by which each trait multiplies stated pay when the others are held equal.
 

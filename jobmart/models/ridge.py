@@ -45,10 +45,11 @@ def fit_ridge(rows: DataFrame, penalty: float) -> DataFrame:
     model = diagonal.toArrow()
     ridge = penalty * pc.not_equal(model["term"], INTERCEPT).to_numpy()
     product = _product_with(entries, model["term"].combine_chunks())
-    coefficients = _solve(
+    scale = model["rows"].to_numpy() + ridge
+    coefficients = solve(
         lambda vector: product(vector) + ridge * vector,
         target=model["labels"].to_numpy(),
-        diagonal=model["rows"].to_numpy() + ridge,
+        rough_inverse=lambda vector: vector / scale,
     )
     fitted = model.drop_columns("labels").append_column("coefficient", pa.array(coefficients))
     return rows.sparkSession.createDataFrame(fitted)
@@ -74,17 +75,20 @@ def _product_with(entries: DataFrame, terms: pa.Array) -> Product:
     return product
 
 
-def _solve(product: Product, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Conjugate gradients, scaled by the matrix's diagonal."""
+def solve(
+    product: Product, target: np.ndarray, rough_inverse: Product, precision: float = _PRECISION
+) -> np.ndarray:
+    """Conjugate gradients, preconditioned by a rough inverse of the matrix."""
     solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
+    direction = rough_inverse(residual)
     error = first_error = residual @ direction
     for _ in range(MAX_STEPS):
-        if error <= first_error * _PRECISION**2:
+        if error <= first_error * precision**2:
             return solution
         change = product(direction)
         step = error / (direction @ change)
         solution, residual = solution + step * direction, residual - step * change
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
+        scaled = rough_inverse(residual)
+        previous, error = error, residual @ scaled
+        direction = scaled + error / previous * direction
     raise ArithmeticError(f"the ridge equations did not converge in {MAX_STEPS} steps")
