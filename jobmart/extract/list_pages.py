@@ -12,6 +12,7 @@ from jobmart.operators.dedup import drop_copies, keep_first
 from jobmart.operators.joins import fits_broadcast, narrow_to
 from jobmart.operators.shaping import spread
 from jobmart.schemas import LIST_TEXT_COLUMNS
+from jobmart.session import SMALL_BATCHES
 from jobmart.workspace import checkpoint
 
 EXPECTED_CARDS = 10
@@ -59,11 +60,14 @@ def parse_run_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
     Other pages are dropped at the scan. Runs too many to broadcast are joined after parsing.
     """
+
+    def parsed(chosen: DataFrame) -> DataFrame:
+        return checkpoint(parse_list_pages(spread(chosen, pages)), SMALL_BATCHES)
+
     if fits_broadcast(runs):
-        return checkpoint(parse_list_pages(spread(within_runs(pages, runs, "page_id"), pages)))
+        return parsed(within_runs(pages, runs, "page_id"))
     wanted = checkpoint(within_runs(pages.drop("html"), runs, "page_id").select("page_id"))
-    parsed = checkpoint(parse_list_pages(spread(narrow_to(pages, wanted), pages)))
-    return within_runs(parsed, runs, "page_id")
+    return within_runs(parsed(narrow_to(pages, wanted)), runs, "page_id")
 
 
 def cards_of(parsed: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from jobmart.operators.dedup import drop_copies, keep_first
 from jobmart.operators.shaping import union_all
 from jobmart.plans.upsert import STORE_KEYS, csv_job_store, from_new, from_stored
 from jobmart.schemas import ENRICHED_COLUMNS, INT, LONG, TEXT, TIMESTAMP, job_types, schema
+from jobmart.session import SMALL_BATCHES
 from jobmart.sources.files import no_rows, read_files, write_tables
 from jobmart.sources.stores import Store
 from jobmart.sources.versions import latest_version, new_version
@@ -91,7 +92,7 @@ def crawl(
     known = seeds[0].select(*STORE_KEYS).distinct() if seeds else stores.rivals_of(seen)
     new_jobs = checkpoint(seen.join(known, list(STORE_KEYS), "left_anti"))
 
-    detailed = checkpoint(_with_first_usable_page(new_jobs, detail_pages))
+    detailed = checkpoint(_with_first_usable_page(new_jobs, detail_pages), SMALL_BATCHES)
     records = with_salary_figures(detailed.where("reason IS NULL"))
     # The stores decide what counts as new, so they are written after the JSON.
     new_records.add(records)

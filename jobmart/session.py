@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A Python worker holds a batch or two, and by default Spark fills each with up to 64 MB of text.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -41,10 +41,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder; a lost executor never recomputes them."""
+def checkpoint(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once into the shared folder; a lost executor never recomputes them.
+
+    `settings` are preferred while they are computed.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with preferring(rows.sparkSession, settings or {}):
+        return rows.checkpoint()
 
 
 @contextmanager
