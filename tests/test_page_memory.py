@@ -12,6 +12,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGES = 160
 ROWS = {
     "incremental_crawl": PAGES,
+    "crawl_from_written_stores": 2,
 }
 
 
