@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmart.operators.dedup import keep_first
-from jobmart.session import preferring
+from jobmart.session import SMALL_BATCHES, preferring
 from jobmart.sources.files import write_files
 from jobmart.sources.versions import merge_versions, new_version, read_versions
 from jobmart.workspace import cached
@@ -40,7 +40,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, _: self.store_batch(batch))
-        with preferring(self.rows.sparkSession, _STATE_SETTINGS):
+        with preferring(self.rows.sparkSession, _STATE_SETTINGS | SMALL_BATCHES):
             return writer.start(checkpointLocation=f"{self.output}/progress")
 
     def catch_up(self) -> DataFrame:

@@ -13,6 +13,7 @@ PAGES = 160
 ROWS = {
     "incremental_crawl": PAGES,
     "crawl_from_written_stores": 2,
+    "stream_page_ingest": PAGES,
 }
 
 
