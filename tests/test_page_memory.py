@@ -14,6 +14,7 @@ ROWS = {
     "incremental_crawl": PAGES,
     "crawl_from_written_stores": 2,
     "stream_page_ingest": PAGES,
+    "collect_postings": PAGES,
 }
 
 
