@@ -9,6 +9,7 @@ from jobmart.functions.text import ANY, NONE, UNKNOWN
 from jobmart.operators.dedup import drop_copies
 from jobmart.operators.joins import narrow_to
 from jobmart.operators.shaping import spread
+from jobmart.session import SMALL_BATCHES
 from jobmart.workspace import checkpoint
 
 # The headings and row labels of the board's detail page.
@@ -145,7 +146,7 @@ def job_outcomes(pages: DataFrame) -> DataFrame:
             last_id="if(any(good), NULL, max_by(fetch_id, struct(fetched_at, fetch_id)))",
         )
     )
-    return checkpoint(outcomes)
+    return checkpoint(outcomes, SMALL_BATCHES)
 
 
 def failed_jobs(pages: DataFrame, outcomes: DataFrame) -> DataFrame:

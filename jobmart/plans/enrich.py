@@ -12,6 +12,7 @@ from jobmart.operators.ranking import number_rows
 from jobmart.operators.shaping import spread, union_all
 from jobmart.plans.load import load_into
 from jobmart.schemas import DETAIL_COLUMNS, ENRICHED_COLUMNS
+from jobmart.session import SMALL_BATCHES
 from jobmart.sources.files import write_files, write_table
 from jobmart.sources.versions import new_version
 from jobmart.workspace import checkpoint, run_together
@@ -45,7 +46,7 @@ def enrich(
 
         outcomes = job_outcomes(fetches_of(detail_pages, rows.select("job_id").distinct()))
         good, bad = _good_details(detail_pages, outcomes), failed_jobs(detail_pages, outcomes)
-        jobs = checkpoint(union_all([good, bad]))
+        jobs = checkpoint(union_all([good, bad]), SMALL_BATCHES)
         matched = checkpoint(lookup_join(rows, jobs, "job_id", row_id, "left"))
 
         enriched = matched.where("job_description IS NOT NULL")

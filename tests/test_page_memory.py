@@ -15,6 +15,7 @@ ROWS = {
     "crawl_from_written_stores": 2,
     "stream_page_ingest": PAGES,
     "collect_postings": PAGES,
+    "quarantine_failed_details": 0,
 }
 
 
