@@ -25,13 +25,14 @@ _BLOOM_PROBES = 4
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether `rows`, measured and not estimated, are small enough to send to every executor.
 
-    Only as many rows are read as it takes to exceed the limit, however large the table is.
+    Each task measures its own rows and passes on only their sizes. It reads only as many as it
+    takes to exceed the limit, however large the table is.
     """
     max_bytes = BROADCAST_BYTES if max_bytes is None else max_bytes
-    size = f"coalesce(sum({_BYTES_PER_ROW} + bigint(octet_length(string(struct(*))))), 0)"
+    sizes = rows.selectExpr(f"{_BYTES_PER_ROW} + bigint(octet_length(string(struct(*)))) AS size")
     limit = _FIRST_ROWS_MEASURED
     while True:
-        count, total = rows.coalesce(1).limit(limit).selectExpr("count(*)", size).first()
+        count, total = sizes.limit(limit).selectExpr("count(*)", "coalesce(sum(size), 0)").first()
         if count < limit or total > max_bytes:
             return total <= max_bytes
         limit = 2 * limit * max_bytes // total

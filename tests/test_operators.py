@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from jobmart.operators.components import connected_components
@@ -73,6 +74,16 @@ def test_measuring_a_table_stops_once_it_is_too_large(spark):
     assert not fits_broadcast(spark.range(10**15))
 
 
+def test_no_task_measures_the_rows_of_another(spark):
+    def in_own_task(batches):
+        for batch in batches:
+            if batch["id"].to_pylist() != [TaskContext.get().partitionId()]:
+                raise RuntimeError("one task reads several partitions")
+            yield batch
+
+    assert fits_broadcast(spark.range(4, numPartitions=4).mapInArrow(in_own_task, "id long"))
+
+
 def test_any_number_of_hot_keys_is_split(spark):
     rows = spark.range(60_000).selectExpr("id", "id % 600 AS key")
     with settings(spark, MANY_TASKS):
