@@ -2,15 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.analysis.prepare import each_job_once
 from jobmart.functions.expressions import literals, named
 from jobmart.functions.text import MISSING_CELLS, UNKNOWN
+from jobmart.models.dirichlet import topic_mixes
 from jobmart.models.features import term_counts, term_hashing, text_phrases, text_terms
 from jobmart.operators.dedup import drop_copies
 from jobmart.operators.joins import lookup_join
@@ -88,17 +87,7 @@ def _fit(terms: DataFrame, topics: int, max_slots: int) -> DataFrame:
         return terms.selectExpr("advert", "array(0D) AS mix")
     lists = terms.groupBy("advert").agg(*named(terms="collect_list(term)"))
     vectors = checkpoint(term_hashing(distinct, max_slots).transform(lists).drop("terms"))
-    vectors = spread(vectors)
-    model = LDA(
-        k=topics,
-        maxIter=PASSES,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        optimizeDocConcentration=False,
-        seed=SEED,
-    ).fit(vectors)
-    mix = vector_to_array("topicDistribution").alias("mix")
-    return model.transform(vectors).select("advert", mix)
+    return topic_mixes(spread(vectors), topics, PASSES, SEED)
 
 
 def _leading_terms(phrases: DataFrame, mixes: DataFrame) -> DataFrame:
