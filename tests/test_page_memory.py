@@ -16,6 +16,7 @@ ROWS = {
     "stream_page_ingest": PAGES,
     "collect_postings": PAGES,
     "quarantine_failed_details": 0,
+    "crawl_coverage": PAGES,
 }
 
 
