@@ -17,6 +17,7 @@ from jobmart.functions.text import output_name
 from jobmart.operators.dedup import keep_first
 from jobmart.schemas import LIST_COLUMNS
 from jobmart.sources.files import folder_name, write_files
+from jobmart.sources.small_files import write_small_csv_files
 from jobmart.sources.versions import new_version
 
 
@@ -50,6 +51,16 @@ def _snapshot_name() -> Column:
     return output_name("output_csv", "concat('_pages_', start_page, '_to_', to_page)")
 
 
+def _in_snapshots(rows: DataFrame) -> DataFrame:
+    """Each row once for every snapshot that covers its page, with that one's name and folder."""
+    return (
+        rows.withColumn("flush_page", flush_page("page_no"))
+        .withColumn("to_page", _snapshot_pages("flush_page"))
+        .withColumn("output_name", _snapshot_name())
+        .withColumn("run", folder_name("run_id", "output_name"))
+    )
+
+
 def write_snapshots(postings: DataFrame, path: str, byte_order_mark: bool = False) -> None:
     """Write each run's first cards into every snapshot that covers their page, as CSV.
 
@@ -58,14 +69,12 @@ def write_snapshots(postings: DataFrame, path: str, byte_order_mark: bool = Fals
     Parquet table in `PATH/_names/manifest` gives the full `output_name` of each `run` folder.
     """
     folders = ["jobcat_short", "run_date", "run"]
-    rows = (
-        postings.withColumn("flush_page", flush_page("page_no"))
-        .withColumn("to_page", _snapshot_pages("flush_page"))
-        .withColumn("output_name", _snapshot_name())
-        .withColumn("run", folder_name("run_id", "output_name"))
-    )
-    write_files(rows.selectExpr(*LIST_COLUMNS, *folders), path, "csv", folders, byte_order_mark)
-    write_files(rows.select("run_id", "run", "output_name").distinct(), f"{path}/_names/manifest")
+    rows = _in_snapshots(postings).selectExpr(*LIST_COLUMNS, *folders)
+    write_small_csv_files(rows, path, folders, byte_order_mark)
+    run = ["run_id", "jobcat_short", "run_date", "start_page", "end_page", "output_csv"]
+    snapshots = _in_snapshots(postings.groupBy(*run).agg(*named(page_no="min(page_no)")))
+    names = snapshots.select("run_id", "run", "output_name").distinct()
+    write_files(names, f"{path}/_names/manifest")
 
 
 def snapshot_cards(cards: DataFrame, runs: DataFrame, output: str) -> DataFrame:

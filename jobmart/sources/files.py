@@ -54,7 +54,7 @@ def write_files(
     exponent. Excel needs a `byte_order_mark` to see that a CSV file is UTF-8.
     """
     if file_format == "csv":
-        rows = _as_csv_cells(rows)
+        rows = as_csv_cells(rows)
         if byte_order_mark:
             first = next(name for name in rows.columns if name not in partition_by)
             rows = rows.withColumnRenamed(first, f"\N{BYTE ORDER MARK}{first}")
@@ -67,7 +67,7 @@ def write_files(
         arranged.write.partitionBy(*partition_by).save(path, file_format, **options)
 
 
-def _as_csv_cells(rows: DataFrame) -> DataFrame:
+def as_csv_cells(rows: DataFrame) -> DataFrame:
     def plain(name: str) -> Column:
         spelled_out = f"format_number({name}, '0.0{'#' * _MOST_DECIMALS}')"
         return F.expr(f"if(contains(string({name}), 'E'), {spelled_out}, string({name}))")
