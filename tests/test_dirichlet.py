@@ -7,9 +7,11 @@ import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 
+from jobmart.models import topics
 from jobmart.models.dirichlet import topic_mixes
 from jobmart.models.features import term_hashing
 from jobmart.workspace import checkpoint
+from tests.helpers import table
 
 
 def one_by_one(vectors, count, passes, seed):
@@ -42,3 +44,24 @@ def test_mixes_are_those_of_mllib(spark, monkeypatch, size):
         for fit in (topic_mixes, one_by_one)
     )
     np.testing.assert_allclose(found, expected, atol=1e-7)
+
+
+def test_leading_terms_need_no_pass_over_single_documents(spark, monkeypatch):
+    rows = [
+        {"record_id": n, "job_id": str(n), "job_description": " ".join(words)}
+        for n, words in enumerate(word_lists(200))
+    ]
+    records, fit = table(spark, "job_records", rows), LDA.fit
+
+    def weights():
+        return {(t.topic, t.rank): t.weight for t in topics.find_topics(records, 3).terms.collect()}
+
+    def without_passes(model, vectors):
+        assert model.getMaxIter() == 0
+        return fit(model, vectors)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LDA, "fit", without_passes)
+        found = weights()
+    monkeypatch.setattr(topics, "topic_mixes", one_by_one)
+    assert len(found) == 30 and found == pytest.approx(weights(), rel=1e-6)
