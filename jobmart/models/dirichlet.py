@@ -26,7 +26,8 @@ LEARNING_DECAY = 0.51
 
 _START_SHAPE = 100.0
 _TOLERANCE = 1e-3
-_TERMS_AT_ONCE = 1 << 16
+_TERMS_AT_ONCE = 1 << 15
+_BYTES_POOLED = 16 << 20
 
 
 def topic_mixes(vectors: DataFrame, topics: int, passes: int, seed: int) -> DataFrame:
@@ -59,9 +60,7 @@ def topic_mixes(vectors: DataFrame, topics: int, passes: int, seed: int) -> Data
     start = _start(spark, topics, unfitted._java_obj.oldLocalModel().seed())
 
     def infer(slots: pa.Array) -> pa.Array:
-        mixes = np.tile(start, (len(slots), 1))
-        for rows, terms in _blocks(slots):
-            mixes[rows] = _settle(model.value.take(terms, 0), mixes[rows])
+        mixes = _settle(slots, model.value, np.tile(start, (len(slots), 1)))
         mixes /= mixes.sum(1, keepdims=True)
         return pa.ListArray.from_arrays(np.arange(len(slots) + 1) * topics, mixes.ravel())
 
@@ -87,13 +86,13 @@ def _expected_counts(documents: DataFrame, counts: np.ndarray, starts: np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(model.value.shape[::-1])
-        for batch in batches:
+        for batch in _pooled(batches):
             _, once, draws = np.unique(batch["id"], return_index=True, return_counts=True)
-            part = batch["part"].to_numpy()[once]
-            for rows, terms in _blocks(batch["slots"].take(once)):
-                weights = model.value.take(terms, 0)
-                shares = _exp_digamma(_settle(weights, starts[part[rows]]))
-                surprise = _surprise(weights, shares) * draws[rows, None]
+            drawn = batch["slots"].take(once)
+            mixes = _settle(drawn, model.value, starts[batch["part"].to_numpy()[once]])
+            for rows, terms in _blocks(drawn):
+                shares = _exp_digamma(mixes[rows])
+                surprise = _surprise(_weights_of(terms, model.value), shares) * draws[rows, None]
                 for own, share in zip(sums, shares.T):
                     np.add.at(own, terms.ravel(), (surprise * share[:, None]).ravel())
         used = np.flatnonzero(sums[:, :-1].any(0))
@@ -118,6 +117,21 @@ def _term_weights(counts: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _weights_of(terms: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The weights of a block's terms, by document, topic and term."""
+    return model.take(terms, 0).swapaxes(1, 2)
+
+
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches joined to about `_BYTES_POOLED`, as blocks cut from more documents are fuller."""
+    for first in batches:
+        pool, size = [first], first.nbytes
+        while size < _BYTES_POOLED and (batch := next(batches, None)) is not None:
+            pool.append(batch)
+            size += batch.nbytes
+        yield from pa.Table.from_batches(pool).combine_chunks().to_batches()
+
+
 def _blocks(slots: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of documents of similar length, and their terms in rows padded with -1."""
     sizes, terms = slots.value_lengths().to_numpy(), np.append(slots.flatten().to_numpy(), -1)
@@ -129,26 +143,35 @@ def _blocks(slots: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, terms[np.where(places < sizes[rows, None], offsets[rows, None] + places, -1)]
 
 
-def _settle(weights: np.ndarray, mixes: np.ndarray) -> np.ndarray:
-    """Update each document's mix until it stands still. `weights` are by document, term, topic."""
-    settled, topics = np.empty_like(mixes), mixes.shape[1]
-    rows, moving = np.arange(len(mixes)), np.ones(len(mixes), bool)
+def _settle(slots: pa.Array, model: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Update each document's mix until it stands still.
+
+    A few documents need many times the usual number of updates. Those still moving are dealt into
+    new blocks again and again, so that no block is kept going for the sake of its slowest.
+    """
+    mixes, moving = starts.copy(), np.ones(len(starts), bool)
+    while len(waiting := np.flatnonzero(moving)):
+        for places, terms in _blocks(slots.take(waiting)):
+            rows, weights = waiting[places], np.ascontiguousarray(_weights_of(terms, model))
+            mixes[rows], moving[rows] = _settle_half(weights, mixes[rows])
+    return mixes
+
+
+def _settle_half(weights: np.ndarray, mixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's mixes once half of them stand still, and which of them are still moving."""
+    topics, moving = mixes.shape[1], np.ones(len(mixes), bool)
     even = np.full(topics, 1 / topics)
-    while len(rows):
-        shares, before = _exp_digamma(mixes), mixes
-        mixes = shares * (_surprise(weights, shares)[:, None] @ weights)[:, 0] + 1 / topics
-        stopped = np.flatnonzero(moving & ~(np.abs(mixes - before) @ even > _TOLERANCE))
-        if len(stopped):
-            settled[rows[stopped]], moving[stopped] = mixes[stopped], False
-            # Leaving documents out copies the others, so it waits until that pays.
-            if np.count_nonzero(moving) < 0.75 * len(rows):
-                rows, weights, mixes, moving = (x[moving] for x in (rows, weights, mixes, moving))
-    return settled
+    while 2 * np.count_nonzero(moving) > len(mixes):
+        shares = _exp_digamma(mixes)
+        updated = shares * (weights @ _surprise(weights, shares)[:, :, None])[:, :, 0] + 1 / topics
+        np.copyto(updated, mixes, where=~moving[:, None])
+        mixes, moving = updated, np.abs(updated - mixes) @ even > _TOLERANCE
+    return mixes, moving
 
 
 def _surprise(weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """One over each term's likelihood under its document's shares of the topics."""
-    likelihood = (weights @ shares[:, :, None])[:, :, 0]
+    likelihood = (shares[:, None] @ weights)[:, 0]
     likelihood += 1e-100
     return np.reciprocal(likelihood, out=likelihood)
 

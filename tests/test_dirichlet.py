@@ -7,11 +7,11 @@ import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 
-from jobmart.models import topics
+from jobmart.models import dirichlet, topics
 from jobmart.models.dirichlet import topic_mixes
 from jobmart.models.features import term_hashing
 from jobmart.workspace import checkpoint
-from tests.helpers import table
+from tests.helpers import settings, table
 
 
 def one_by_one(vectors, count, passes, seed):
@@ -65,3 +65,36 @@ def test_leading_terms_need_no_pass_over_single_documents(spark, monkeypatch):
         found = weights()
     monkeypatch.setattr(topics, "topic_mixes", one_by_one)
     assert len(found) == 30 and found == pytest.approx(weights(), rel=1e-6)
+
+
+def hashed(spark, lists):
+    rows = spark.createDataFrame(enumerate(lists), "advert int, terms array<string>")
+    return checkpoint(term_hashing(90, 1024).transform(rows.coalesce(1)).drop("terms"))
+
+
+def test_blocks_stay_full_while_slow_documents_settle(spark, monkeypatch):
+    # Words made up for the test, without any theme, so that some documents settle late.
+    rng, block = random.Random(16), 50
+    vectors = hashed(spark, [[f"w{n}" for n in rng.sample(range(90), 10)] for _ in range(3000)])
+    updates, documents = (spark.sparkContext.accumulator(0) for _ in range(2))
+    step = dirichlet._exp_digamma
+
+    def counted(mixes):
+        if mixes.ndim == 2:
+            updates.add(1)
+            documents.add(len(mixes))
+        return step(mixes)
+
+    monkeypatch.setattr(dirichlet, "_TERMS_AT_ONCE", 10 * block)
+    monkeypatch.setattr(dirichlet, "_exp_digamma", counted)
+    assert len(topic_mixes(vectors, 4, 1, 1).collect()) == 3000
+    assert documents.value / updates.value > 0.7 * block
+
+
+def test_mixes_do_not_depend_on_how_batches_are_pooled(spark, monkeypatch):
+    vectors = hashed(spark, word_lists(200))
+    expected = [row.mix for row in sorted(one_by_one(vectors, 4, 2, 1).collect())]
+    monkeypatch.setattr(dirichlet, "_BYTES_POOLED", 2000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = [row.mix for row in sorted(topic_mixes(vectors, 4, 2, 1).collect())]
+    np.testing.assert_allclose(found, expected, atol=1e-7)
